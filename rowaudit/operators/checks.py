@@ -230,3 +230,113 @@ def reaudit_quarantine(quarantine: DataFrame, rules: Sequence[Rule] | None = Non
         )
         .where(~F.col("Stored_Reason").eqNullSafe(F.col("Current_Reason")))
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views raw_sales, clean_sales and quarantine_sales that
+# state what the checks above return; the test suite compares against them.
+
+_EMAIL_RE = r"^[\p{L}\p{N}_.-]+@[\p{L}\p{N}_.-]+\.[\p{L}\p{N}_]+\n?\z"
+_MISSING = (
+    "(Transaction_ID IS NULL OR Product_Name IS NULL OR Quantity IS NULL OR Unit_Price IS NULL "
+    "OR Customer_Email IS NULL OR Transaction_Date IS NULL OR Product_Name = '')"
+)
+_BAD_QTY = "coalesce(Quantity <= 0, FALSE)"
+_BAD_PRICE = "coalesce(Unit_Price < 0, FALSE)"
+_BAD_EMAIL = f"NOT coalesce(regexp_matches(Customer_Email, '{_EMAIL_RE}'), FALSE)"
+VERDICT_SQL = (
+    f"CASE WHEN {_MISSING} THEN 'Missing/Null Values' WHEN {_BAD_QTY} THEN 'Invalid Quantity' "
+    f"WHEN {_BAD_PRICE} THEN 'Invalid Price' WHEN {_BAD_EMAIL} THEN 'Malformed Email' END"
+)
+
+RULE_COMPLETENESS_SQL = f"SELECT * FROM raw_sales WHERE {_MISSING}"
+RULE_QUANTITY_SQL = f"SELECT * FROM raw_sales WHERE {_BAD_QTY}"
+RULE_PRICE_SQL = f"SELECT * FROM raw_sales WHERE {_BAD_PRICE}"
+RULE_EMAIL_SQL = f"SELECT * FROM raw_sales WHERE {_BAD_EMAIL}"
+
+CLASSIFY_FIRST_FAILURE_SQL = f"SELECT *, {VERDICT_SQL} AS Rejection_Reason FROM raw_sales"
+
+SPLIT_CLEAN_QUARANTINE_SQL = f"""
+SELECT CASE WHEN v IS NULL THEN 'clean' ELSE 'quarantine' END AS Tier,
+       Transaction_ID, Product_Name, Quantity, Unit_Price, Customer_Email, Transaction_Date, Staged_At,
+       v AS Rejection_Reason
+FROM (SELECT *, {VERDICT_SQL} AS v FROM raw_sales)
+"""
+
+RUN_COUNTS_SQL = f"""
+SELECT count(*) AS Rows_Extracted, count(*) FILTER (WHERE v IS NULL) AS Rows_Clean,
+       count(*) FILTER (WHERE v IS NOT NULL) AS Rows_Quarantined
+FROM (SELECT {VERDICT_SQL} AS v FROM raw_sales)
+"""
+
+WIDTH_VIOLATIONS_SQL = """
+SELECT *, coalesce(length(Product_Name) > 100, FALSE) AS Product_Too_Long,
+       coalesce(length(Customer_Email) > 150, FALSE) AS Email_Too_Long
+FROM raw_sales WHERE length(Product_Name) > 100 OR length(Customer_Email) > 150
+"""
+
+MISSING_BY_COLUMN_SQL = """
+SELECT 'Transaction_ID' AS Column_Name, count(*) FILTER (WHERE Transaction_ID IS NULL) AS Null_Rows,
+       CAST(0 AS BIGINT) AS Empty_Rows FROM raw_sales
+UNION ALL SELECT 'Product_Name', count(*) FILTER (WHERE Product_Name IS NULL),
+       count(*) FILTER (WHERE Product_Name = '') FROM raw_sales
+UNION ALL SELECT 'Quantity', count(*) FILTER (WHERE Quantity IS NULL), 0 FROM raw_sales
+UNION ALL SELECT 'Unit_Price', count(*) FILTER (WHERE Unit_Price IS NULL), 0 FROM raw_sales
+UNION ALL SELECT 'Customer_Email', count(*) FILTER (WHERE Customer_Email IS NULL),
+       count(*) FILTER (WHERE Customer_Email = '') FROM raw_sales
+UNION ALL SELECT 'Transaction_Date', count(*) FILTER (WHERE Transaction_Date IS NULL), 0 FROM raw_sales
+"""
+
+DUPLICATE_TRANSACTIONS_SQL = """
+SELECT Transaction_ID, count(*) AS Copies,
+       count(DISTINCT (Product_Name, Quantity, Unit_Price, Customer_Email, Transaction_Date)) AS Distinct_Versions,
+       min(Staged_At) AS First_Staged_At, max(Staged_At) AS Last_Staged_At
+FROM raw_sales WHERE Transaction_ID IS NOT NULL
+GROUP BY Transaction_ID HAVING count(*) > 1
+"""
+
+TIER_MULTISET_CHECK_SQL = """
+WITH u AS (
+  SELECT Transaction_ID, Product_Name, Quantity, Unit_Price, Customer_Email, Transaction_Date, 1 AS r FROM raw_sales
+  UNION ALL SELECT Transaction_ID, Product_Name, Quantity, Unit_Price, Customer_Email, Transaction_Date, 0 FROM clean_sales
+  UNION ALL SELECT Transaction_ID, Product_Name, Quantity, Unit_Price, Customer_Email, Transaction_Date, 0
+  FROM quarantine_sales)
+SELECT Transaction_ID, Product_Name, Quantity, Unit_Price, Customer_Email, Transaction_Date,
+       count(*) FILTER (WHERE r = 1) AS Raw_Copies, count(*) FILTER (WHERE r = 0) AS Tier_Copies
+FROM u GROUP BY ALL HAVING count(*) FILTER (WHERE r = 1) <> count(*) FILTER (WHERE r = 0)
+"""
+
+RULE_FAILURE_MATRIX_SQL = f"""
+WITH f AS (SELECT {_MISSING} AS f1, {_BAD_QTY} AS f2, {_BAD_PRICE} AS f3, {_BAD_EMAIL} AS f4,
+                  {VERDICT_SQL} AS v FROM raw_sales)
+SELECT 'Missing/Null Values' AS Rejection_Reason, 1 AS Rule_Order, count(*) FILTER (WHERE f1) AS Failing_Alone,
+       count(*) FILTER (WHERE v = 'Missing/Null Values') AS Assigned,
+       count(*) FILTER (WHERE f1 AND (f2 OR f3 OR f4)) AS Also_Failing_Other FROM f
+UNION ALL SELECT 'Invalid Quantity', 2, count(*) FILTER (WHERE f2), count(*) FILTER (WHERE v = 'Invalid Quantity'),
+       count(*) FILTER (WHERE f2 AND (f1 OR f3 OR f4)) FROM f
+UNION ALL SELECT 'Invalid Price', 3, count(*) FILTER (WHERE f3), count(*) FILTER (WHERE v = 'Invalid Price'),
+       count(*) FILTER (WHERE f3 AND (f1 OR f2 OR f4)) FROM f
+UNION ALL SELECT 'Malformed Email', 4, count(*) FILTER (WHERE f4), count(*) FILTER (WHERE v = 'Malformed Email'),
+       count(*) FILTER (WHERE f4 AND (f1 OR f2 OR f3)) FROM f
+"""
+
+RULE_COMBINATION_COUNTS_SQL = f"""
+WITH f AS (
+  SELECT list_filter([CASE WHEN {_MISSING} THEN 'Missing/Null Values' END,
+                      CASE WHEN {_BAD_QTY} THEN 'Invalid Quantity' END,
+                      CASE WHEN {_BAD_PRICE} THEN 'Invalid Price' END,
+                      CASE WHEN {_BAD_EMAIL} THEN 'Malformed Email' END], lambda x: x IS NOT NULL) AS s
+  FROM raw_sales)
+SELECT s AS Failed_Rules, count(*) AS Rows, s[1] AS Assigned_Reason FROM f WHERE len(s) > 0 GROUP BY s
+"""
+
+REAUDIT_CLEAN_TIER_SQL = f"""
+SELECT Clean_ID, Transaction_ID, v AS Current_Reason
+FROM (SELECT Clean_ID, Transaction_ID, {VERDICT_SQL} AS v FROM clean_sales) WHERE v IS NOT NULL
+"""
+
+REAUDIT_QUARANTINE_SQL = f"""
+SELECT Quarantine_ID, Transaction_ID, Rejection_Reason AS Stored_Reason, v AS Current_Reason
+FROM (SELECT Quarantine_ID, Transaction_ID, Rejection_Reason, {VERDICT_SQL} AS v FROM quarantine_sales)
+WHERE Rejection_Reason IS DISTINCT FROM v
+"""

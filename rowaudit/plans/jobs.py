@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rowaudit.functions.measures import percent
 from rowaudit.functions.rules import Rule, first_failure, sales_rules
 from rowaudit.operators.audit import REASON, classify, label_tiers, timestamp_ntz
+from rowaudit.operators.checks import VERDICT_SQL
 from rowaudit.operators.numbering import number_rows, partition_counts
 from rowaudit.plans.reports import status
 from rowaudit.sources.schemas import (
@@ -159,3 +160,15 @@ def tiers_after_release(clean: DataFrame, quarantine: DataFrame, released: DataF
         REASON, "Processed_At",
     )
     return kept_clean.unionByName(moved).unionByName(still_failing).select(*PUBLISHED_TIERS.fieldNames())
+
+
+# DuckDB statement of the dry run's single row, for the test suite.
+AUDIT_DRY_RUN_SQL = """
+WITH c AS (SELECT count(*) AS n, count(*) FILTER (WHERE v IS NULL) AS cl
+           FROM (SELECT {verdict} AS v FROM raw_sales))
+SELECT n AS Rows_Read, cl AS Clean_Rows, n - cl AS Quarantined_Rows,
+       CASE WHEN n > 0 THEN CAST((cl * 20000 + n) // (2 * n) * 0.01 AS DECIMAL(5,2)) END AS Health_Score_Percentage,
+       CASE WHEN n > 0 AND cl * 100 >= n * 90 THEN 'OPTIMAL' WHEN n > 0 AND cl * 100 >= n * 70 THEN 'DEGRADED'
+            ELSE 'CRITICAL' END AS System_Status
+FROM c
+""".format(verdict=VERDICT_SQL)

@@ -622,3 +622,11 @@ def sampled_health_estimate(clean: DataFrame, quarantine: DataFrame, fraction: f
         .otherwise(F.lit(0.0))
         .alias("Estimated_Health_Score"),
     )
+
+
+TOP_PRODUCTS_FOLDED_SQL = """
+SELECT min(Product_Name) AS Product_Name, CAST(sum(Quantity) AS BIGINT) AS Total_Units_Sold,
+       CAST(sum(CAST(Quantity AS DECIMAL(38,2)) * Unit_Price) AS DECIMAL(18,2)) AS Gross_Revenue
+FROM clean_sales GROUP BY lower(rtrim(Product_Name, ' '))
+ORDER BY Gross_Revenue DESC NULLS LAST, lower(rtrim(min(Product_Name), ' ')) ASC NULLS FIRST LIMIT 5
+"""

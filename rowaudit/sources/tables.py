@@ -184,3 +184,25 @@ def read_csv_export(spark: SparkSession, out_dir: str, tier: str) -> DataFrame:
     """Read one exported tier back under its declared schema."""
     path = posixpath.join(out_dir, CSV_EXPORT_NAMES[tier])
     return spark.read.schema(TIER_SCHEMA[tier]).options(**CSV_READ_OPTIONS).csv(path)
+
+
+# DuckDB statements of what the readers and writers return, for the test suite.
+SCAN_RAW_SQL = "SELECT * FROM raw_sales"
+
+SCAN_TIERS_SQL = """
+SELECT 'clean' AS Tier, Clean_ID AS Row_ID, Transaction_ID, Product_Name, Quantity, Unit_Price, Customer_Email,
+       Transaction_Date, CAST(NULL AS VARCHAR) AS Rejection_Reason, Processed_At FROM clean_sales
+UNION ALL
+SELECT 'quarantine', Quarantine_ID, Transaction_ID, Product_Name, Quantity, Unit_Price, Customer_Email,
+       Transaction_Date, Rejection_Reason, Processed_At FROM quarantine_sales
+"""
+
+# Exported text reads back with '' as null.
+EXPORT_CSV_SQL = """
+SELECT 'clean' AS Tier, Clean_ID AS Row_ID, Transaction_ID, nullif(Product_Name, '') AS Product_Name, Quantity,
+       Unit_Price, nullif(Customer_Email, '') AS Customer_Email, Transaction_Date,
+       CAST(NULL AS VARCHAR) AS Rejection_Reason, Processed_At FROM clean_sales
+UNION ALL
+SELECT 'quarantine', Quarantine_ID, Transaction_ID, nullif(Product_Name, ''), Quantity, Unit_Price,
+       nullif(Customer_Email, ''), Transaction_Date, nullif(Rejection_Reason, ''), Processed_At FROM quarantine_sales
+"""

@@ -143,3 +143,34 @@ def reason_counts(staged: DataFrame) -> DataFrame:
     """Rows per verdict, null standing for clean (running)."""
     verdict = first_failure(sales_rules())
     return staged.select(verdict.alias(REASON)).groupBy(REASON).agg(F.count(F.lit(1)).alias("Rows"))
+
+
+# DuckDB statements of the streams' final state once all of staging has been
+# read, for the test suite.
+def _verdict_sql() -> str:
+    from rowaudit.operators.checks import VERDICT_SQL
+
+    return VERDICT_SQL
+
+
+STREAM_REASON_FREQUENCIES_SQL = f"""
+SELECT v AS Rejection_Reason, count(*) AS Rows FROM (SELECT {_verdict_sql()} AS v FROM raw_sales) GROUP BY 1
+"""
+
+STREAM_REJECTIONS_LATE_AWARE_SQL = f"""
+WITH f AS (SELECT CAST(Transaction_Date AS DATE) AS d, {_verdict_sql()} AS v,
+                  Transaction_Date IS NULL OR Staged_At > Transaction_Date + INTERVAL 48 HOUR AS late
+           FROM raw_sales)
+SELECT d AS Transaction_Day, v AS Rejection_Reason, count(*) FILTER (WHERE NOT late) AS On_Time_Rows,
+       count(*) FILTER (WHERE late) AS Late_Rows
+FROM f GROUP BY 1, 2
+"""
+
+STREAM_HEALTH_BY_STAGING_HOUR_SQL = f"""
+WITH f AS (SELECT date_trunc('hour', Staged_At) AS h, {_verdict_sql()} AS v FROM raw_sales),
+g AS (SELECT h, count(*) FILTER (WHERE v IS NULL) AS cl, count(*) FILTER (WHERE v IS NOT NULL) AS qu
+      FROM f GROUP BY h)
+SELECT h AS Window_Start, cl AS Clean_Rows, qu AS Quarantined_Rows,
+       CAST((cl * 20000 + (cl + qu)) // (2 * (cl + qu)) * 0.01 AS DECIMAL(5,2)) AS Health_Score_Percentage
+FROM g
+"""
