@@ -29,6 +29,7 @@ from rowaudit.operators.audit import classify, label_tiers, stamp_processed_at
 from rowaudit.operators.numbering import number_rows, partition_counts
 from rowaudit.plans import jobs, reports
 from rowaudit.session import new_run_folder
+from rowaudit.sources import synthetic
 from rowaudit.sources import tables as io
 from rowaudit.sources.schemas import (
     PUBLISHED_TIERS,
@@ -441,3 +442,11 @@ def stream_reason_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Running rows per verdict over streamed staging."""
     counts = _running(spark, folder, "stream-reasons", streams.reason_counts, ["Rejection_Reason"])
     return counts.select("Rejection_Reason", "Rows")
+
+
+# ---------------------------------------------------------------- test data
+
+
+def generate_dirty_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """A staging extract rebuilt from the clean tier with 15 % of rows faulted."""
+    return synthetic.dirty_staging_from_clean(_tables(spark, folder).clean())
