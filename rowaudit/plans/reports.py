@@ -394,12 +394,20 @@ def top_blocked_transactions(quarantine: DataFrame, n: int = 10) -> DataFrame:
 def missing_value_records(quarantine: DataFrame) -> DataFrame:
     """Every row rejected for missing values, newest transaction first.
 
-    Unbounded, so it is a distributed range-partitioned sort.
+    Unbounded, so it is a distributed range-partitioned sort. The other
+    columns break ties, so that one date (or the null date) shared by many
+    rows is split across range partitions instead of landing in one task.
     """
     return (
         quarantine.where(F.col(REASON) == F.lit(MISSING_VALUES))
         .select("Transaction_ID", "Transaction_Date", "Quantity", "Unit_Price", "Customer_Email")
-        .orderBy(F.desc_nulls_last("Transaction_Date"))
+        .orderBy(
+            F.desc_nulls_last("Transaction_Date"),
+            F.asc_nulls_first("Transaction_ID"),
+            F.asc_nulls_first("Customer_Email"),
+            F.asc_nulls_first("Quantity"),
+            F.asc_nulls_first("Unit_Price"),
+        )
     )
 
 

@@ -1,8 +1,8 @@
 """Relational databases over JDBC: parallel ranged reads, batched writes.
 
 Reads split the table into ``num_partitions`` ranges of a numeric column so
-executors fetch in parallel; rows whose range column is null are read by an
-extra query, so every row is fetched exactly once. Writes go from every
+executors fetch in parallel. Spark's first range also takes the rows whose
+range column is null, so every row is fetched exactly once. Writes go from every
 executor in batches (10,000 rows by default) and replace the table's
 contents with TRUNCATE, keeping its definition.
 """
@@ -39,7 +39,7 @@ def _bounds(spark: SparkSession, url: str, table: str, column: str, properties:
     row = (
         spark.read.format("jdbc").option("url", url).option("dbtable", query).options(**properties).load().first()
     )
-    return row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"]
+    return row[0], row[1]
 
 
 def read_table(
@@ -70,10 +70,6 @@ def read_table(
             .option("numPartitions", str(num_partitions))
             .load()
         )
-        nulls = base.option("dbtable", f"(SELECT * FROM {table} WHERE {range_column} IS NULL) n").load()
-        # Spark's ranged read already sends nulls to the first range, so the
-        # extra query is only needed when the source does not. Keep one copy.
-        ranged = ranged.where(F.col(range_column).isNotNull()).unionByName(nulls)
     upper = {f.name.upper(): f.name for f in ranged.schema.fields}
     renamed = ranged.select(*[F.col(upper.get(f.name.upper(), f.name)).alias(f.name) for f in schema.fields])
     out = renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
