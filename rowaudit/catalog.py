@@ -26,7 +26,7 @@ from rowaudit.functions.rules import (
 )
 from rowaudit.operators import checks
 from rowaudit.operators.audit import classify, label_tiers, stamp_processed_at
-from rowaudit.operators.numbering import number_rows, partition_counts
+from rowaudit.operators.numbering import number_rows
 from rowaudit.plans import jobs, reports
 from rowaudit.session import new_run_folder
 from rowaudit.sources import synthetic
@@ -190,7 +190,7 @@ def stamp_processed_at_job(spark: SparkSession, folder: str, run_time=None) -> D
 def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows routed to tiers and numbered 1..N per tier without gaps."""
     tiered = jobs.audited_tiers(_tables(spark, folder).raw())
-    numbered = number_rows(tiered, "Row_ID", group="Tier", groups=TIERS, counts=partition_counts(tiered, "Tier"))
+    numbered = number_rows(tiered, "Row_ID", group="Tier", groups=TIERS)
     return numbered.select("Tier", "Row_ID", *SALES_COLUMNS)
 
 

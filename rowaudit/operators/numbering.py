@@ -2,7 +2,8 @@
 
 Each row gets a position inside its Spark partition from
 ``monotonically_increasing_id`` (partition index in the upper bits, position
-in the lower 33). A small table of row counts per partition gives every
+in the lower 33), taken after the rows of other groups are filtered out, so
+positions are dense within each group. A small table of row counts per partition gives every
 partition its starting offset, and ``Row_ID = start + offset + position``.
 Only the count table, one row per input partition and group, is aggregated;
 the rows themselves are never shuffled.
@@ -57,17 +58,23 @@ def _offsets(counts: DataFrame, group: str | None, start: int | DataFrame) -> Da
     )
 
 
-def _number(part: DataFrame, offsets: DataFrame, keys: list[str], id_col: str, n_offsets: int | None) -> DataFrame:
-    tagged = part.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftrightunsigned(F.col("_mid"), _POSITION_BITS).cast("int")
-    )
+def _number(
+    df: DataFrame, group: str | None, value, offsets: DataFrame, id_col: str, n_offsets: int | None
+) -> DataFrame:
+    # The partition index is nondeterministic to Catalyst, so the group
+    # filter is not pushed below the projection that computes the group:
+    # an expensive group expression (a rule chain) is evaluated once per row.
+    tagged = df.withColumn("_part", F.spark_partition_id())
+    if group:
+        tagged = tagged.where(F.col(group) == F.lit(value))
+    tagged = tagged.withColumn("_mid", F.monotonically_increasing_id())
     side = offsets
     if n_offsets is not None and n_offsets <= MAX_BROADCAST_OFFSETS:
         side = F.broadcast(offsets)
-    joined = tagged.join(side, on=keys + ["_part"], how="inner")
+    keys = ([group] if group else []) + ["_part"]
+    joined = tagged.join(side, on=keys, how="inner")
     position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    cols = [c for c in part.columns]
-    return joined.select(*cols, (F.col("_first") + position).alias(id_col))
+    return joined.select(*df.columns, (F.col("_first") + position).alias(id_col))
 
 
 def number_rows(
@@ -86,19 +93,23 @@ def number_rows(
     ``start`` may be a small DataFrame with the group column and ``_start``
     (one row per group), such as one past each tier's highest stored id;
     groups missing from it start at 1. ``counts`` may pass in a precomputed
-    :func:`partition_counts` of the same ``df`` to save a pass.
+    :func:`partition_counts` of the same ``df``; otherwise the counts are
+    computed and checkpointed here, which runs one small job.
     Which row receives which number is not specified.
     """
     if not stable_input:
         df = df.checkpoint(eager=True)
     if group and not groups:
         raise ValueError("numbering per group needs the list of group values")
-    counts = counts if counts is not None else partition_counts(df, group)
+    if counts is None:
+        # Small (one row per partition and group) and read once per group:
+        # checkpointing computes it in one job and cuts its lineage.
+        counts = partition_counts(df, group).checkpoint(eager=True)
     n_offsets = df.rdd.getNumPartitions() * (len(groups) if groups else 1)
     offsets = _offsets(counts, group, start)
     if not group:
-        return _number(df, offsets, [], id_col, n_offsets)
-    parts = [_number(df.where(F.col(group) == F.lit(g)), offsets, [group], id_col, n_offsets) for g in groups]
+        return _number(df, None, None, offsets, id_col, n_offsets)
+    parts = [_number(df, group, g, offsets, id_col, n_offsets) for g in groups]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -72,21 +72,18 @@ def audit_run(raw: DataFrame, target: str, run_time, rules: Sequence[Rule] | Non
     is empty this run is cleared and a rerun never mixes two runs.
     """
     tiered = audited_tiers(raw, rules)
-    # One row per (tier, input partition): tiny, and recomputed identically
-    # from the scan if a cached block is lost, so caching is safe here.
-    counts = partition_counts(tiered, "Tier").cache()
-    try:
-        totals = counts.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("all"),
-            F.coalesce(F.sum(F.when(F.col("Tier") == TIER_CLEAN, F.col("_n"))), F.lit(0)).alias("clean"),
-        ).first()
-        extracted, clean = int(totals["all"]), int(totals["clean"])
-        result = RunCounts(extracted, clean, extracted - clean, written=extracted > 0)
-        log.info("audit: %d extracted, %d clean, %d quarantined", extracted, clean, extracted - clean)
-        if extracted > 0:
-            publish(number_tiers(tiered, run_time, counts=counts), target)
-    finally:
-        counts.unpersist()
+    # One row per (tier, input partition): written once to the checkpoint
+    # folder, then read for the run counts and for the id offsets.
+    counts = partition_counts(tiered, "Tier").checkpoint(eager=True)
+    totals = counts.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("all"),
+        F.coalesce(F.sum(F.when(F.col("Tier") == TIER_CLEAN, F.col("_n"))), F.lit(0)).alias("clean"),
+    ).first()
+    extracted, clean = int(totals["all"]), int(totals["clean"])
+    result = RunCounts(extracted, clean, extracted - clean, written=extracted > 0)
+    log.info("audit: %d extracted, %d clean, %d quarantined", extracted, clean, extracted - clean)
+    if extracted > 0:
+        publish(number_tiers(tiered, run_time, counts=counts), target)
     return result
 
 
