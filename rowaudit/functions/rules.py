@@ -44,23 +44,27 @@ def any_missing(columns: Iterable[str], non_empty: Iterable[str] = ()) -> Column
     A value made only of spaces is not empty.
     """
     checks = [F.col(c).isNull() for c in columns]
-    checks += [F.coalesce(F.col(c) == F.lit(""), F.lit(False)) for c in non_empty]
+    checks += [F.col(c).isNotNull() & (F.col(c) == F.lit("")) for c in non_empty]
     return reduce(lambda a, b: a | b, checks)
 
 
 def not_positive(column: str) -> Column:
-    """True when the value is zero or below; null does not fail."""
-    return F.coalesce(F.col(column) <= 0, F.lit(False))
+    """True when the value is zero or below; null does not fail.
+
+    Written as ``IS NOT NULL AND <= 0``, which is never null and, unlike a
+    coalesce, can be pushed into the Parquet reader as a filter.
+    """
+    return F.col(column).isNotNull() & (F.col(column) <= 0)
 
 
 def negative(column: str) -> Column:
     """True when the value is below zero; zero and null do not fail."""
-    return F.coalesce(F.col(column) < 0, F.lit(False))
+    return F.col(column).isNotNull() & (F.col(column) < 0)
 
 
 def not_matching(column: str, pattern: str) -> Column:
     """True when the whole value does not match ``pattern``; null fails."""
-    return ~F.coalesce(F.col(column).rlike(pattern), F.lit(False))
+    return F.col(column).isNull() | ~F.col(column).rlike(pattern)
 
 
 def sales_rules() -> list[Rule]:

@@ -81,3 +81,11 @@ def test_missing_by_column_counts_each_column(spark):
     assert got["Quantity"] == (1, 0)
     assert got["Customer_Email"] == (0, 1)
     assert got["Transaction_ID"] == (0, 0)
+
+
+def test_rule_predicates_are_never_null(spark):
+    nulls = {c: None for c in ["Transaction_ID", "Product_Name", "Quantity", "Unit_Price", "Customer_Email",
+                               "Transaction_Date"]}
+    df = raw_frame(spark, [raw_row(**nulls), raw_row(), raw_row(Product_Name="", Quantity=0, Unit_Price=Decimal("-1"))])
+    values = df.select(*[r.fails.alias(f"r{i}") for i, r in enumerate(sales_rules())]).collect()
+    assert all(v is not None for row in values for v in row)
