@@ -27,26 +27,26 @@ from rowaudit.operators.audit import REASON, tier_of
 from rowaudit.sources.schemas import RAW_SALES, SALES_COLUMNS
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+def exact_glob(path: str) -> str:
+    """A glob that matches ``path`` and nothing else (its last character in brackets).
+
+    The file stream source treats a plain path as the base folder of the
+    data, which fails when the path is a single file; a glob path is not
+    taken as the base, so a file and a folder of files both work.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_staging_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Staged Parquet at ``path`` as a stream, oldest file first.
 
-    ``path`` is a folder that receives staged files, or one Parquet file,
-    which is then watched inside its folder by name.
+    ``path`` is a folder that receives staged files, or a single file.
     """
     reader = spark.readStream.schema(RAW_SALES).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if not _is_directory(spark, path):
-        folder, name = posixpath.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return reader.parquet(exact_glob(path))
 
 
 def classified_stream(staged: DataFrame) -> DataFrame:
