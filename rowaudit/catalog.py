@@ -215,22 +215,17 @@ def _latest(df: DataFrame, column: str):
     return df.agg(F.max(column)).first()[0]
 
 
-def incremental_audit(spark: SparkSession, folder: str, mark=None, run_time=None) -> DataFrame:
-    """Audit rows staged after the mark and append them to the tiers.
+def incremental_audit(spark: SparkSession, folder: str, mark=None, run_time=None, store: str | None = None) -> DataFrame:
+    """Audit rows staged after the mark and append them to a store of runs.
 
-    The mark defaults to the stored tiers' latest processing time. Appended
-    rows go to ``run=<mark>`` under a tier store, replaced if the same run is
-    repeated, so a rerun appends nothing twice.
+    The mark defaults to the stored tiers' latest processing time. Ids
+    continue after the stored tiers and earlier runs in ``store``.
     """
     t = _tables(spark, folder)
-    stored = io.stored_to_published(t.clean(), t.quarantine())
-    mark = mark or _latest(stored, "Processed_At") or dt.datetime(1900, 1, 1)
-    run_time = run_time or _now()
-    appended = jobs.incremental_rows(t.raw(), stored, mark, run_time)
-    run_key = str(mark).replace(" ", "T").replace(":", "")
-    target = posixpath.join(new_run_folder(spark, "incremental"), f"run={run_key}")
-    io.publish(appended, target)
-    return io.read_published(spark, target)
+    base = io.stored_to_published(t.clean(), t.quarantine())
+    mark = mark or _latest(base, "Processed_At") or dt.datetime(1900, 1, 1)
+    store = store or posixpath.join(new_run_folder(spark, "incremental"), "appended")
+    return jobs.incremental_audit(spark, t.raw(), base, store, mark, run_time or _now())
 
 
 def release_repaired_rows(spark: SparkSession, folder: str, run_time=None) -> DataFrame:

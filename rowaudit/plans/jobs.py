@@ -29,7 +29,7 @@ from rowaudit.sources.schemas import (
     TIER_QUARANTINE,
     TIERS,
 )
-from rowaudit.sources.tables import publish
+from rowaudit.sources.tables import publish, read_published, read_run_store
 
 log = logging.getLogger(__name__)
 
@@ -108,16 +108,43 @@ def next_ids(published: DataFrame) -> DataFrame:
 
 
 def incremental_rows(
-    raw: DataFrame, stored: DataFrame, mark, run_time, rules: Sequence[Rule] | None = None
+    raw: DataFrame, stored: DataFrame | None, mark, run_time, rules: Sequence[Rule] | None = None,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """Rows staged after ``mark``, audited and numbered on from the stored ids.
 
     ``stored`` holds the existing tiers in published layout; only its ids
-    are read. Repeated staged rows are kept, each with its own id.
+    are read (or pass ``starts`` from :func:`next_ids` directly). Repeated
+    staged rows are kept, each with its own id.
     """
     new = raw.where(F.col("Staged_At") > timestamp_ntz(mark))
     tiered = audited_tiers(new, rules)
-    return number_tiers(tiered, run_time, starts=next_ids(stored))
+    return number_tiers(tiered, run_time, starts=starts if starts is not None else next_ids(stored))
+
+
+def run_key(mark) -> str:
+    """Folder-safe key of an incremental run, from its mark."""
+    text = mark.isoformat(sep="T") if hasattr(mark, "isoformat") else str(mark).replace(" ", "T")
+    return text.replace(":", "")
+
+
+def incremental_audit(
+    spark, raw: DataFrame, base: DataFrame, store: str, mark, run_time, rules: Sequence[Rule] | None = None
+) -> DataFrame:
+    """Append the rows staged after ``mark`` to ``store`` as run ``run=<mark>``.
+
+    ``base`` holds the tiers as first published (published layout); ids
+    continue after the highest id in ``base`` and in every other run of the
+    store. The run's folder is overwritten if the same mark is run again, so
+    a rerun after a stop appends no row twice. Returns the run as read back.
+    """
+    key = run_key(mark)
+    earlier = read_run_store(spark, store).where(F.col("run") != F.lit(key)).drop("run")
+    starts = next_ids(base.unionByName(earlier)).checkpoint(eager=True)
+    appended = incremental_rows(raw, None, mark, run_time, rules, starts=starts)
+    target = f"{store.rstrip('/')}/run={key}"
+    publish(appended, target)
+    return read_published(spark, target)
 
 
 def released_rows(

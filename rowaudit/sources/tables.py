@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,6 +136,20 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(PUBLISHED_TIERS).parquet(target).select(*PUBLISHED_TIERS.fieldNames())
 
 
+# A store of appended runs: <store>/run=<key>/Tier=<tier>/part-*.parquet.
+RUN_STORE = T.StructType(PUBLISHED_TIERS.fields + [T.StructField("run", T.StringType())])
+
+
+def read_run_store(spark: SparkSession, store: str) -> DataFrame:
+    """Every appended run in ``store`` with its ``run`` key; no rows if it does not exist yet."""
+    try:
+        return spark.read.schema(RUN_STORE).option("basePath", store).parquet(store).select(*RUN_STORE.fieldNames())
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RUN_STORE)
+
+
 # CSV settings that keep values exact: no trimming, RFC 4180 quote doubling,
 # microsecond timestamps, null and '' both written as an empty field.
 CSV_WRITE_OPTIONS = {

@@ -98,10 +98,26 @@ def test_incremental_numbers_on_from_stored_ids(spark):
     assert clean_ids == [10, 11, 12] and quarantine_ids == [4, 5]
 
 
-def test_incremental_job_rerun_appends_nothing_twice(spark):
-    a = catalog.incremental_audit(spark, data_folder("sf0.01"), run_time=RUN)
-    b = catalog.incremental_audit(spark, data_folder("sf0.01"), run_time=RUN)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+def test_incremental_rerun_appends_nothing_twice(spark):
+    store = os.path.join(_scratch(), "appended")
+    folder = data_folder("sf0.01")
+    mark = dt.datetime(2026, 1, 1, 1, 0)
+    first = sorted(map(tuple, catalog.incremental_audit(spark, folder, mark=mark, run_time=RUN, store=store).collect()))
+    again = sorted(map(tuple, catalog.incremental_audit(spark, folder, mark=mark, run_time=RUN, store=store).collect()))
+    assert first == again
+    assert io.read_run_store(spark, store).count() == len(first) > 0
+
+
+def test_incremental_runs_number_on_from_earlier_runs(spark):
+    store = os.path.join(_scratch(), "appended")
+    folder = data_folder("sf0.01")
+    first = catalog.incremental_audit(spark, folder, mark=dt.datetime(2026, 2, 1), run_time=RUN, store=store).count()
+    second = catalog.incremental_audit(spark, folder, mark=dt.datetime(2026, 1, 15), run_time=RUN, store=store).count()
+    all_runs = io.read_run_store(spark, store)
+    assert all_runs.count() == first + second
+    for tier in ("clean", "quarantine"):
+        ids = [r["Row_ID"] for r in all_runs.where(F.col("Tier") == tier).collect()]
+        assert len(ids) == len(set(ids))
 
 
 def test_release_moves_passing_rows(spark):
