@@ -179,6 +179,17 @@ def reaudit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return checks.reaudit_quarantine(_tables(spark, folder).quarantine())
 
 
+def reason_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored reason, how many quarantined rows now fail otherwise or pass."""
+    return checks.reason_drift(_tables(spark, folder).quarantine())
+
+
+def repeated_tier_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales rows stored more than once within a published tier."""
+    t = _tables(spark, folder)
+    return checks.repeated_tier_rows(t.clean(), t.quarantine())
+
+
 # ---------------------------------------------------------------- audit runs
 
 

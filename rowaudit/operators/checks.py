@@ -232,6 +232,39 @@ def reaudit_quarantine(quarantine: DataFrame, rules: Sequence[Rule] | None = Non
     )
 
 
+def reason_drift(quarantine: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Per stored reason: rows that still fail the same way, fail another rule
+    first, or pass every rule now (after steward edits or rule changes)."""
+    verdict = first_failure(list(rules or sales_rules()))
+    v = quarantine.select(REASON, verdict.alias("_now"))
+    return (
+        v.groupBy(REASON)
+        .agg(
+            F.count(F.lit(1)).alias("Rows"),
+            F.count_if(F.col("_now") == F.col(REASON)).alias("Still_Same"),
+            F.count_if(F.col("_now").isNotNull() & ~F.col("_now").eqNullSafe(F.col(REASON))).alias("Now_Other"),
+            F.count_if(F.col("_now").isNull()).alias("Now_Passing"),
+        )
+        .orderBy(F.desc("Rows"), F.asc_nulls_first(REASON))
+    )
+
+
+def repeated_tier_rows(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Six-column sales rows stored more than once within a tier, with their id range.
+
+    One aggregate keyed by (tier, six columns), nulls equal; repeated copies
+    combine map-side before the shuffle.
+    """
+    c = clean.select(F.lit("clean").alias("Tier"), *SALES_COLUMNS, F.col("Clean_ID").alias("_id"))
+    q = quarantine.select(F.lit("quarantine").alias("Tier"), *SALES_COLUMNS, F.col("Quarantine_ID").alias("_id"))
+    return (
+        c.unionByName(q)
+        .groupBy("Tier", *SALES_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("Copies"), F.min("_id").alias("First_Row_ID"), F.max("_id").alias("Last_Row_ID"))
+        .where(F.col("Copies") > 1)
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over views raw_sales, clean_sales and quarantine_sales that
 # state what the checks above return; the test suite compares against them.
@@ -340,3 +373,22 @@ SELECT Quarantine_ID, Transaction_ID, Rejection_Reason AS Stored_Reason, v AS Cu
 FROM (SELECT Quarantine_ID, Transaction_ID, Rejection_Reason, {VERDICT_SQL} AS v FROM quarantine_sales)
 WHERE Rejection_Reason IS DISTINCT FROM v
 """
+
+REASON_DRIFT_SQL = f"""
+SELECT Rejection_Reason, count(*) AS Rows, count(*) FILTER (WHERE v = Rejection_Reason) AS Still_Same,
+       count(*) FILTER (WHERE v IS NOT NULL AND v IS DISTINCT FROM Rejection_Reason) AS Now_Other,
+       count(*) FILTER (WHERE v IS NULL) AS Now_Passing
+FROM (SELECT Rejection_Reason, {VERDICT_SQL} AS v FROM quarantine_sales) GROUP BY 1
+"""
+
+REPEATED_TIER_ROWS_SQL = """
+WITH u AS (
+  SELECT 'clean' AS Tier, Transaction_ID, Product_Name, Quantity, Unit_Price, Customer_Email, Transaction_Date,
+         Clean_ID AS id FROM clean_sales
+  UNION ALL
+  SELECT 'quarantine', Transaction_ID, Product_Name, Quantity, Unit_Price, Customer_Email, Transaction_Date,
+         Quarantine_ID FROM quarantine_sales)
+SELECT Tier, Transaction_ID, Product_Name, Quantity, Unit_Price, Customer_Email, Transaction_Date,
+       count(*) AS Copies, min(id) AS First_Row_ID, max(id) AS Last_Row_ID
+FROM u GROUP BY ALL HAVING count(*) > 1
+"""

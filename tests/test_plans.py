@@ -17,7 +17,7 @@ READ_ONLY = [
     "missing_value_records", "processing_latency", "daily_volume", "health_by_processing_day",
     "errors_by_weekday", "rejection_trend_by_day", "product_error_hotspots", "customer_error_hotspots",
     "approx_distinct_customers_by_domain", "approx_latency_quantiles", "sampled_health_estimate",
-    "surrogate_ids", "generate_dirty_sales",
+    "surrogate_ids", "generate_dirty_sales", "reason_drift", "repeated_tier_rows",
 ]
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
