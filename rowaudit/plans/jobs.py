@@ -12,7 +12,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowaudit.functions.measures import percent
@@ -83,7 +83,21 @@ def audit_run(raw: DataFrame, target: str, run_time, rules: Sequence[Rule] | Non
     result = RunCounts(extracted, clean, extracted - clean, written=extracted > 0)
     log.info("audit: %d extracted, %d clean, %d quarantined", extracted, clean, extracted - clean)
     if extracted > 0:
-        publish(number_tiers(tiered, run_time, counts=counts), target)
+        # Count what the write itself sees; it must match the counting pass,
+        # or the ids (offsets from that pass) would not be 1..N.
+        written = Observation("audit_write")
+        published = number_tiers(tiered, run_time, counts=counts).observe(
+            written,
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("Tier") == F.lit(TIER_CLEAN)).alias("clean"),
+        )
+        publish(published, target)
+        seen = written.get
+        if (seen["rows"], seen["clean"]) != (extracted, clean):
+            raise RuntimeError(
+                f"audit wrote {seen['rows']} rows ({seen['clean']} clean) but counted "
+                f"{extracted} ({clean} clean); staging changed during the run"
+            )
     return result
 
 

@@ -150,3 +150,15 @@ def test_release_job_on_tables(spark):
 def test_stamp_is_one_value(spark, run_time):
     df = catalog.stamp_processed_at_job(spark, data_folder("sf0.001"), run_time=run_time)
     assert df.select("Processed_At").distinct().collect()[0][0] == RUN
+
+
+def test_audit_run_refuses_a_write_that_differs_from_the_count(spark, monkeypatch):
+    target = os.path.join(_scratch(), "tiers")
+    real = jobs.number_tiers
+
+    def one_row_short(*args, **kwargs):
+        return real(*args, **kwargs).where(F.col("Row_ID") != 1)
+
+    monkeypatch.setattr(jobs, "number_tiers", one_row_short)
+    with pytest.raises(RuntimeError, match="staging changed"):
+        jobs.audit_run(raw_frame(spark, edge_rows()), target, RUN)
