@@ -275,14 +275,21 @@ ORDER BY Gross_Revenue DESC NULLS LAST, Product_Name ASC NULLS FIRST LIMIT 5
 
 def top_products_folded(clean: DataFrame, n: int = 5) -> DataFrame:
     """As :func:`top_products`, but names equal after dropping trailing spaces
-    and lower-casing form one group, shown by its smallest original name."""
+    and lower-casing form one group, shown by its smallest original name.
+
+    Rows are first summed per exact name (a hash aggregate); only those few
+    per-name rows are then folded, where the string ``min`` needs a sort.
+    """
+    exact = clean.groupBy("Product_Name").agg(
+        F.sum("Quantity").alias("_units"), F.sum(sale_value()).alias("_value")
+    )
     key = F.lower(F.rtrim(F.col("Product_Name")))
     return (
-        clean.groupBy(key.alias("_key"))
+        exact.groupBy(key.alias("_key"))
         .agg(
             F.min("Product_Name").alias("Product_Name"),
-            F.sum("Quantity").cast("long").alias("Total_Units_Sold"),
-            money(F.sum(sale_value())).alias("Gross_Revenue"),
+            F.sum("_units").cast("long").alias("Total_Units_Sold"),
+            money(F.sum("_value")).alias("Gross_Revenue"),
         )
         .orderBy(F.desc_nulls_last("Gross_Revenue"), F.asc_nulls_first("_key"))
         .limit(n)
