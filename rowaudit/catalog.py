@@ -159,8 +159,13 @@ def missing_by_column(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Transaction ids staged more than once and how many versions they have."""
-    return checks.duplicate_transactions(_tables(spark, folder).raw())
+    """Transaction ids staged more than once and how many versions they have.
+
+    The repeated ids are checkpointed, then broadcast if few enough.
+    """
+    raw = _tables(spark, folder).raw()
+    ids = checks.repeated_ids(raw).checkpoint(eager=True)
+    return checks.duplicate_transactions(raw, checks.broadcastable(ids, checks.MAX_BROADCAST_IDS))
 
 
 def tier_multiset_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,28 +104,54 @@ def missing_by_column(df: DataFrame, columns: Sequence[str] = SALES_COLUMNS) ->
     return wide.select(F.inline(rows))
 
 
-def duplicate_transactions(raw: DataFrame) -> DataFrame:
-    """Transaction ids staged more than once, and whether the copies agree.
+# Above this many repeated ids, they are joined back with a shuffle instead
+# of a broadcast.
+MAX_BROADCAST_IDS = 5_000_000
 
-    Distinct_Versions counts distinct combinations of the other five sales
-    columns (nulls equal). Spark plans the distinct count as a first
-    aggregate on (id, version), so a hot id with many identical copies is
-    collapsed map-side before the per-id step.
+
+def repeated_ids(raw: DataFrame) -> DataFrame:
+    """Non-null Transaction_IDs staged more than once: (Transaction_ID, Copies).
+
+    Only the id column is read and shuffled, after map-side counting.
     """
-    others = [c for c in SALES_COLUMNS if c != "Transaction_ID"]
     return (
         raw.where(F.col("Transaction_ID").isNotNull())
         .groupBy("Transaction_ID")
-        .agg(
-            F.count(F.lit(1)).alias("Copies"),
-            F.count_distinct(F.struct(*others)).alias("Distinct_Versions"),
-            F.min("Staged_At").alias("First_Staged_At"),
-            F.max("Staged_At").alias("Last_Staged_At"),
-        )
+        .agg(F.count(F.lit(1)).alias("Copies"))
         .where(F.col("Copies") > 1)
     )
 
 
+def duplicate_transactions(raw: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Transaction ids staged more than once, and whether the copies agree.
+
+    Distinct_Versions counts distinct combinations of the other five sales
+    columns (nulls equal). The repeated ids are found first from the id
+    column alone, so only the rows of repeated ids are carried into the
+    version count. ``repeated`` may pass in :func:`repeated_ids`,
+    materialised; broadcast it only when its size is known to be small.
+    Versions are counted in two aggregates, by (id, version) then by id, so
+    many copies of one id fold map-side.
+    """
+    others = [c for c in SALES_COLUMNS if c != "Transaction_ID"]
+    ids = repeated if repeated is not None else repeated_ids(raw)
+    rows = raw.join(ids.select("Transaction_ID"), "Transaction_ID", "left_semi")
+    per_version = rows.groupBy("Transaction_ID", F.struct(*others).alias("_version")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("Staged_At").alias("_first"), F.max("Staged_At").alias("_last")
+    )
+    return per_version.groupBy("Transaction_ID").agg(
+        F.sum("_n").alias("Copies"),
+        F.count(F.lit(1)).alias("Distinct_Versions"),
+        F.min("_first").alias("First_Staged_At"),
+        F.max("_last").alias("Last_Staged_At"),
+    )
+
+
+def broadcastable(df: DataFrame, limit: int) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``limit`` rows (one count)."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def tier_multiset_check(raw: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Six-column rows whose copies in staging differ from copies in the tiers.
 
