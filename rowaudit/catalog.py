@@ -192,7 +192,9 @@ def reason_drift(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_tier_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows stored more than once within a published tier."""
     t = _tables(spark, folder)
-    return checks.repeated_tier_rows(t.clean(), t.quarantine())
+    clean, quarantine = t.clean(), t.quarantine()
+    hashes = checks.repeated_row_hashes(clean, quarantine).checkpoint(eager=True)
+    return checks.repeated_tier_rows(clean, quarantine, checks.broadcastable(hashes, checks.MAX_BROADCAST_IDS))
 
 
 # ---------------------------------------------------------------- audit runs

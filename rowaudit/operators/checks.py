@@ -275,17 +275,38 @@ def reason_drift(quarantine: DataFrame, rules: Sequence[Rule] | None = None) ->
     )
 
 
-def repeated_tier_rows(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+def _tier_rows(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+    c = clean.select(F.lit("clean").alias("Tier"), *SALES_COLUMNS, F.col("Clean_ID").alias("_id"))
+    q = quarantine.select(F.lit("quarantine").alias("Tier"), *SALES_COLUMNS, F.col("Quarantine_ID").alias("_id"))
+    return c.unionByName(q).withColumn("_h", F.xxhash64(*SALES_COLUMNS))
+
+
+def repeated_row_hashes(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """(Tier, _h) for every 64-bit row hash seen more than once in a tier.
+
+    Only the tier and the hash are shuffled. Every truly repeated row is
+    among them; a hash collision can only add a candidate.
+    """
+    return (
+        _tier_rows(clean, quarantine)
+        .groupBy("Tier", "_h")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("Tier", "_h")
+    )
+
+
+def repeated_tier_rows(clean: DataFrame, quarantine: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """Six-column sales rows stored more than once within a tier, with their id range.
 
-    One aggregate keyed by (tier, six columns), nulls equal; repeated copies
-    combine map-side before the shuffle.
+    Candidate hashes (:func:`repeated_row_hashes`, which ``candidates`` may
+    pass in materialised) select the rows; those are then grouped exactly by
+    all six columns, nulls equal, so collisions never show in the result.
     """
-    c = clean.select(F.lit("clean").alias("Tier"), *SALES_COLUMNS, F.col("Clean_ID").alias("_id"))
-    q = quarantine.select(F.lit("quarantine").alias("Tier"), *SALES_COLUMNS, F.col("Quarantine_ID").alias("_id"))
+    hashes = candidates if candidates is not None else repeated_row_hashes(clean, quarantine)
+    rows = _tier_rows(clean, quarantine).join(hashes, ["Tier", "_h"], "left_semi")
     return (
-        c.unionByName(q)
-        .groupBy("Tier", *SALES_COLUMNS)
+        rows.groupBy("Tier", *SALES_COLUMNS)
         .agg(F.count(F.lit(1)).alias("Copies"), F.min("_id").alias("First_Row_ID"), F.max("_id").alias("Last_Row_ID"))
         .where(F.col("Copies") > 1)
     )

@@ -89,3 +89,17 @@ def test_rule_predicates_are_never_null(spark):
     df = raw_frame(spark, [raw_row(**nulls), raw_row(), raw_row(Product_Name="", Quantity=0, Unit_Price=Decimal("-1"))])
     values = df.select(*[r.fails.alias(f"r{i}") for i, r in enumerate(sales_rules())]).collect()
     assert all(v is not None for row in values for v in row)
+
+
+def test_repeated_rows_survive_hash_collisions(spark):
+    from rowaudit.operators.checks import repeated_tier_rows
+    from tests.rows import clean_frame, clean_row, quarantine_frame
+
+    # Swapped nulls hash alike; they are still different rows.
+    rows = [
+        clean_row(1, Product_Name=None, Customer_Email="x@y.co"),
+        clean_row(2, Product_Name="x@y.co", Customer_Email=None),
+        clean_row(3), clean_row(4), clean_row(5),
+    ]
+    got = repeated_tier_rows(clean_frame(spark, rows), quarantine_frame(spark, [])).collect()
+    assert [(r["Copies"], r["First_Row_ID"], r["Last_Row_ID"]) for r in got] == [(3, 3, 5)]
