@@ -25,7 +25,8 @@ from rowaudit.functions.rules import (
     MISSING_VALUES,
 )
 from rowaudit.operators import checks
-from rowaudit.operators.audit import classify, label_tiers, stamp_processed_at
+from rowaudit.operators import audit
+from rowaudit.operators.audit import classify, label_tiers
 from rowaudit.operators.numbering import number_rows
 from rowaudit.plans import jobs, reports
 from rowaudit.session import new_run_folder
@@ -200,9 +201,9 @@ def repeated_tier_rows(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- audit runs
 
 
-def stamp_processed_at_job(spark: SparkSession, folder: str, run_time=None) -> DataFrame:
+def stamp_processed_at(spark: SparkSession, folder: str, run_time=None) -> DataFrame:
     """Staging rows with one processing time for the whole run."""
-    return stamp_processed_at(_tables(spark, folder).raw(), run_time or _now())
+    return audit.stamp_processed_at(_tables(spark, folder).raw(), run_time or _now())
 
 
 def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Audit jobs: the full run, a dry run, incremental runs and releases.
 
-A run reads staging once to count rows per tier and input partition (which
-also answers "is staging empty?" and gives the run counts), then once more
-to classify, number and write both tiers in a single job. Rows are never
-shuffled; the tiers are numbered from partition offsets.
+A run first counts rows per tier and input partition, which also answers
+"is staging empty?" and gives the run counts. A single job then classifies,
+numbers and writes both tiers, reading staging once for each tier. Rows are
+never shuffled; each tier is numbered from partition offsets.
 """
 
 from __future__ import annotations

@@ -148,7 +148,7 @@ def test_release_job_on_tables(spark):
 
 @pytest.mark.parametrize("run_time", [RUN, "2024-01-08 02:00:00"])
 def test_stamp_is_one_value(spark, run_time):
-    df = catalog.stamp_processed_at_job(spark, data_folder("sf0.001"), run_time=run_time)
+    df = catalog.stamp_processed_at(spark, data_folder("sf0.001"), run_time=run_time)
     assert df.select("Processed_At").distinct().collect()[0][0] == RUN
 
 
