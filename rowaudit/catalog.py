@@ -390,9 +390,9 @@ def product_error_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_error_hotspots(_tables(spark, folder).quarantine())
 
 
-def customer_error_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten addresses with the most rejections and their dominant reason."""
-    return reports.customer_error_hotspots(_tables(spark, folder).quarantine())
+def customer_error_hotspots(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k (default ten) addresses with the most rejections and their dominant reason."""
+    return reports.customer_error_hotspots(_tables(spark, folder).quarantine(), k=k)
 
 
 def approx_distinct_customers_by_domain(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,10 +405,10 @@ def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_latency_quantiles(_tables(spark, folder).clean())
 
 
-def sampled_health_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Health score estimated from a 1 % sample of both tiers."""
+def sampled_health_estimate(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Health score estimated from a random sample (default 1 %) of both tiers."""
     t = _tables(spark, folder)
-    return reports.sampled_health_estimate(t.clean(), t.quarantine())
+    return reports.sampled_health_estimate(t.clean(), t.quarantine(), fraction=fraction, seed=seed)
 
 
 # ---------------------------------------------------------------- streams
@@ -444,10 +444,14 @@ def stream_health_by_staging_hour(spark: SparkSession, folder: str) -> DataFrame
     return streams.with_health_percentage(counts)
 
 
-def stream_rejections_late_aware(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rejections_late_aware(spark: SparkSession, folder: str, lateness_hours: int = 48) -> DataFrame:
     """Running on-time and late counts per sale day and verdict."""
     counts = _running(
-        spark, folder, "stream-late", streams.rejections_late_aware, ["Transaction_Day", "Rejection_Reason"]
+        spark,
+        folder,
+        "stream-late",
+        lambda staged: streams.rejections_late_aware(staged, lateness_hours),
+        ["Transaction_Day", "Rejection_Reason"],
     )
     return counts.select("Transaction_Day", "Rejection_Reason", "On_Time_Rows", "Late_Rows")
 
