@@ -261,11 +261,15 @@ def release_repaired_rows(spark: SparkSession, folder: str, run_time=None) -> Da
     return released
 
 
-def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Health row of the stored tiers; reason counts and CSV files as side outputs."""
+def dashboard_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Health row of the stored tiers; reason counts and CSV files as side outputs.
+
+    Side outputs go to ``out`` (a new folder by default): ``reason_frequencies``
+    as Parquet, and ``validated_sales`` / ``quarantine_sales`` as CSV.
+    """
     t = _tables(spark, folder)
     clean, quarantine = t.clean(), t.quarantine()
-    out = new_run_folder(spark, "dashboard")
+    out = out or new_run_folder(spark, "dashboard")
     reports.reason_frequencies(quarantine).write.parquet(posixpath.join(out, "reason_frequencies"))
     io.export_csv({TIER_CLEAN: clean, TIER_QUARANTINE: quarantine}, out)
     return reports.health_summary(clean, quarantine)

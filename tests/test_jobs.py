@@ -162,3 +162,13 @@ def test_audit_run_refuses_a_write_that_differs_from_the_count(spark, monkeypatc
     monkeypatch.setattr(jobs, "number_tiers", one_row_short)
     with pytest.raises(RuntimeError, match="staging changed"):
         jobs.audit_run(raw_frame(spark, edge_rows()), target, RUN)
+
+
+def test_dashboard_snapshot_writes_side_outputs(spark):
+    out = os.path.join(_scratch(), "dashboard")
+    health = catalog.dashboard_snapshot(spark, data_folder("sf0.001"), out=out).first()
+    assert health["Active_Rules"] == 4
+    reasons = spark.read.parquet(os.path.join(out, "reason_frequencies"))
+    assert reasons.agg(F.sum("Frequency")).first()[0] == health["Total_Quarantine"]
+    assert io.read_csv_export(spark, out, "clean").count() == health["Total_Clean"]
+    assert io.read_csv_export(spark, out, "quarantine").count() == health["Total_Quarantine"]
