@@ -418,6 +418,17 @@ def sampled_health_estimate(spark: SparkSession, folder: str, fraction: float =
 # ---------------------------------------------------------------- streams
 
 
+# Files per micro-batch when streaming staging, so a large backlog is taken
+# in bounded batches.
+STREAM_FILES_PER_BATCH = 1000
+
+
+def _staging_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.read_staging_stream(
+        spark, _tables(spark, folder).path("raw_sales"), max_files_per_trigger=STREAM_FILES_PER_BATCH
+    )
+
+
 def _run_stream(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -428,8 +439,7 @@ def stream_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stream staging into append-only clean and quarantine sinks; read them back."""
     run = new_run_folder(spark, "stream-audit")
     sink, checkpoint = posixpath.join(run, "sink"), posixpath.join(run, "checkpoint")
-    staged = streams.read_staging_stream(spark, _tables(spark, folder).path("raw_sales"))
-    _run_stream(streams.start_stream_audit(staged, sink, checkpoint))
+    _run_stream(streams.start_stream_audit(_staging_stream(spark, folder), sink, checkpoint))
     back = spark.read.parquet(sink)
     return back.select("Tier", *SALES_COLUMNS, "Staged_At", "Rejection_Reason", "Processed_At")
 
@@ -437,8 +447,7 @@ def stream_audit(spark: SparkSession, folder: str) -> DataFrame:
 def _running(spark: SparkSession, folder: str, name: str, build, keys: list[str]) -> DataFrame:
     run = new_run_folder(spark, name)
     sink, checkpoint = posixpath.join(run, "sink"), posixpath.join(run, "checkpoint")
-    staged = streams.read_staging_stream(spark, _tables(spark, folder).path("raw_sales"))
-    _run_stream(streams.start_running_counts(build(staged), sink, checkpoint))
+    _run_stream(streams.start_running_counts(build(_staging_stream(spark, folder)), sink, checkpoint))
     return streams.current_counts(spark, sink, keys)
 
 
