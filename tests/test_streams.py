@@ -78,3 +78,19 @@ def test_late_rows_are_counted_apart(spark):
         for r in streams.current_counts(spark, sink, ["Transaction_Day", "Rejection_Reason"]).collect()
     }
     assert got == {("2024-01-07", None): (2, 1), ("None", "Missing/Null Values"): (0, 1)}
+
+
+def test_running_counts_over_several_micro_batches(spark):
+    run = tempfile.mkdtemp(prefix="run-")
+    staging, sink, ckpt = (os.path.join(run, n) for n in ("staging", "sink", "checkpoint"))
+    os.makedirs(staging)
+    rows = edge_rows()
+    for i, part in enumerate([rows[:7], rows[7:14], rows[14:]]):
+        _stage_file(spark, part, staging, f"{i}.parquet")
+    stream = streams.reason_counts(streams.read_staging_stream(spark, staging, max_files_per_trigger=1))
+    streams.start_running_counts(stream, sink, ckpt).awaitTermination()
+    batches = spark.read.parquet(sink).select("batch_id").distinct().count()
+    assert batches == 3
+    got = {r["Rejection_Reason"]: r["Rows"] for r in streams.current_counts(spark, sink, ["Rejection_Reason"]).collect()}
+    want = Counter(r["Rejection_Reason"] for r in classify(raw_frame(spark, rows)).collect())
+    assert got == dict(want)
