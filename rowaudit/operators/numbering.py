@@ -2,14 +2,21 @@
 
 Each row gets a position inside its Spark partition from
 ``monotonically_increasing_id`` (partition index in the upper bits, position
-in the lower 33), taken after the rows of other groups are filtered out, so
-positions are dense within each group. A small table of row counts per partition gives every
-partition its starting offset, and ``Row_ID = start + offset + position``.
-Only the count table, one row per input partition and group, is aggregated;
-the rows themselves are never shuffled.
-
-The positions must come out the same each time the input is computed: a
-Parquet scan followed by narrow transformations qualifies. Pass
+in the lower 33). When numbering per group, each partition is first sorted
+by the group (a local sort, no shuffle), so a group's rows form one block
+and its positions run on from the block's start. A small table of row counts
+per (group, input partition) gives every block its first number:
+
+    Row_ID = start + rows of the group in earlier partitions
+                   + position - rows of smaller groups in the same partition
+
+Only that count table, one row per input partition and group, is
+aggregated; the rows themselves are never shuffled. A partitioned write by
+the group column needs exactly this local sort anyway, so the writer does
+not sort again.
+
+The rows and counts must come out the same each time the input is computed:
+a Parquet scan followed by narrow transformations qualifies. Pass
 ``stable_input=False`` for anything else (for example the output of a
 shuffle), and the input is checkpointed first.
 """
@@ -34,13 +41,14 @@ def partition_counts(df: DataFrame, group: str | None = None) -> DataFrame:
 
 
 def _offsets(counts: DataFrame, group: str | None, start: int | DataFrame) -> DataFrame:
-    """First number of each (group, partition): start + rows in earlier partitions.
+    """Per (group, partition): ``_first``, the number of the block's first row,
+    minus ``_block``, the block's position in its partition.
 
-    The window runs over the count table only, one row per partition and group.
+    The windows run over the count table only, one row per partition and group.
     """
-    window = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     if group:
-        window = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     if isinstance(start, DataFrame):
         keys = [group] if group else []
         if not keys:
@@ -51,32 +59,17 @@ def _offsets(counts: DataFrame, group: str | None, start: int | DataFrame) -> Da
         first = F.coalesce(F.col("_start").cast("long"), F.lit(1))
     else:
         first = F.lit(int(start))
+    before_in_partition = F.lit(0)
+    if group:
+        smaller = Window.partitionBy("_part").orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+        before_in_partition = F.coalesce(F.sum("_n").over(smaller), F.lit(0))
     return counts.select(
         *([group] if group else []),
         "_part",
-        (F.coalesce(F.sum("_n").over(window), F.lit(0)) + first).alias("_first"),
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + first - before_in_partition).alias("_first"),
     )
 
 
-def _number(
-    df: DataFrame, group: str | None, value, offsets: DataFrame, id_col: str, n_offsets: int | None
-) -> DataFrame:
-    # The partition index is nondeterministic to Catalyst, so the group
-    # filter is not pushed below the projection that computes the group:
-    # an expensive group expression (a rule chain) is evaluated once per row.
-    tagged = df.withColumn("_part", F.spark_partition_id())
-    if group:
-        tagged = tagged.where(F.col(group) == F.lit(value))
-    tagged = tagged.withColumn("_mid", F.monotonically_increasing_id())
-    side = offsets
-    if n_offsets is not None and n_offsets <= MAX_BROADCAST_OFFSETS:
-        side = F.broadcast(offsets)
-    keys = ([group] if group else []) + ["_part"]
-    joined = tagged.join(side, on=keys, how="inner")
-    position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    return joined.select(*df.columns, (F.col("_first") + position).alias(id_col))
-
-
 def number_rows(
     df: DataFrame,
     id_col: str = "Row_ID",
@@ -88,29 +81,33 @@ def number_rows(
 ) -> DataFrame:
     """Number rows 1..N (or from ``start``) without gaps, per ``group`` if given.
 
-    ``groups`` lists the group values to number (for example the two tiers);
-    rows of other groups are dropped, so pass every value that occurs.
     ``start`` may be a small DataFrame with the group column and ``_start``
     (one row per group), such as one past each tier's highest stored id;
-    groups missing from it start at 1. ``counts`` may pass in a precomputed
-    :func:`partition_counts` of the same ``df``; otherwise the counts are
-    computed and checkpointed here, which runs one small job.
-    Which row receives which number is not specified.
+    groups missing from it start at 1. ``groups`` optionally lists the
+    group values expected, which bounds the count table for the broadcast
+    check. ``counts`` may pass in a precomputed :func:`partition_counts` of
+    the same ``df``; otherwise the counts are computed and checkpointed
+    here, which runs one small job. The result is sorted by ``group``
+    within each partition. Which row receives which number is not specified.
     """
     if not stable_input:
         df = df.checkpoint(eager=True)
-    if group and not groups:
-        raise ValueError("numbering per group needs the list of group values")
     if counts is None:
-        # Small (one row per partition and group) and read once per group:
-        # checkpointing computes it in one job and cuts its lineage.
+        # Small (one row per partition and group): checkpointing computes it
+        # in one job and cuts its lineage.
         counts = partition_counts(df, group).checkpoint(eager=True)
     n_offsets = df.rdd.getNumPartitions() * (len(groups) if groups else 1)
     offsets = _offsets(counts, group, start)
-    if not group:
-        return _number(df, None, None, offsets, id_col, n_offsets)
-    parts = [_number(df, group, g, offsets, id_col, n_offsets) for g in groups]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if n_offsets <= MAX_BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
+    # The partition index is nondeterministic to Catalyst, so it stays in the
+    # projection that computes the group: an expensive group expression (a
+    # rule chain) is evaluated once per row, below the sort.
+    tagged = df.withColumn("_part", F.spark_partition_id())
+    if group:
+        tagged = tagged.sortWithinPartitions(group)
+    tagged = tagged.withColumn("_mid", F.monotonically_increasing_id())
+    keys = ([group] if group else []) + ["_part"]
+    joined = tagged.join(offsets, on=keys, how="inner")
+    position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return joined.select(*df.columns, (F.col("_first") + position).alias(id_col))
