@@ -249,11 +249,19 @@ FROM quarantine_sales
 """
 
 
-def top_products(clean: DataFrame, n: int = 5) -> DataFrame:
+def folded(key):
+    """Grouping key that ignores letter case and trailing spaces (null stays null)."""
+    return F.lower(F.rtrim(key))
+
+
+def top_products(clean: DataFrame, n: int = 5, fold: bool = False) -> DataFrame:
     """The ``n`` products with the highest revenue, with units sold.
 
-    Names are compared exactly; null is one group.
+    Names are compared exactly; null is one group. ``fold`` groups as
+    :func:`top_products_folded` does.
     """
+    if fold:
+        return top_products_folded(clean, n)
     return (
         clean.groupBy("Product_Name")
         .agg(
@@ -283,9 +291,8 @@ def top_products_folded(clean: DataFrame, n: int = 5) -> DataFrame:
     exact = clean.groupBy("Product_Name").agg(
         F.sum("Quantity").alias("_units"), F.sum(sale_value()).alias("_value")
     )
-    key = F.lower(F.rtrim(F.col("Product_Name")))
     return (
-        exact.groupBy(key.alias("_key"))
+        exact.groupBy(folded(F.col("Product_Name")).alias("_key"))
         .agg(
             F.min("Product_Name").alias("Product_Name"),
             F.sum("_units").cast("long").alias("Total_Units_Sold"),
@@ -328,14 +335,23 @@ FROM u GROUP BY Product_Name
 """
 
 
-def top_email_domains(clean: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` domains with the most clean rows (rows, not distinct buyers)."""
-    return (
-        clean.groupBy(email_domain(F.col("Customer_Email")).alias("Email_Domain"))
-        .agg(
-            F.count(F.lit(1)).alias("Customer_Count"),
-            money(F.sum(sale_value())).alias("Total_Revenue_By_Domain"),
+def top_email_domains(clean: DataFrame, n: int = 5, fold: bool = False) -> DataFrame:
+    """The ``n`` domains with the most clean rows (rows, not distinct buyers).
+
+    With ``fold``, domains differing only in letter case or trailing spaces
+    count together, shown by their smallest original spelling.
+    """
+    counts = clean.groupBy(email_domain(F.col("Customer_Email")).alias("Email_Domain")).agg(
+        F.count(F.lit(1)).alias("Customer_Count"), F.sum(sale_value()).alias("_value")
+    )
+    if fold:
+        counts = counts.groupBy(folded(F.col("Email_Domain")).alias("_key")).agg(
+            F.min("Email_Domain").alias("Email_Domain"),
+            F.sum("Customer_Count").alias("Customer_Count"),
+            F.sum("_value").alias("_value"),
         )
+    return (
+        counts.select("Email_Domain", "Customer_Count", money(F.col("_value")).alias("Total_Revenue_By_Domain"))
         .orderBy(F.desc("Customer_Count"), F.asc_nulls_first("Email_Domain"))
         .limit(n)
     )
@@ -528,16 +544,21 @@ FROM quarantine_sales GROUP BY 1, 2
 # ---------------------------------------------------------------- hotspots
 
 
-def product_error_hotspots(quarantine: DataFrame, n: int = 5) -> DataFrame:
+def product_error_hotspots(quarantine: DataFrame, n: int = 5, fold: bool = False) -> DataFrame:
     """The ``n`` (product, reason) pairs with the most rows.
 
     A null product shows as 'NULL_PRODUCT', substituted after grouping, so a
-    product literally named that stays a separate row.
+    product literally named that stays a separate row. With ``fold``, names
+    equal after dropping trailing spaces and lower-casing count together,
+    shown by their smallest original name.
     """
+    counts = quarantine.groupBy("Product_Name", REASON).agg(F.count(F.lit(1)).alias("Total_Errors"))
+    if fold:
+        counts = counts.groupBy(folded(F.col("Product_Name")).alias("_key"), REASON).agg(
+            F.min("Product_Name").alias("Product_Name"), F.sum("Total_Errors").alias("Total_Errors")
+        )
     return (
-        quarantine.groupBy("Product_Name", REASON)
-        .agg(F.count(F.lit(1)).alias("Total_Errors"))
-        .orderBy(F.desc("Total_Errors"), F.asc_nulls_first("Product_Name"), F.asc_nulls_first(REASON))
+        counts.orderBy(F.desc("Total_Errors"), F.asc_nulls_first("Product_Name"), F.asc_nulls_first(REASON))
         .limit(n)
         .select(
             F.coalesce(F.col("Product_Name"), F.lit("NULL_PRODUCT")).alias("Product"),

@@ -208,3 +208,22 @@ def test_latency_quantiles_within_one_percent_of_rank(spark):
         hi = n - 1 - h[::-1].index(got[name])
         target = q * n
         assert lo - 0.01 * n <= target <= hi + 1 + 0.01 * n, name
+
+
+def test_folded_hotspots_and_domains(spark):
+    q = quarantine_frame(
+        spark,
+        [
+            quarantine_row(1, "Invalid Price", Product_Name="Hub"),
+            quarantine_row(2, "Invalid Price", Product_Name="HUB "),
+            quarantine_row(3, "Invalid Price", Product_Name="Dock"),
+        ],
+    )
+    exact = {(r["Product"], r["Total_Errors"]) for r in reports.product_error_hotspots(q).collect()}
+    assert exact == {("Hub", 1), ("HUB ", 1), ("Dock", 1)}
+    folded = {(r["Product"], r["Total_Errors"]) for r in reports.product_error_hotspots(q, fold=True).collect()}
+    assert folded == {("HUB ", 2), ("Dock", 1)}
+    c = clean_frame(spark, [clean_row(1, Customer_Email="a@Shop.example"), clean_row(2, Customer_Email="b@shop.example")])
+    assert reports.top_email_domains(c).count() == 2
+    row = reports.top_email_domains(c, fold=True).first()
+    assert (row["Email_Domain"], row["Customer_Count"], row["Total_Revenue_By_Domain"]) == ("Shop.example", 2, Decimal("20.00"))
