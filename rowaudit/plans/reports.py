@@ -14,6 +14,7 @@ suite compares the Spark result with them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -609,32 +610,81 @@ ORDER BY Quarantined_Rows DESC, Customer_Email ASC NULLS FIRST LIMIT 10
 # ---------------------------------------------------------------- estimates
 
 
-def approx_distinct_customers_by_domain(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per e-mail domain: HyperLogLog++ estimate of distinct addresses, exact rows.
+def approx_distinct_customers_by_domain(clean: DataFrame, lg_config_k: int = 14, salts: int = 256) -> DataFrame:
+    """Per e-mail domain: estimated distinct addresses (HLL sketch), exact rows.
 
-    The sketch is mergeable, so a hot domain costs one small state per task.
+    A tree of mergeable sketches: each task sketches its rows per (domain,
+    salt), where the salt is the input partition modulo ``salts``; the
+    sketches of one (domain, salt) are unioned, then the ``salts`` unions of
+    a domain. No single task merges every task's sketch of a large domain.
+    ``lg_config_k`` 14 gives a relative standard error near 0.8 %.
     """
-    return clean.groupBy(email_domain(F.col("Customer_Email")).alias("Email_Domain")).agg(
-        F.approx_count_distinct("Customer_Email", rsd).cast("double").alias("Approx_Customers"),
-        F.count(F.lit(1)).alias("Exact_Rows"),
+    partial = (
+        clean.select(
+            email_domain(F.col("Customer_Email")).alias("Email_Domain"),
+            "Customer_Email",
+            F.pmod(F.spark_partition_id(), F.lit(salts)).alias("_salt"),
+        )
+        .groupBy("Email_Domain", "_salt")
+        .agg(F.hll_sketch_agg("Customer_Email", lg_config_k).alias("_sketch"), F.count(F.lit(1)).alias("_n"))
+    )
+    return partial.groupBy("Email_Domain").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("Approx_Customers"),
+        F.sum("_n").cast("long").alias("Exact_Rows"),
     )
 
 
-def approx_latency_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile hour latency (rank error 1/accuracy)."""
+def latency_histogram(clean: DataFrame) -> DataFrame:
+    """Rows per hour-boundary latency ``h`` over rows with both times.
+
+    Its size is the number of distinct latencies, bounded by the time span
+    of the data rather than by its row count.
+    """
     h = hour_boundaries(F.col("Transaction_Date"), F.col("Processed_At"))
-    agg = clean.select(h.alias("h")).where(F.col("h").isNotNull()).agg(
-        F.count("h").alias("N"), F.percentile_approx("h", [0.5, 0.9, 0.99], accuracy).alias("_q")
+    return clean.select(h.alias("h")).where(F.col("h").isNotNull()).groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _rank(n, q: float):
+    """floor(n x q) in integers, so no binary rounding of q can move the rank."""
+    frac = Fraction(str(q)).limit_denominator(10**6)
+    return F.call_function("div", n * F.lit(frac.numerator), F.lit(frac.denominator))
+
+
+def approx_latency_quantiles(clean: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
+    """50th, 90th and 99th percentile hour latency, read from the latency histogram.
+
+    The value at rank floor(q x N) (0-based) of the sorted latencies, so the
+    answer is exact. The histogram is aggregated in parallel; only its rows,
+    one per distinct latency, pass through the cumulative window.
+    """
+    cumulative = latency_histogram(clean).select(
+        "h",
+        F.sum("n").over(Window.orderBy("h").rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum("n").over(Window.partitionBy()).alias("_N"),
     )
-    return agg.select(
-        "N",
+    names = ["P50_Hours", "P90_Hours", "P99_Hours"]
+    return cumulative.agg(
+        F.coalesce(F.max("_N"), F.lit(0)).cast("long").alias("N"),
         *[
-            F.when(F.col("N") > 0, F.col("_q").getItem(i)).cast("long").alias(name)
-            for i, name in enumerate(["P50_Hours", "P90_Hours", "P99_Hours"])
+            F.min(F.when(F.col("_cum") > _rank(F.col("_N"), q), F.col("h"))).cast("long").alias(name)
+            for q, name in zip(quantiles, names)
         ],
     )
 
 
+APPROX_LATENCY_QUANTILES_SQL = f"""
+WITH hist AS (SELECT {_HOURS_SQL} AS h, count(*) AS n FROM clean_sales
+              WHERE Transaction_Date IS NOT NULL AND Processed_At IS NOT NULL GROUP BY 1),
+cum AS (SELECT h, sum(n) OVER (ORDER BY h ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
+               sum(n) OVER () AS total FROM hist)
+SELECT CAST(coalesce(max(total), 0) AS BIGINT) AS N,
+       CAST(min(h) FILTER (WHERE c > (total * 50) // 100) AS BIGINT) AS P50_Hours,
+       CAST(min(h) FILTER (WHERE c > (total * 90) // 100) AS BIGINT) AS P90_Hours,
+       CAST(min(h) FILTER (WHERE c > (total * 99) // 100) AS BIGINT) AS P99_Hours
+FROM cum
+"""
+
+
 def sampled_health_estimate(clean: DataFrame, quarantine: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Health score estimated from a Bernoulli sample of both tiers.
 

@@ -53,6 +53,7 @@ CASES = {
     "customer_error_hotspots": (catalog.customer_error_hotspots, reports.CUSTOMER_ERROR_HOTSPOTS_SQL),
     "missing_by_column": (catalog.missing_by_column, checks.MISSING_BY_COLUMN_SQL),
     "product_revenue_at_risk": (catalog.product_revenue_at_risk, reports.PRODUCT_REVENUE_AT_RISK_SQL),
+    "approx_latency_quantiles": (catalog.approx_latency_quantiles, reports.APPROX_LATENCY_QUANTILES_SQL),
     "reason_drift": (catalog.reason_drift, checks.REASON_DRIFT_SQL),
     "repeated_tier_rows": (catalog.repeated_tier_rows, checks.REPEATED_TIER_ROWS_SQL),
     "stream_reason_frequencies": (catalog.stream_reason_frequencies, audit_stream.STREAM_REASON_FREQUENCIES_SQL),

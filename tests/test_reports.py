@@ -208,6 +208,19 @@ def test_latency_quantiles_within_one_percent_of_rank(spark):
         hi = n - 1 - h[::-1].index(got[name])
         target = q * n
         assert lo - 0.01 * n <= target <= hi + 1 + 0.01 * n, name
+        assert got[name] == h[int(q * n)], name
+
+
+def test_latency_quantiles_of_nothing(spark):
+    got = reports.approx_latency_quantiles(clean_frame(spark, [clean_row(1, Transaction_Date=None)])).first()
+    assert got["N"] == 0 and got["P50_Hours"] is None and got["P99_Hours"] is None
+
+
+def test_distinct_customers_of_null_addresses(spark):
+    rows = [clean_row(1, Customer_Email=None), clean_row(2, Customer_Email="a@b.co"), clean_row(3, Customer_Email="a@b.co")]
+    got = {r["Email_Domain"]: (r["Approx_Customers"], r["Exact_Rows"]) for r in
+           reports.approx_distinct_customers_by_domain(clean_frame(spark, rows)).collect()}
+    assert got == {None: (0.0, 1), "b.co": (1.0, 2)}
 
 
 def test_folded_hotspots_and_domains(spark):
