@@ -312,7 +312,7 @@ def repeated_tier_rows(clean: DataFrame, quarantine: DataFrame, candidates: Data
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over views raw_sales, clean_sales and quarantine_sales that
 # state what the checks above return; the test suite compares against them.
 

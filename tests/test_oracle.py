@@ -70,7 +70,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_statement(spark, name, folder):
     job, sql = CASES[name]
     path = data_folder(folder)
     problem = same_multiset(spark_rows(job(spark, path)), duck_rows(path, sql))
