@@ -29,7 +29,7 @@ from rowaudit.operators import audit
 from rowaudit.operators.audit import classify, label_tiers
 from rowaudit.operators.numbering import number_rows
 from rowaudit.plans import jobs, reports
-from rowaudit.session import new_run_folder
+from rowaudit.session import checkpointed, new_run_folder
 from rowaudit.sources import synthetic
 from rowaudit.sources import tables as io
 from rowaudit.sources.schemas import (
@@ -165,7 +165,7 @@ def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     The repeated ids are checkpointed, then broadcast if few enough.
     """
     raw = _tables(spark, folder).raw()
-    ids = checks.repeated_ids(raw).checkpoint(eager=True)
+    ids = checkpointed(checks.repeated_ids(raw))
     return checks.duplicate_transactions(raw, checks.broadcastable(ids, checks.MAX_BROADCAST_IDS))
 
 
@@ -194,7 +194,7 @@ def repeated_tier_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows stored more than once within a published tier."""
     t = _tables(spark, folder)
     clean, quarantine = t.clean(), t.quarantine()
-    hashes = checks.repeated_row_hashes(clean, quarantine).checkpoint(eager=True)
+    hashes = checkpointed(checks.repeated_row_hashes(clean, quarantine))
     return checks.repeated_tier_rows(clean, quarantine, checks.broadcastable(hashes, checks.MAX_BROADCAST_IDS))
 
 
@@ -255,7 +255,7 @@ def release_repaired_rows(spark: SparkSession, folder: str, run_time=None) -> Da
     """
     t = _tables(spark, folder)
     clean, quarantine = t.clean(), t.quarantine()
-    released = jobs.released_rows(clean, quarantine, run_time or _now()).checkpoint(eager=True)
+    released = checkpointed(jobs.released_rows(clean, quarantine, run_time or _now()))
     target = posixpath.join(new_run_folder(spark, "release"), "tiers")
     io.publish(jobs.tiers_after_release(clean, quarantine, released), target)
     return released

@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowaudit.session import checkpointed
+
 _POSITION_BITS = 33
 # Above this many count rows (input partitions x groups) the offsets table is
 # joined with a shuffle instead of being broadcast.
@@ -41,8 +43,9 @@ def partition_counts(df: DataFrame, group: str | None = None) -> DataFrame:
 
 
 def _offsets(counts: DataFrame, group: str | None, start: int | DataFrame) -> DataFrame:
-    """Per (group, partition): ``_first``, the number of the block's first row,
-    minus ``_block``, the block's position in its partition.
+    """Per (group, partition): ``_first``, the number of the group's first row
+    in that partition minus that row's position in the partition, so that
+    ``_first + position`` numbers the block.
 
     The windows run over the count table only, one row per partition and group.
     """
@@ -91,11 +94,11 @@ def number_rows(
     within each partition. Which row receives which number is not specified.
     """
     if not stable_input:
-        df = df.checkpoint(eager=True)
+        df = checkpointed(df)
     if counts is None:
         # Small (one row per partition and group): checkpointing computes it
         # in one job and cuts its lineage.
-        counts = partition_counts(df, group).checkpoint(eager=True)
+        counts = checkpointed(partition_counts(df, group))
     n_offsets = df.rdd.getNumPartitions() * (len(groups) if groups else 1)
     offsets = _offsets(counts, group, start)
     if n_offsets <= MAX_BROADCAST_OFFSETS:

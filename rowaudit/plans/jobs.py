@@ -21,6 +21,7 @@ from rowaudit.operators.audit import REASON, classify, label_tiers, timestamp_nt
 from rowaudit.operators.checks import VERDICT_SQL
 from rowaudit.operators.numbering import number_rows, partition_counts
 from rowaudit.plans.reports import status
+from rowaudit.session import checkpointed
 from rowaudit.sources.schemas import (
     PUBLISHED_TIERS,
     RAW_SALES,
@@ -74,7 +75,7 @@ def audit_run(raw: DataFrame, target: str, run_time, rules: Sequence[Rule] | Non
     tiered = audited_tiers(raw, rules)
     # One row per (tier, input partition): written once to the checkpoint
     # folder, then read for the run counts and for the id offsets.
-    counts = partition_counts(tiered, "Tier").checkpoint(eager=True)
+    counts = checkpointed(partition_counts(tiered, "Tier"))
     totals = counts.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("all"),
         F.coalesce(F.sum(F.when(F.col("Tier") == TIER_CLEAN, F.col("_n"))), F.lit(0)).alias("clean"),
@@ -154,7 +155,7 @@ def incremental_audit(
     """
     key = run_key(mark)
     earlier = read_run_store(spark, store).where(F.col("run") != F.lit(key)).drop("run")
-    starts = next_ids(base.unionByName(earlier)).checkpoint(eager=True)
+    starts = checkpointed(next_ids(base.unionByName(earlier)))
     appended = incremental_rows(raw, None, mark, run_time, rules, starts=starts)
     target = f"{store.rstrip('/')}/run={key}"
     publish(appended, target)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "rowaudit", **conf: str) -> SparkSession:
@@ -45,3 +45,13 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared scratch root for one run's outputs."""
     return posixpath.join(scratch_root(spark), f"rowaudit-{name}-{uuid.uuid4().hex}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder.
+
+    Cuts the lineage, so later jobs (and retried tasks) read the saved rows
+    instead of recomputing them.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
