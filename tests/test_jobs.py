@@ -172,3 +172,20 @@ def test_dashboard_snapshot_writes_side_outputs(spark):
     assert reasons.agg(F.sum("Frequency")).first()[0] == health["Total_Quarantine"]
     assert io.read_csv_export(spark, out, "clean").count() == health["Total_Clean"]
     assert io.read_csv_export(spark, out, "quarantine").count() == health["Total_Quarantine"]
+
+
+def test_write_jobs_on_odd_tables(spark):
+    folder = data_folder("odd")
+    t = io.SalesTables(spark, folder)
+    released = catalog.release_repaired_rows(spark, folder, run_time=RUN).collect()
+    top = t.clean().agg(F.max("Clean_ID")).first()[0] or 0
+    assert sorted(r["New_Clean_ID"] for r in released) == list(range(top + 1, top + 1 + len(released)))
+    store = os.path.join(_scratch(), "appended")
+    appended = catalog.incremental_audit(spark, folder, mark=dt.datetime(2025, 6, 1), run_time=RUN, store=store)
+    staged = t.raw().where(F.col("Staged_At") > F.lit("2025-06-01 00:00:00").cast("timestamp_ntz"))
+    assert _multiset(appended, SALES_COLUMNS) == _multiset(staged, SALES_COLUMNS)
+    starts = {r["Tier"]: r["lo"] for r in appended.groupBy("Tier").agg(F.min("Row_ID").alias("lo")).collect()}
+    assert starts.get("clean", top + 1) == top + 1
+    ids = catalog.surrogate_ids(spark, folder)
+    _dense(ids)
+    assert ids.count() == t.raw().count()
