@@ -87,10 +87,10 @@ def number_rows(
     ``start`` may be a small DataFrame with the group column and ``_start``
     (one row per group), such as one past each tier's highest stored id;
     groups missing from it start at 1. ``groups`` optionally lists the
-    group values expected, which bounds the count table for the broadcast
-    check. ``counts`` may pass in a precomputed :func:`partition_counts` of
-    the same ``df``; otherwise the counts are computed and checkpointed
-    here, which runs one small job. The result is sorted by ``group``
+    group values expected (kept for callers; the blocks come from the
+    counts). ``counts`` may pass in a precomputed, materialised
+    :func:`partition_counts` of the same ``df``; otherwise the counts are
+    computed and checkpointed here, which runs one small job. The result is sorted by ``group``
     within each partition. Which row receives which number is not specified.
     """
     if not stable_input:
@@ -99,9 +99,10 @@ def number_rows(
         # Small (one row per partition and group): checkpointing computes it
         # in one job and cuts its lineage.
         counts = checkpointed(partition_counts(df, group))
-    n_offsets = df.rdd.getNumPartitions() * (len(groups) if groups else 1)
     offsets = _offsets(counts, group, start)
-    if n_offsets <= MAX_BROADCAST_OFFSETS:
+    # The offsets have one row per count row; counting the materialised count
+    # table is cheap and bounds the broadcast exactly.
+    if counts.count() <= MAX_BROADCAST_OFFSETS:
         offsets = F.broadcast(offsets)
     # The partition index is nondeterministic to Catalyst, so it stays in the
     # projection that computes the group: an expensive group expression (a
