@@ -20,10 +20,14 @@ def jobs() -> dict[str, object]:
     return {
         name: fn
         for name, fn in inspect.getmembers(catalog, inspect.isfunction)
-        if fn.__module__ == catalog.__name__ and not name.startswith("_")
+        if fn.__module__ == catalog.__name__ and not name.startswith("_") and name not in NEEDS_DATABASE
     }
 
 
+# Jobs that need a database URL as well as a folder; call them from Python.
+NEEDS_DATABASE = {"jdbc_roundtrip"}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m rowaudit", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")

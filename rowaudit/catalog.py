@@ -82,6 +82,19 @@ def stage_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     return io.read_table(spark, target, RAW_SALES)
 
 
+def jdbc_roundtrip(
+    spark: SparkSession, folder: str, url: str, table: str = "raw_sales", properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Write staging rows to a database table (replacing its rows) and read them back in parallel.
+
+    Needs a reachable database at ``url``; not part of the folder-only jobs.
+    """
+    from rowaudit.sources import jdbc
+
+    jdbc.write_table(_tables(spark, folder).raw(), url, table, properties)
+    return jdbc.read_table(spark, url, table, RAW_SALES, "Transaction_ID", properties=properties)
+
+
 def publish_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the stored tiers as a new pair and read the pair back."""
     t = _tables(spark, folder)

@@ -30,7 +30,7 @@ from rowaudit.sources.schemas import (
     TIER_QUARANTINE,
     TIERS,
 )
-from rowaudit.sources.tables import publish, read_published, read_run_store
+from rowaudit.sources.tables import publish, published_to_stored, read_published, read_run_store
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +46,11 @@ class RunCounts:
 
 
 def audited_tiers(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Staging rows with Tier and Rejection_Reason, every row kept unrepaired."""
-    return label_tiers(classify(raw.select(*RAW_SALES.fieldNames()), rules))
+    """Staging rows with Tier and Rejection_Reason, every row kept unrepaired.
+
+    Takes the staging columns present (Staged_At may be absent).
+    """
+    return label_tiers(classify(raw.select(*[c for c in RAW_SALES.fieldNames() if c in raw.columns]), rules))
 
 
 def number_tiers(
@@ -102,6 +105,48 @@ def audit_run(raw: DataFrame, target: str, run_time, rules: Sequence[Rule] | Non
     return result
 
 
+def audit_run_jdbc(
+    spark,
+    url: str,
+    staging_table: str,
+    clean_table: str,
+    quarantine_table: str,
+    run_time,
+    properties: dict[str, str] | None = None,
+    num_partitions: int = 8,
+    rules: Sequence[Rule] | None = None,
+) -> RunCounts:
+    """The audit against a database: read staging over JDBC, reload both tier tables.
+
+    Staging is read in ``num_partitions`` ranges of Transaction_ID and
+    checkpointed, since a database may return rows in another order when a
+    read is retried and the ids depend on row positions. Empty staging
+    leaves both tables as they are. Otherwise each table is emptied
+    (TRUNCATE) and loaded in batches of 10,000 rows. The two loads are two
+    transactions, not one.
+    """
+    from rowaudit.sources import jdbc
+
+    staged_schema = RAW_SALES[:6]
+    staged = jdbc.read_table(spark, url, staging_table, staged_schema, "Transaction_ID", num_partitions, properties)
+    staged = checkpointed(staged)
+    tiered = audited_tiers(staged, rules)
+    counts = checkpointed(partition_counts(tiered, "Tier"))
+    totals = counts.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("all"),
+        F.coalesce(F.sum(F.when(F.col("Tier") == TIER_CLEAN, F.col("_n"))), F.lit(0)).alias("clean"),
+    ).first()
+    extracted, clean = int(totals["all"]), int(totals["clean"])
+    result = RunCounts(extracted, clean, extracted - clean, written=extracted > 0)
+    if extracted == 0:
+        return result
+    # Staging is checkpointed, so both loads see the same numbering.
+    published = number_tiers(tiered, run_time, counts=counts)
+    jdbc.write_table(published_to_stored(published, TIER_CLEAN), url, clean_table, properties)
+    jdbc.write_table(published_to_stored(published, TIER_QUARANTINE), url, quarantine_table, properties)
+    return result
+
+
 def dry_run(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """What an audit would produce, in one row; nothing is written."""
     verdict = first_failure(list(rules or sales_rules()))

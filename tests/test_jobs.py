@@ -189,3 +189,38 @@ def test_write_jobs_on_odd_tables(spark):
     ids = catalog.surrogate_ids(spark, folder)
     _dense(ids)
     assert ids.count() == t.raw().count()
+
+
+def test_audit_run_over_jdbc_with_tables_standing_in(spark, monkeypatch):
+    # No database is available here: Parquet folders stand in for the three tables.
+    from rowaudit.sources import jdbc
+    from rowaudit.sources.schemas import CLEAN_SALES, QUARANTINE_SALES
+
+    folder = _scratch()
+    raw = io.SalesTables(spark, data_folder("sf0.01")).raw()
+    raw.select(*SALES_COLUMNS).write.parquet(os.path.join(folder, "staging"))
+    loads = []
+
+    def read_table(spark_, url, table, schema, range_column, num_partitions=8, properties=None):
+        return spark_.read.schema(schema).parquet(os.path.join(folder, table))
+
+    def write_table(df, url, table, properties=None, batch_rows=jdbc.WRITE_BATCH_ROWS):
+        loads.append(table)
+        df.write.mode("overwrite").parquet(os.path.join(folder, table))
+
+    monkeypatch.setattr(jdbc, "read_table", read_table)
+    monkeypatch.setattr(jdbc, "write_table", write_table)
+    counts = jobs.audit_run_jdbc(spark, "jdbc:none", "staging", "clean", "quarantine", RUN)
+    assert loads == ["clean", "quarantine"]
+    clean = spark.read.schema(CLEAN_SALES).parquet(os.path.join(folder, "clean"))
+    quarantine = spark.read.schema(QUARANTINE_SALES).parquet(os.path.join(folder, "quarantine"))
+    assert (clean.count(), quarantine.count()) == (counts.rows_clean, counts.rows_quarantined)
+    both = clean.select(*SALES_COLUMNS).unionByName(quarantine.select(*SALES_COLUMNS))
+    assert _multiset(both, SALES_COLUMNS) == _multiset(raw, SALES_COLUMNS)
+    for tier, df, id_col in (("clean", clean, "Clean_ID"), ("quarantine", quarantine, "Quarantine_ID")):
+        ids = sorted(r[0] for r in df.select(id_col).collect())
+        assert ids == list(range(1, len(ids) + 1)), tier
+    raw.limit(0).select(*SALES_COLUMNS).write.mode("overwrite").parquet(os.path.join(folder, "staging"))
+    loads.clear()
+    assert not jobs.audit_run_jdbc(spark, "jdbc:none", "staging", "clean", "quarantine", RUN).written
+    assert loads == []
