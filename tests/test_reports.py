@@ -240,3 +240,21 @@ def test_folded_hotspots_and_domains(spark):
     assert reports.top_email_domains(c).count() == 2
     row = reports.top_email_domains(c, fold=True).first()
     assert (row["Email_Domain"], row["Customer_Count"], row["Total_Revenue_By_Domain"]) == ("Shop.example", 2, Decimal("20.00"))
+
+
+def test_descending_reports_on_tables(spark):
+    from tests.conftest import data_folder
+    from rowaudit.sources.tables import SalesTables
+
+    t = SalesTables(spark, data_folder("sf0.01"))
+    counts = [r["Anomaly_Count"] for r in reports.rejection_breakdown(t.quarantine()).collect()]
+    assert counts == sorted(counts, reverse=True)
+    freq = [r["Frequency"] for r in reports.reason_frequencies(t.quarantine()).collect()]
+    assert freq == sorted(freq, reverse=True)
+    days = [r["Processing_Date"] for r in reports.daily_volume(t.clean()).collect()]
+    assert days == sorted(days, reverse=True)
+    sample = [r["Processed_At"] for r in reports.malformed_email_sample(t.quarantine()).collect()]
+    assert len(sample) == 10 and sample == sorted(sample, reverse=True)
+    bounds = [(r["Unit_Price"], r["Quantity"]) for r in reports.boundary_violations(t.quarantine()).collect()]
+    key = [(p is not None, p, q is not None, q) for p, q in bounds]
+    assert len(bounds) == 10 and key == sorted(key)
