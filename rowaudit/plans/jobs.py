@@ -1,9 +1,10 @@
 """Audit jobs: the full run, a dry run, incremental runs and releases.
 
 A run first counts rows per tier and input partition, which also answers
-"is staging empty?" and gives the run counts. A single job then classifies,
-numbers and writes both tiers, reading staging once for each tier. Rows are
-never shuffled; each tier is numbered from partition offsets.
+"is staging empty?" and gives the run counts. A single job then reads
+staging again, classifies each row once, sorts each partition by tier (as
+the partitioned writer needs), numbers each tier from the partition offsets
+and writes both tiers. Rows are never shuffled.
 """
 
 from __future__ import annotations
