@@ -580,16 +580,33 @@ def customer_error_hotspots(quarantine: DataFrame, k: int = 10, rules: Sequence[
     """The ``k`` addresses with the most quarantined rows and their top reason.
 
     Counting by (address, reason) first collapses a hot address to at most
-    one row per reason before the per-address step; ties between reasons go
-    to the earlier rule.
+    one row per reason before the per-address step. Each of those rows gets
+    one long key (its count, then its rule's priority), so the per-address
+    step is a hash aggregate of sums and maxima. Ties between reasons go to
+    the earlier rule. The winning label is attached for the ``k`` chosen
+    addresses only, by broadcasting those ``k`` rows.
     """
     rules = list(rules or sales_rules())
+    slots = len(rules) + 2
     per_reason = quarantine.groupBy("Customer_Email", REASON).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = F.struct(F.col("_n"), (-rule_order(F.col(REASON), rules)).alias("_o"), F.col(REASON).alias("_r"))
-    per_customer = per_reason.groupBy("Customer_Email").agg(
-        F.sum("_n").alias("Quarantined_Rows"), F.max(ranked).getField("_r").alias("Top_Reason")
+    keyed = per_reason.withColumn(
+        "_key", F.col("_n") * F.lit(slots) + (F.lit(slots - 1) - rule_order(F.col(REASON), rules))
+    )
+    top = (
+        keyed.groupBy("Customer_Email")
+        .agg(F.sum("_n").alias("Quarantined_Rows"), F.max("_key").alias("_key"))
+        .orderBy(F.desc("Quarantined_Rows"), F.asc_nulls_first("Customer_Email"))
+        .limit(k)
+    )
+    chosen = F.broadcast(top.select(F.col("Customer_Email").alias("_email"), "_key", "Quarantined_Rows"))
+    labelled = keyed.join(
+        chosen, keyed["Customer_Email"].eqNullSafe(chosen["_email"]) & (keyed["_key"] == chosen["_key"])
+    )
+    return (
+        labelled.groupBy("Customer_Email", "Quarantined_Rows")
+        .agg(F.min(REASON).alias("Top_Reason"))
+        .orderBy(F.desc("Quarantined_Rows"), F.asc_nulls_first("Customer_Email"))
     )
-    return per_customer.orderBy(F.desc("Quarantined_Rows"), F.asc_nulls_first("Customer_Email")).limit(k)
 
 
 CUSTOMER_ERROR_HOTSPOTS_SQL = """
