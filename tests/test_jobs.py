@@ -224,3 +224,16 @@ def test_audit_run_over_jdbc_with_tables_standing_in(spark, monkeypatch):
     loads.clear()
     assert not jobs.audit_run_jdbc(spark, "jdbc:none", "staging", "clean", "quarantine", RUN).written
     assert loads == []
+
+
+def test_release_rerun_on_the_new_pair_releases_nothing(spark):
+    t = io.SalesTables(spark, data_folder("sf0.01"))
+    clean, quarantine = t.clean(), t.quarantine()
+    released = jobs.released_rows(clean, quarantine, RUN).checkpoint()
+    target = os.path.join(_scratch(), "tiers")
+    io.publish(jobs.tiers_after_release(clean, quarantine, released), target)
+    pair = io.read_published(spark, target)
+    new_clean, new_quarantine = io.published_to_stored(pair, "clean"), io.published_to_stored(pair, "quarantine")
+    assert new_clean.count() == clean.count() + released.count()
+    assert new_quarantine.count() == quarantine.count() - released.count()
+    assert jobs.released_rows(new_clean, new_quarantine, RUN).count() == 0
