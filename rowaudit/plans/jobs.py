@@ -46,6 +46,20 @@ class RunCounts:
     written: bool
 
 
+def run_counts_of(counts: DataFrame) -> RunCounts:
+    """Rows extracted, clean and quarantined, summed from a (Tier, partition) count table.
+
+    ``written`` is true when there is anything to publish.
+    """
+    totals = counts.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("all"),
+        F.coalesce(F.sum(F.when(F.col("Tier") == TIER_CLEAN, F.col("_n"))), F.lit(0)).alias("clean"),
+    ).first()
+    extracted, clean = int(totals["all"]), int(totals["clean"])
+    log.info("audit: %d extracted, %d clean, %d quarantined", extracted, clean, extracted - clean)
+    return RunCounts(extracted, clean, extracted - clean, written=extracted > 0)
+
+
 def audited_tiers(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Staging rows with Tier and Rejection_Reason, every row kept unrepaired.
 
@@ -80,13 +94,8 @@ def audit_run(raw: DataFrame, target: str, run_time, rules: Sequence[Rule] | Non
     # One row per (tier, input partition): written once to the checkpoint
     # folder, then read for the run counts and for the id offsets.
     counts = checkpointed(partition_counts(tiered, "Tier"))
-    totals = counts.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("all"),
-        F.coalesce(F.sum(F.when(F.col("Tier") == TIER_CLEAN, F.col("_n"))), F.lit(0)).alias("clean"),
-    ).first()
-    extracted, clean = int(totals["all"]), int(totals["clean"])
-    result = RunCounts(extracted, clean, extracted - clean, written=extracted > 0)
-    log.info("audit: %d extracted, %d clean, %d quarantined", extracted, clean, extracted - clean)
+    result = run_counts_of(counts)
+    extracted, clean = result.rows_extracted, result.rows_clean
     if extracted > 0:
         # Count what the write itself sees; it must match the counting pass,
         # or the ids (offsets from that pass) would not be 1..N.
@@ -133,13 +142,8 @@ def audit_run_jdbc(
     staged = checkpointed(staged)
     tiered = audited_tiers(staged, rules)
     counts = checkpointed(partition_counts(tiered, "Tier"))
-    totals = counts.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("all"),
-        F.coalesce(F.sum(F.when(F.col("Tier") == TIER_CLEAN, F.col("_n"))), F.lit(0)).alias("clean"),
-    ).first()
-    extracted, clean = int(totals["all"]), int(totals["clean"])
-    result = RunCounts(extracted, clean, extracted - clean, written=extracted > 0)
-    if extracted == 0:
+    result = run_counts_of(counts)
+    if not result.written:
         return result
     # Staging is checkpointed, so both loads see the same numbering.
     published = number_tiers(tiered, run_time, counts=counts)
