@@ -3,7 +3,9 @@
     python -m rowaudit JOB FOLDER [--master URL] [--output PATH] [--rows N]
 
 With ``--output`` the result is written there as Parquet; otherwise the
-first rows are printed. ``python -m rowaudit --list`` names every job.
+first rows are printed. ``--explain`` prints the physical plan instead (jobs
+that write still perform their writes first). ``python -m rowaudit --list``
+names every job.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", default=None, help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument(
+        "--explain", action="store_true", help="print the physical plan of the result instead of running it"
+    )
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -46,7 +51,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"give a job from --list and a folder (got {args.job!r})")
     spark = build_session(args.master)
     result = available[args.job](spark, args.folder)
-    if args.output:
+    if args.explain:
+        result.explain("formatted")
+    elif args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)

@@ -16,3 +16,8 @@ def test_runs_a_job_to_parquet(spark):
     assert main(["health_summary", data_folder("sf0.001"), "--output", out]) == 0
     row = spark.read.parquet(out).first()
     assert row["Total_Processed"] == row["Total_Clean"] + row["Total_Quarantine"]
+
+
+def test_explains_a_job(spark, capsys):
+    assert main(["top_products", data_folder("sf0.001"), "--explain"]) == 0
+    assert "TakeOrderedAndProject" in capsys.readouterr().out
