@@ -184,7 +184,9 @@ def export_csv(tiers: dict[str, DataFrame], out_dir: str) -> list[str]:
 
     ``tiers`` maps 'clean' and/or 'quarantine' to frames with the tier's own
     columns. Each tier goes to ``<out_dir>/<name>`` written in parallel, one
-    file per partition. Returns the tiers written.
+    file per partition. Returns the tiers written. Use a new ``out_dir`` for
+    each export: an empty tier writes nothing, so it would leave an earlier
+    export of that tier in place.
     """
     written = []
     for tier, rows in tiers.items():
