@@ -13,7 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowaudit.llm import byte_bpe, language_id, page_text, personal_data, token_counts, vector_dedup
+from rowaudit.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    line_dedup,
+    page_text,
+    personal_data,
+    shingle_join,
+    text_quality,
+    token_counts,
+    vector_dedup,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +95,25 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of one label that point the same way, and the one of each group to keep."""
     return vector_dedup.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with other numbers and names."""
+    return decontamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled good, and whether to keep it."""
+    trusted = _table(spark, folder, "labels").where("quality = 1")
+    return text_quality.judge(_table(spark, folder, "documents"), trusted)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return shingle_join.join_similar(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that stand in an earlier one already."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(documents)
