@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import re
 import struct
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -20,14 +19,16 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from rowaudit.llm.workers import kept
+
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Cuts a text into words that the split pattern never reaches across.
 WORD_PATTERN = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: Words, and token pairs, that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 300_000
 
 
 class ByteBpe(dict):
@@ -145,9 +146,8 @@ class ByteBpe(dict):
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
 def _coder(rank_file: bytes) -> ByteBpe:
-    return ByteBpe(rank_file)
+    return kept(("byte-bpe", rank_file), lambda: ByteBpe(rank_file))
 
 
 def read_ranks(path: str) -> bytes:

@@ -9,6 +9,7 @@ and remembers it.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowaudit.llm.workers import kept
+
 #: Prediction for texts without letters.
 UNDETERMINED = "und"
 #: Longer runs of letters are read in parts of so many bytes.
 MAX_RUN = 24
 #: Runs whose outputs a worker remembers before it starts afresh.
-REMEMBERED_RUNS = 400_000
+REMEMBERED_RUNS = 250_000
 #: Characters that are looked up together, which bounds memory for any mix of text lengths.
 CHARS_AT_ONCE = 4_000_000
 
@@ -245,22 +248,16 @@ class Labeller:
         return self.model.languages[best], min(1.0, float(total[best] / total[-1]))
 
 
-_labellers: dict[int, Labeller] = {}
-
-
 def language(spark: SparkSession, text: str | Column, model: LanguageModel) -> Column:
     """A struct of ``lang_pred`` and ``score``, its mean probability over all positions.
 
     Null texts and texts without letters give ``und`` with score 0.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared, key = spark.sparkContext.broadcast(model), uuid.uuid4().hex
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
-        model = shared.value
-        if id(model) not in _labellers:
-            _labellers.clear()
-            _labellers[id(model)] = Labeller(model)
-        return pd.DataFrame(_labellers[id(model)].predict(list(texts)), columns=["lang_pred", "score"])
+        labeller = kept(("languages", key), lambda: Labeller(shared.value))
+        return pd.DataFrame(labeller.predict(list(texts)), columns=["lang_pred", "score"])
 
     return predicted(text)

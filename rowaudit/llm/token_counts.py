@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from rowaudit.llm.workers import kept
+
 #: Marks a piece that starts a word; other pieces continue one.
 WORD_START = "▁"
 #: Words whose counts a worker remembers before it starts afresh.
@@ -79,9 +80,8 @@ class PieceCounter(dict):
         return count
 
 
-@lru_cache(maxsize=2)
 def _counter(pieces: tuple[str, ...]) -> PieceCounter:
-    return PieceCounter(pieces)
+    return kept(("pieces", pieces), lambda: PieceCounter(pieces))
 
 
 def read_pieces(model_path: str) -> tuple[str, ...]:
