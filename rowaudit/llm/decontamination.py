@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowaudit.llm.storage import saved
+from rowaudit.llm.storage import narrowed, saved
 
 #: Words of a window; items with fewer say too little to be recognised.
 WINDOW = 8
@@ -89,7 +89,7 @@ def _consistent(matches: DataFrame, documents: DataFrame, items: DataFrame) -> D
     slots = slots.select("item", "version", F.col("slot.place").alias("item_place"), F.col("slot.word").alias("item_value"))
     wanted = matches.join(slots, ["item", "version"]).withColumn("place", F.col("item_place") + F.col("shift"))
     wanted = saved(wanted, "template-slots")
-    holders = documents.join(wanted.select("id").distinct(), "id", "left_semi")
+    holders = narrowed(documents, wanted, "id").join(wanted.select("id").distinct(), "id", "left_semi")
     values = holders.select("id", F.explode(_values(F.col("text"))).alias("slot")).select("id", "slot.*")
     match = ["id", "item", "version", "shift"]
     pairs = wanted.join(values, ["id", "place"]).groupBy(*match, "item_value").agg(F.min("word").alias("least"), F.max("word").alias("most"))

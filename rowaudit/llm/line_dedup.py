@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowaudit.llm.similar_sets import band_keys, mixed, permutations, similar_groups
-from rowaudit.llm.storage import saved
+from rowaudit.llm.storage import narrowed, saved
 
 #: Lines of fewer words are left alone: they repeat by chance.
 MIN_WORDS = 5
@@ -119,8 +119,8 @@ def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text")
     bands = lines.where("bands is not null").select(F.col("key").alias("id"), "bands")
     meeting = _meeting(bands)
     holders = classes.join(meeting.select(F.col("id").alias("key")), "key").groupBy(F.col("first.id").alias("id"))
-    places = holders.agg(F.collect_list("first.place").alias("places"))
-    wanted = texts.join(places, "id").select(F.explode(_keyed_lines("text", "places")).alias("line")).select("line.*")
+    places = saved(holders.agg(F.collect_list("first.place").alias("places")), "line-places")
+    wanted = narrowed(texts, places, "id").join(places, "id").select(F.explode(_keyed_lines("text", "places")).alias("line")).select("line.*")
     groups = similar_groups(meeting, wanted, line_shingles, PERCENT, rounds=1)
     firsts = classes.join(groups.withColumnRenamed("id", "key"), "key", "left").select(
         "key", "first", "copies", F.col("component").isNotNull().alias("linked"), F.coalesce("component", "key").alias("component")

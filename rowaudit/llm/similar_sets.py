@@ -12,7 +12,9 @@ in which two groups still meet. Buckets of any size are dealt out in blocks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowaudit.llm.linking import components
-from rowaudit.llm.storage import saved
+from rowaudit.llm.storage import narrowed, saved
 
 #: Texts of a bucket that one task compares with each other, or with as many others.
 BLOCK_SIZE = 500
@@ -57,7 +59,7 @@ def permutations(count: int, seed: int = 1) -> np.ndarray:
 class SignatureTree:
     """Finds enough links between sets of hashes to connect whatever their links connect."""
 
-    def __init__(self, sets: list[np.ndarray], groups: list, percent: int):
+    def __init__(self, sets: list[np.ndarray], groups: Sequence, percent: int):
         order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
         self.order, self.percent = order, percent
         self.sets = [sets[i] for i in order]
@@ -150,14 +152,18 @@ def _round(
     visits = saved(visits.groupBy("id", "group").agg(F.collect_list("visit").alias("visits")), "bucket-visits")
     schema = T.StructType().add("a", "long").add("b", "long")
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        links = SignatureTree([to_set(text) for text in rows["text"]], list(rows["group"]), percent).find()
-        ids = rows["id"].to_numpy()
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"], dtype="int64")
-
-    met = texts.join(visits, "id").select("id", "group", "text", F.explode("visits").alias("visit"))
-    met = met.select("id", "group", "text", "visit.band", F.explode("visit.cells").alias("cell"))
-    return saved(met.groupBy("band", "cell").applyInPandas(compare, schema), "similar-pairs")
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        for _, members in groupby(rows, key=itemgetter(0, 1, 2)):
+            *_, ids, groups_of, values = zip(*members)
+            links = SignatureTree([to_set(value) for value in values], groups_of, percent).find()
+            if links:
+                yield pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"], dtype="int64")
+
+    met = narrowed(texts, visits, "id").join(visits, "id").select("id", "group", "text", F.explode("visits").alias("visit"))
+    met = met.select("visit.band", F.explode("visit.cells").alias("cell"), "id", "group", "text")
+    met = met.select("band", "cell.*", "id", "group", "text").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+    return saved(met.mapInPandas(compare, schema), "similar-pairs")
 
 
 def similar_groups(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowaudit.session import new_run_folder
 
@@ -17,3 +18,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     folder = new_run_folder(spark, name)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+#: Rows of the bitmap that ``narrowed`` sends to every executor, of 64 bits each.
+BITMAP_ROWS = 2**17
+
+
+def narrowed(rows: DataFrame, ids: DataFrame, id: str) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not in ``ids``.
+
+    A hashed bitmap of bounded size decides, so large columns of rows that a join
+    would drop are not shuffled for it. The join itself must still follow: some
+    other rows stay, and more of them the more ids there are.
+    """
+    slot, bit = f"pmod(xxhash64({id}), {BITMAP_ROWS})", f"cast(pmod(shiftright(xxhash64({id}), 40), 64) as int)"
+    bits = ids.groupBy(F.expr(slot).alias("_slot")).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("_bits"))
+    found = rows.join(F.broadcast(bits), F.expr(slot) == F.col("_slot"))
+    return found.where(F.expr(f"getbit(_bits, {bit}) = 1")).drop("_slot", "_bits")

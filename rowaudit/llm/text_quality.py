@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowaudit.llm.storage import saved
+from rowaudit.llm.storage import narrowed, saved
 
 #: A document is kept while its perplexity is within this quantile of the trusted documents of its language.
 KEPT_QUANTILE = 0.99
@@ -154,7 +154,7 @@ def judge(
     of them where the language has none. Texts without perplexity are not kept.
     """
     ids = trusted.select(F.col(id).alias("_trusted")).distinct()
-    texts = documents.select(id, text).join(ids, F.col(id) == F.col("_trusted"), "left_semi")
+    texts = narrowed(documents.select(id, text), trusted, id).join(ids, F.col(id) == F.col("_trusted"), "left_semi")
     model = fit(texts, text)
     spark = documents.sparkSession
     scored = saved(
