@@ -4,7 +4,9 @@ Each function takes a SparkSession and a folder holding ``raw_sales``,
 ``clean_sales`` and ``quarantine_sales`` (Parquet), runs one job over the
 whole tables and returns its result as a DataFrame. Jobs that write (publish,
 export, stage, stream) put their output in a fresh folder under the
-cluster's shared ``spark.checkpoint.dir`` and return what they read back.
+cluster's shared ``spark.checkpoint.dir``, or in the ``target`` that they are
+given, and return what they read back. A target that an audit published to can
+be passed to every report in place of the folder.
 
 Jobs that stamp a processing time use the time the job is started unless a
 ``run_time`` is given.
@@ -29,7 +31,7 @@ from rowaudit.operators import audit
 from rowaudit.operators.audit import classify, label_tiers
 from rowaudit.operators.numbering import number_rows
 from rowaudit.plans import jobs, reports
-from rowaudit.session import checkpointed, new_run_folder
+from rowaudit.session import checkpointed, new_run_folder, path_exists
 from rowaudit.sources import synthetic
 from rowaudit.sources import tables as io
 from rowaudit.sources.schemas import (
@@ -38,7 +40,6 @@ from rowaudit.sources.schemas import (
     SALES_COLUMNS,
     TIER_CLEAN,
     TIER_QUARANTINE,
-    TIERS,
 )
 from rowaudit.streaming import audit_stream as streams
 
@@ -47,6 +48,15 @@ def _tables(spark: SparkSession, folder: str) -> io.SalesTables:
     return io.SalesTables(spark, folder)
 
 
+def _refuse_overlap(folder: str, target: str | None) -> None:
+    """Raise if a job would write into one of the tables that it reads."""
+    if target:
+        for name in ("raw_sales", "clean_sales", "quarantine_sales"):
+            table = posixpath.normpath(posixpath.join(folder, f"{name}.parquet"))
+            if f"{posixpath.normpath(target)}/".startswith(f"{table}/"):
+                raise ValueError(f"the target {target} lies in the source table {table}")
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
@@ -70,14 +80,26 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     return checks.conform(_tables(spark, folder).raw(), RAW_SALES)
 
 
+def conform_or_reject(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Staging rows in their declared types, with over-long rows in an output of their own.
+
+    Writes both outputs below ``target`` (a new folder by default) and reads them back.
+    """
+    routed = checks.route_by_width(_tables(spark, folder).raw(), RAW_SALES)
+    target = target or new_run_folder(spark, "conform")
+    routed.write.partitionBy("Output").parquet(target)
+    return spark.read.schema(routed.schema).parquet(target).select(*routed.columns)
+
+
 def width_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows whose product name or e-mail exceeds its declared width."""
     return checks.width_violations(_tables(spark, folder).raw())
 
 
-def stage_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+def stage_overwrite(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write staging rows as a new staging table and read it back."""
-    target = posixpath.join(new_run_folder(spark, "staging"), "raw_sales")
+    _refuse_overlap(folder, target)
+    target = target or posixpath.join(new_run_folder(spark, "staging"), "raw_sales")
     io.stage_overwrite(_tables(spark, folder).raw(), target)
     return io.read_table(spark, target, RAW_SALES)
 
@@ -95,18 +117,19 @@ def jdbc_roundtrip(
     return jdbc.read_table(spark, url, table, RAW_SALES, "Transaction_ID", properties=properties)
 
 
-def publish_tiers(spark: SparkSession, folder: str) -> DataFrame:
+def publish_tiers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the stored tiers as a new pair and read the pair back."""
     t = _tables(spark, folder)
-    target = posixpath.join(new_run_folder(spark, "publish"), "tiers")
+    _refuse_overlap(folder, target)
+    target = target or posixpath.join(new_run_folder(spark, "publish"), "tiers")
     io.publish(io.stored_to_published(t.clean(), t.quarantine()), target)
     return io.read_published(spark, target)
 
 
-def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+def export_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export each non-empty tier as CSV and read the files back."""
     t = _tables(spark, folder)
-    out = new_run_folder(spark, "export")
+    out = target or new_run_folder(spark, "export")
     written = io.export_csv({TIER_CLEAN: t.clean(), TIER_QUARANTINE: t.quarantine()}, out)
     back = {tier: io.read_csv_export(spark, out, tier) for tier in written}
     empty = spark.createDataFrame([], PUBLISHED_TIERS)
@@ -173,13 +196,8 @@ def missing_by_column(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Transaction ids staged more than once and how many versions they have.
-
-    The repeated ids are checkpointed, then broadcast if few enough.
-    """
-    raw = _tables(spark, folder).raw()
-    ids = checkpointed(checks.repeated_ids(raw))
-    return checks.duplicate_transactions(raw, checks.broadcastable(ids, checks.MAX_BROADCAST_IDS))
+    """Transaction ids staged more than once and how many versions they have."""
+    return checks.duplicate_transactions(_tables(spark, folder).raw())
 
 
 def tier_multiset_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,9 +224,7 @@ def reason_drift(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_tier_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows stored more than once within a published tier."""
     t = _tables(spark, folder)
-    clean, quarantine = t.clean(), t.quarantine()
-    hashes = checkpointed(checks.repeated_row_hashes(clean, quarantine))
-    return checks.repeated_tier_rows(clean, quarantine, checks.broadcastable(hashes, checks.MAX_BROADCAST_IDS))
+    return checks.repeated_tier_rows(t.clean(), t.quarantine())
 
 
 # ---------------------------------------------------------------- audit runs
@@ -222,7 +238,7 @@ def stamp_processed_at(spark: SparkSession, folder: str, run_time=None) -> DataF
 def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows routed to tiers and numbered 1..N per tier without gaps."""
     tiered = jobs.audited_tiers(_tables(spark, folder).raw())
-    numbered = number_rows(tiered, "Row_ID", group="Tier", groups=TIERS)
+    numbered = number_rows(tiered, "Row_ID", group="Tier")
     return numbered.select("Tier", "Row_ID", *SALES_COLUMNS)
 
 
@@ -231,6 +247,7 @@ def audit_run(spark: SparkSession, folder: str, run_time=None, target: str | Non
 
     Empty staging writes nothing; the result is then empty.
     """
+    _refuse_overlap(folder, target)
     target = target or posixpath.join(new_run_folder(spark, "audit"), "tiers")
     counts = jobs.audit_run(_tables(spark, folder).raw(), target, run_time or _now())
     if not counts.written:
@@ -247,29 +264,32 @@ def _latest(df: DataFrame, column: str):
     return df.agg(F.max(column)).first()[0]
 
 
-def incremental_audit(spark: SparkSession, folder: str, mark=None, run_time=None, store: str | None = None) -> DataFrame:
-    """Audit rows staged after the mark and append them to a store of runs.
+def incremental_audit(spark: SparkSession, folder: str, mark=None, run_time=None, target: str | None = None) -> DataFrame:
+    """Audit rows staged after the mark and append them to the stored tiers.
 
-    The mark defaults to the stored tiers' latest processing time. Ids
-    continue after the stored tiers and earlier runs in ``store``.
+    The tiers are those of the store at ``target``; a new store takes them over
+    from the folder. The mark defaults to the folder's latest processing time, and
+    later runs go on where the last one ended.
     """
     t = _tables(spark, folder)
+    _refuse_overlap(folder, target)
     base = io.stored_to_published(t.clean(), t.quarantine())
     mark = mark or _latest(base, "Processed_At") or dt.datetime(1900, 1, 1)
-    store = store or posixpath.join(new_run_folder(spark, "incremental"), "appended")
-    return jobs.incremental_audit(spark, t.raw(), base, store, mark, run_time or _now())
+    target = target or posixpath.join(new_run_folder(spark, "incremental"), "tiers")
+    return jobs.incremental_audit(spark, t.raw(), base, target, mark, run_time or _now())
 
 
-def release_repaired_rows(spark: SparkSession, folder: str, run_time=None) -> DataFrame:
+def release_repaired_rows(spark: SparkSession, folder: str, run_time=None, target: str | None = None) -> DataFrame:
     """Move quarantined rows that now pass into the clean tier.
 
-    The released rows are checkpointed so their new ids are fixed, then the
-    new pair is published in one write.
+    The new pair replaces that of the store at ``target``. If there is one already,
+    its tiers are used and not the folder's, so a rerun releases nothing twice.
     """
-    t = _tables(spark, folder)
+    _refuse_overlap(folder, target)
+    target = target or posixpath.join(new_run_folder(spark, "release"), "tiers")
+    t = _tables(spark, target if io.TierStore(spark, target).exists() else folder)
     clean, quarantine = t.clean(), t.quarantine()
-    released = checkpointed(jobs.released_rows(clean, quarantine, run_time or _now()))
-    target = posixpath.join(new_run_folder(spark, "release"), "tiers")
+    released = jobs.released_rows(clean, quarantine, run_time or _now())
     io.publish(jobs.tiers_after_release(clean, quarantine, released), target)
     return released
 
@@ -448,29 +468,39 @@ def _run_stream(query) -> None:
         raise query.exception()
 
 
-def stream_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream staging into append-only clean and quarantine sinks; read them back."""
-    run = new_run_folder(spark, "stream-audit")
+def stream_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream staging into append-only clean and quarantine sinks; read them back.
+
+    The sinks and the progress are kept below ``target``: a later call with the
+    same target takes in only what was staged since.
+    """
+    run = target or new_run_folder(spark, "stream-audit")
     sink, checkpoint = posixpath.join(run, "sink"), posixpath.join(run, "checkpoint")
     _run_stream(streams.start_stream_audit(_staging_stream(spark, folder), sink, checkpoint))
-    back = spark.read.parquet(sink)
-    return back.select("Tier", *SALES_COLUMNS, "Staged_At", "Rejection_Reason", "Processed_At")
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], streams.AUDITED)
+    return spark.read.schema(streams.AUDITED).parquet(sink).select(*streams.AUDITED.fieldNames())
 
 
-def _running(spark: SparkSession, folder: str, name: str, build, keys: list[str]) -> DataFrame:
-    run = new_run_folder(spark, name)
+def _running(spark: SparkSession, folder: str, name: str, build, keys: list[str], target: str | None) -> DataFrame:
+    run = target or new_run_folder(spark, name)
     sink, checkpoint = posixpath.join(run, "sink"), posixpath.join(run, "checkpoint")
-    _run_stream(streams.start_running_counts(build(_staging_stream(spark, folder)), sink, checkpoint))
+    counts = build(_staging_stream(spark, folder))
+    _run_stream(streams.start_running_counts(counts, sink, checkpoint))
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], counts.schema)
     return streams.current_counts(spark, sink, keys)
 
 
-def stream_health_by_staging_hour(spark: SparkSession, folder: str) -> DataFrame:
+def stream_health_by_staging_hour(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Running clean and quarantined counts per staging hour."""
-    counts = _running(spark, folder, "stream-hourly", streams.health_by_staging_hour, ["Window_Start"])
+    counts = _running(spark, folder, "stream-hourly", streams.health_by_staging_hour, ["Window_Start"], target)
     return streams.with_health_percentage(counts)
 
 
-def stream_rejections_late_aware(spark: SparkSession, folder: str, lateness_hours: int = 48) -> DataFrame:
+def stream_rejections_late_aware(
+    spark: SparkSession, folder: str, lateness_hours: int = 48, target: str | None = None
+) -> DataFrame:
     """Running on-time and late counts per sale day and verdict."""
     counts = _running(
         spark,
@@ -478,13 +508,14 @@ def stream_rejections_late_aware(spark: SparkSession, folder: str, lateness_hour
         "stream-late",
         lambda staged: streams.rejections_late_aware(staged, lateness_hours),
         ["Transaction_Day", "Rejection_Reason"],
+        target,
     )
     return counts.select("Transaction_Day", "Rejection_Reason", "On_Time_Rows", "Late_Rows")
 
 
-def stream_reason_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+def stream_reason_frequencies(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Running rows per verdict over streamed staging."""
-    counts = _running(spark, folder, "stream-reasons", streams.reason_counts, ["Rejection_Reason"])
+    counts = _running(spark, folder, "stream-reasons", streams.reason_counts, ["Rejection_Reason"], target)
     return counts.select("Rejection_Reason", "Rows")
 
 

@@ -8,6 +8,7 @@ scan and at most one aggregate.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,24 +60,28 @@ def width_violations(
 
 
 def conform(df: DataFrame, schema, widths: dict[str, int] | None = None) -> DataFrame:
-    """Cast to ``schema`` and fail on any value longer than its declared width.
+    """Cast to ``schema``; raise :class:`WidthExceeded` if any value is longer than its declared width.
 
-    The check is an expression inside the projection (``raise_error``), so it
-    runs in the same scan and the job fails, naming the column, before any
-    row is returned. Values are never shortened.
+    All rows are checked before anything is returned, so the error does not
+    depend on which rows or columns are used. Values are never shortened.
     """
     widths = widths or TEXT_WIDTHS
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name).cast(field.dataType)
-        if field.name in widths:
-            w = widths[field.name]
-            c = F.when(
-                F.length(c) > F.lit(w),
-                F.raise_error(F.lit(f"{field.name} longer than {w} characters")).cast(field.dataType),
-            ).otherwise(c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+    long = df.agg(*[F.count_if(F.length(c) > w).alias(c) for c, w in widths.items()]).first().asDict()
+    problems = [f"{column} longer than {widths[column]} characters in {n} rows" for column, n in long.items() if n]
+    if problems:
+        raise WidthExceeded("; ".join(problems))
+    return df.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema.fields])
+
+
+def route_by_width(df: DataFrame, schema) -> DataFrame:
+    """Rows cast to ``schema`` with an ``Output``: 'rejected' if a text is over its declared width, else 'conformed'."""
+    flags = {WIDTH_FLAGS[c]: F.coalesce(F.length(c) > w, F.lit(False)) for c, w in TEXT_WIDTHS.items()}
+    any_flag = reduce(lambda a, b: a | b, flags.values())
+    return df.select(
+        F.when(any_flag, "rejected").otherwise("conformed").alias("Output"),
+        *[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema.fields],
+        *[flag.alias(name) for name, flag in flags.items()],
+    )
 
 
 def missing_by_column(df: DataFrame, columns: Sequence[str] = SALES_COLUMNS) -> DataFrame:
@@ -104,52 +109,24 @@ def missing_by_column(df: DataFrame, columns: Sequence[str] = SALES_COLUMNS) ->
     return wide.select(F.inline(rows))
 
 
-# Above this many repeated ids, they are joined back with a shuffle instead
-# of a broadcast.
-MAX_BROADCAST_IDS = 5_000_000
-
-
-def repeated_ids(raw: DataFrame) -> DataFrame:
-    """Non-null Transaction_IDs staged more than once: (Transaction_ID, Copies).
-
-    Only the id column is read and shuffled, after map-side counting.
-    """
-    return (
-        raw.where(F.col("Transaction_ID").isNotNull())
-        .groupBy("Transaction_ID")
-        .agg(F.count(F.lit(1)).alias("Copies"))
-        .where(F.col("Copies") > 1)
-    )
-
-
-def duplicate_transactions(raw: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+def duplicate_transactions(raw: DataFrame) -> DataFrame:
     """Transaction ids staged more than once, and whether the copies agree.
 
     Distinct_Versions counts distinct combinations of the other five sales
-    columns (nulls equal). The repeated ids are found first from the id
-    column alone, so only the rows of repeated ids are carried into the
-    version count. ``repeated`` may pass in :func:`repeated_ids`,
-    materialised; broadcast it only when its size is known to be small.
-    Versions are counted in two aggregates, by (id, version) then by id, so
-    many copies of one id fold map-side.
+    columns (nulls equal). Rows are grouped by id and version first, so that
+    copies combine before they are shuffled, and then by id.
     """
-    others = [c for c in SALES_COLUMNS if c != "Transaction_ID"]
-    ids = repeated if repeated is not None else repeated_ids(raw)
-    rows = raw.join(ids.select("Transaction_ID"), "Transaction_ID", "left_semi")
-    per_version = rows.groupBy("Transaction_ID", F.struct(*others).alias("_version")).agg(
+    version = F.struct(*[c for c in SALES_COLUMNS if c != "Transaction_ID"]).alias("_version")
+    per_version = raw.where("Transaction_ID is not null").groupBy("Transaction_ID", version).agg(
         F.count(F.lit(1)).alias("_n"), F.min("Staged_At").alias("_first"), F.max("Staged_At").alias("_last")
     )
-    return per_version.groupBy("Transaction_ID").agg(
+    per_id = per_version.groupBy("Transaction_ID").agg(
         F.sum("_n").alias("Copies"),
         F.count(F.lit(1)).alias("Distinct_Versions"),
         F.min("_first").alias("First_Staged_At"),
         F.max("_last").alias("Last_Staged_At"),
     )
-
-
-def broadcastable(df: DataFrame, limit: int) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``limit`` rows (one count)."""
-    return F.broadcast(df) if df.count() <= limit else df
+    return per_id.where("Copies > 1")
 
 
 def tier_multiset_check(raw: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -278,35 +255,14 @@ def reason_drift(quarantine: DataFrame, rules: Sequence[Rule] | None = None) ->
 def _tier_rows(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
     c = clean.select(F.lit("clean").alias("Tier"), *SALES_COLUMNS, F.col("Clean_ID").alias("_id"))
     q = quarantine.select(F.lit("quarantine").alias("Tier"), *SALES_COLUMNS, F.col("Quarantine_ID").alias("_id"))
-    return c.unionByName(q).withColumn("_h", F.xxhash64(*SALES_COLUMNS))
+    return c.unionByName(q)
 
 
-def repeated_row_hashes(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """(Tier, _h) for every 64-bit row hash seen more than once in a tier.
-
-    Only the tier and the hash are shuffled. Every truly repeated row is
-    among them; a hash collision can only add a candidate.
-    """
+def repeated_tier_rows(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Six-column sales rows stored more than once within a tier (nulls equal), with their id range."""
     return (
         _tier_rows(clean, quarantine)
-        .groupBy("Tier", "_h")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("Tier", "_h")
-    )
-
-
-def repeated_tier_rows(clean: DataFrame, quarantine: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
-    """Six-column sales rows stored more than once within a tier, with their id range.
-
-    Candidate hashes (:func:`repeated_row_hashes`, which ``candidates`` may
-    pass in materialised) select the rows; those are then grouped exactly by
-    all six columns, nulls equal, so collisions never show in the result.
-    """
-    hashes = candidates if candidates is not None else repeated_row_hashes(clean, quarantine)
-    rows = _tier_rows(clean, quarantine).join(hashes, ["Tier", "_h"], "left_semi")
-    return (
-        rows.groupBy("Tier", *SALES_COLUMNS)
+        .groupBy("Tier", *SALES_COLUMNS)
         .agg(F.count(F.lit(1)).alias("Copies"), F.min("_id").alias("First_Row_ID"), F.max("_id").alias("Last_Row_ID"))
         .where(F.col("Copies") > 1)
     )

@@ -1,117 +1,56 @@
 """Gapless row numbering without a global sort or a single-partition window.
 
-Each row gets a position inside its Spark partition from
-``monotonically_increasing_id`` (partition index in the upper bits, position
-in the lower 33). When numbering per group, each partition is first sorted
-by the group (a local sort, no shuffle), so a group's rows form one block
-and its positions run on from the block's start. A small table of row counts
-per (group, input partition) gives every block its first number:
+The rows are saved once, each with the number of its partition and its place in
+it, sorted by group within the partition. From then on both are data: however
+later jobs split the saved files, a row keeps them. A small table with the size and
+first place of each block (a group's rows in one partition) gives the block its
+first number:
 
     Row_ID = start + rows of the group in earlier partitions
-                   + position - rows of smaller groups in the same partition
+                   + place - first place of the block
 
-Only that count table, one row per input partition and group, is
-aggregated; the rows themselves are never shuffled. A partitioned write by
-the group column needs exactly this local sort anyway, so the writer does
-not sort again.
-
-The rows and counts must come out the same each time the input is computed:
-a Parquet scan followed by narrow transformations qualifies. Pass
-``stable_input=False`` for anything else (for example the output of a
-shuffle), and the input is checkpointed first.
+Only that table is shuffled, never the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowaudit.session import checkpointed
-
-_POSITION_BITS = 33
-# Above this many count rows (input partitions x groups) the offsets table is
-# joined with a shuffle instead of being broadcast.
-MAX_BROADCAST_OFFSETS = 2_000_000
-
-
-def partition_counts(df: DataFrame, group: str | None = None) -> DataFrame:
-    """Rows per (group, input partition): the only aggregate numbering needs."""
-    keys = ([group] if group else []) + ["_part"]
-    return df.withColumn("_part", F.spark_partition_id()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+from rowaudit.session import saved
 
 
-def _offsets(counts: DataFrame, group: str | None, start: int | DataFrame) -> DataFrame:
-    """Per (group, partition): ``_first``, the number of the group's first row
-    in that partition minus that row's position in the partition, so that
-    ``_first + position`` numbers the block.
-
-    The windows run over the count table only, one row per partition and group.
-    """
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    if group:
-        earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+def _blocks(placed: DataFrame, keys: list[str], start: int | DataFrame) -> DataFrame:
+    """For each block, what to add to a row's place to get its number."""
+    blocks = placed.groupBy(*keys, "_part").agg(F.count("*").alias("_n"), F.min("_place").alias("_from"))
+    earlier = Window.partitionBy(*(keys or [F.lit(0)])).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
     if isinstance(start, DataFrame):
-        keys = [group] if group else []
-        if not keys:
-            counts = counts.withColumn("_one", F.lit(1))
-            start = start.withColumn("_one", F.lit(1))
-            keys = ["_one"]
-        counts = counts.join(F.broadcast(start.select(*keys, "_start")), on=keys, how="left")
+        starts = F.broadcast(start.select(*keys, "_start"))
+        blocks = blocks.join(starts, keys, "left") if keys else blocks.join(starts, F.lit(True), "left")
         first = F.coalesce(F.col("_start").cast("long"), F.lit(1))
     else:
         first = F.lit(int(start))
-    before_in_partition = F.lit(0)
-    if group:
-        smaller = Window.partitionBy("_part").orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-        before_in_partition = F.coalesce(F.sum("_n").over(smaller), F.lit(0))
-    return counts.select(
-        *([group] if group else []),
-        "_part",
-        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + first - before_in_partition).alias("_first"),
-    )
+    return blocks.select(*keys, "_part", (first + before - F.col("_from")).alias("_shift"))
 
 
 def number_rows(
-    df: DataFrame,
-    id_col: str = "Row_ID",
-    start: int | DataFrame = 1,
-    group: str | None = None,
-    groups: Sequence[str] | None = None,
-    counts: DataFrame | None = None,
-    stable_input: bool = True,
+    df: DataFrame, id_col: str = "Row_ID", start: int | DataFrame = 1, group: str | None = None
 ) -> DataFrame:
     """Number rows 1..N (or from ``start``) without gaps, per ``group`` if given.
 
     ``start`` may be a small DataFrame with the group column and ``_start``
     (one row per group), such as one past each tier's highest stored id;
-    groups missing from it start at 1. ``groups`` optionally lists the
-    group values expected (kept for callers; the blocks come from the
-    counts). ``counts`` may pass in a precomputed, materialised
-    :func:`partition_counts` of the same ``df``; otherwise the counts are
-    computed and checkpointed here, which runs one small job. The result is sorted by ``group``
-    within each partition. Which row receives which number is not specified.
+    groups missing from it start at 1. The group is never null. Which row
+    receives which number is not specified, but every read of the result gives
+    the same numbers.
     """
-    if not stable_input:
-        df = checkpointed(df)
-    if counts is None:
-        # Small (one row per partition and group): checkpointing computes it
-        # in one job and cuts its lineage.
-        counts = checkpointed(partition_counts(df, group))
-    offsets = _offsets(counts, group, start)
-    # The offsets have one row per count row; counting the materialised count
-    # table is cheap and bounds the broadcast exactly.
-    if counts.count() <= MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
-    # The partition index is nondeterministic to Catalyst, so it stays in the
-    # projection that computes the group: an expensive group expression (a
-    # rule chain) is evaluated once per row, below the sort.
+    keys = [group] if group else []
     tagged = df.withColumn("_part", F.spark_partition_id())
     if group:
         tagged = tagged.sortWithinPartitions(group)
-    tagged = tagged.withColumn("_mid", F.monotonically_increasing_id())
-    keys = ([group] if group else []) + ["_part"]
-    joined = tagged.join(offsets, on=keys, how="inner")
-    position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    return joined.select(*df.columns, (F.col("_first") + position).alias(id_col))
+    placed = saved(tagged.withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    # One row per task of the saving job and group, so its size is bounded by the number of tasks.
+    blocks = F.broadcast(_blocks(placed, keys, start))
+    numbered = placed.join(blocks, [*keys, "_part"])
+    return numbered.select(*df.columns, (F.col("_place") + F.col("_shift")).alias(id_col))

@@ -1,10 +1,9 @@
 """Audit jobs: the full run, a dry run, incremental runs and releases.
 
-A run first counts rows per tier and input partition, which also answers
-"is staging empty?" and gives the run counts. A single job then reads
-staging again, classifies each row once, sorts each partition by tier (as
-the partitioned writer needs), numbers each tier from the partition offsets
-and writes both tiers. Rows are never shuffled.
+A run classifies each staged row once and saves the rows sorted by tier within
+each partition. They are then numbered from block offsets and published to a
+store of runs, which readers see only when it is complete. Rows are never
+shuffled.
 """
 
 from __future__ import annotations
@@ -13,14 +12,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowaudit.functions.measures import percent
 from rowaudit.functions.rules import Rule, first_failure, sales_rules
 from rowaudit.operators.audit import REASON, classify, label_tiers, timestamp_ntz
 from rowaudit.operators.checks import VERDICT_SQL
-from rowaudit.operators.numbering import number_rows, partition_counts
+from rowaudit.operators.numbering import number_rows
 from rowaudit.plans.reports import status
 from rowaudit.session import checkpointed
 from rowaudit.sources.schemas import (
@@ -29,9 +28,9 @@ from rowaudit.sources.schemas import (
     SALES_COLUMNS,
     TIER_CLEAN,
     TIER_QUARANTINE,
-    TIERS,
 )
-from rowaudit.sources.tables import publish, published_to_stored, read_published, read_run_store
+from rowaudit.sources.store import TierStore
+from rowaudit.sources.tables import published_to_stored
 
 log = logging.getLogger(__name__)
 
@@ -46,18 +45,12 @@ class RunCounts:
     written: bool
 
 
-def run_counts_of(counts: DataFrame) -> RunCounts:
-    """Rows extracted, clean and quarantined, summed from a (Tier, partition) count table.
-
-    ``written`` is true when there is anything to publish.
-    """
-    totals = counts.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("all"),
-        F.coalesce(F.sum(F.when(F.col("Tier") == TIER_CLEAN, F.col("_n"))), F.lit(0)).alias("clean"),
-    ).first()
-    extracted, clean = int(totals["all"]), int(totals["clean"])
-    log.info("audit: %d extracted, %d clean, %d quarantined", extracted, clean, extracted - clean)
-    return RunCounts(extracted, clean, extracted - clean, written=extracted > 0)
+def run_counts_of(published: DataFrame) -> RunCounts:
+    """Rows extracted, clean and quarantined of a run; ``written`` is true when there are any."""
+    rows = {row.Tier: row["count"] for row in published.groupBy("Tier").count().collect()}
+    clean, quarantined = rows.get(TIER_CLEAN, 0), rows.get(TIER_QUARANTINE, 0)
+    log.info("extracted %s, clean %s, quarantined %s", clean + quarantined, clean, quarantined)
+    return RunCounts(clean + quarantined, clean, quarantined, clean + quarantined > 0)
 
 
 def audited_tiers(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -68,51 +61,27 @@ def audited_tiers(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFr
     return label_tiers(classify(raw.select(*[c for c in RAW_SALES.fieldNames() if c in raw.columns]), rules))
 
 
-def number_tiers(
-    tiered: DataFrame, run_time, counts: DataFrame | None = None, starts: DataFrame | None = None
-) -> DataFrame:
+def number_tiers(tiered: DataFrame, run_time, starts: DataFrame | None = None) -> DataFrame:
     """Published-layout rows: Row_ID numbered per tier, Processed_At = run time.
 
     ``starts`` (Tier, _start) continues numbering after existing ids.
     """
-    numbered = number_rows(
-        tiered, "Row_ID", start=starts if starts is not None else 1, group="Tier", groups=TIERS, counts=counts
-    )
+    numbered = number_rows(tiered, "Row_ID", start=starts if starts is not None else 1, group="Tier")
     return numbered.select(
         "Tier", "Row_ID", *SALES_COLUMNS, REASON, timestamp_ntz(run_time).alias("Processed_At")
     )
 
 
 def audit_run(raw: DataFrame, target: str, run_time, rules: Sequence[Rule] | None = None) -> RunCounts:
-    """Audit staging and replace the published tiers at ``target``.
+    """Audit staging and replace the published tiers of the store at ``target``.
 
-    Empty staging writes nothing and leaves the previous tiers in place.
-    Both tiers are written by one job with static overwrite, so a tier that
-    is empty this run is cleared and a rerun never mixes two runs.
+    Empty staging publishes nothing and leaves the previous tiers in place. So
+    does a run that fails, or whose ids are not 1 to each tier's row count.
     """
-    tiered = audited_tiers(raw, rules)
-    # One row per (tier, input partition): written once to the checkpoint
-    # folder, then read for the run counts and for the id offsets.
-    counts = checkpointed(partition_counts(tiered, "Tier"))
-    result = run_counts_of(counts)
-    extracted, clean = result.rows_extracted, result.rows_clean
-    if extracted > 0:
-        # Count what the write itself sees; it must match the counting pass,
-        # or the ids (offsets from that pass) would not be 1..N.
-        written = Observation("audit_write")
-        published = number_tiers(tiered, run_time, counts=counts).observe(
-            written,
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("Tier") == F.lit(TIER_CLEAN)).alias("clean"),
-        )
-        publish(published, target)
-        seen = written.get
-        if (seen["rows"], seen["clean"]) != (extracted, clean):
-            raise RuntimeError(
-                f"audit wrote {seen['rows']} rows ({seen['clean']} clean) but counted "
-                f"{extracted} ({clean} clean); staging changed during the run"
-            )
-    return result
+    published = number_tiers(audited_tiers(raw, rules), run_time)
+    if published.isEmpty():
+        return RunCounts(0, 0, 0, False)
+    return run_counts_of(TierStore(raw.sparkSession, target).write(published, dense=True))
 
 
 def audit_run_jdbc(
@@ -129,8 +98,8 @@ def audit_run_jdbc(
     """The audit against a database: read staging over JDBC, reload both tier tables.
 
     Staging is read in ``num_partitions`` ranges of Transaction_ID and
-    checkpointed, since a database may return rows in another order when a
-    read is retried and the ids depend on row positions. Empty staging
+    saved before it is numbered, since a database may return rows in another
+    order when a read is retried. Empty staging
     leaves both tables as they are. Otherwise each table is emptied
     (TRUNCATE) and loaded in batches of 10,000 rows. The two loads are two
     transactions, not one.
@@ -139,14 +108,11 @@ def audit_run_jdbc(
 
     staged_schema = RAW_SALES[:6]
     staged = jdbc.read_table(spark, url, staging_table, staged_schema, "Transaction_ID", num_partitions, properties)
-    staged = checkpointed(staged)
-    tiered = audited_tiers(staged, rules)
-    counts = checkpointed(partition_counts(tiered, "Tier"))
-    result = run_counts_of(counts)
+    # The numbered rows are saved, so both loads see the same numbering.
+    published = number_tiers(audited_tiers(staged, rules), run_time)
+    result = run_counts_of(published)
     if not result.written:
         return result
-    # Staging is checkpointed, so both loads see the same numbering.
-    published = number_tiers(tiered, run_time, counts=counts)
     jdbc.write_table(published_to_stored(published, TIER_CLEAN), url, clean_table, properties)
     jdbc.write_table(published_to_stored(published, TIER_QUARANTINE), url, quarantine_table, properties)
     return result
@@ -187,29 +153,27 @@ def incremental_rows(
     return number_tiers(tiered, run_time, starts=starts if starts is not None else next_ids(stored))
 
 
-def run_key(mark) -> str:
-    """Folder-safe key of an incremental run, from its mark."""
-    text = mark.isoformat(sep="T") if hasattr(mark, "isoformat") else str(mark).replace(" ", "T")
-    return text.replace(":", "")
-
-
 def incremental_audit(
-    spark, raw: DataFrame, base: DataFrame, store: str, mark, run_time, rules: Sequence[Rule] | None = None
+    spark, raw: DataFrame, base: DataFrame, target: str, mark, run_time, rules: Sequence[Rule] | None = None
 ) -> DataFrame:
-    """Append the rows staged after ``mark`` to ``store`` as run ``run=<mark>``.
+    """Append the rows staged since the last run to the store at ``target``; returns them as read back.
 
-    ``base`` holds the tiers as first published (published layout); ids
-    continue after the highest id in ``base`` and in every other run of the
-    store. The run's folder is overwritten if the same mark is run again, so
-    a rerun after a stop appends no row twice. Returns the run as read back.
+    A new store first takes over ``base``, the tiers as last published. Each run
+    notes the latest staging time it read, and the next starts there even if its
+    ``mark`` is earlier, so no row is appended twice. Rows already stored keep
+    their ids and times. Rows that land later must carry later staging times.
     """
-    key = run_key(mark)
-    earlier = read_run_store(spark, store).where(F.col("run") != F.lit(key)).drop("run")
-    starts = checkpointed(next_ids(base.unionByName(earlier)))
-    appended = incremental_rows(raw, None, mark, run_time, rules, starts=starts)
-    target = f"{store.rstrip('/')}/run={key}"
-    publish(appended, target)
-    return read_published(spark, target)
+    store = TierStore(spark, target)
+    if not store.exists():
+        store.write(base)
+    read_until = [run.staged_until for run in store.runs() if run.staged_until]
+    lower = max([mark, *read_until])
+    upper = raw.agg(F.max("Staged_At")).first()[0]
+    if upper is None or upper <= lower:
+        return spark.createDataFrame([], PUBLISHED_TIERS)
+    starts = checkpointed(next_ids(store.read()))
+    new = incremental_rows(raw.where(F.col("Staged_At") <= timestamp_ntz(upper)), None, lower, run_time, rules, starts=starts)
+    return store.write(new, replace=False, staged_until=upper)
 
 
 def released_rows(

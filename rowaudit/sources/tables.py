@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +24,7 @@ from rowaudit.sources.schemas import (
     TIER_QUARANTINE,
     TIER_SCHEMA,
 )
+from rowaudit.sources.store import TierStore
 
 
 class SchemaMismatch(ValueError):
@@ -61,12 +61,14 @@ class SalesTables:
     """The staging table and the two published tiers under one folder.
 
     Tables are ``raw_sales``, ``clean_sales`` and ``quarantine_sales``, each
-    stored as ``<folder>/<name>.parquet`` (a file or a directory of parts).
+    stored as ``<folder>/<name>.parquet`` (a file or a directory of parts). If
+    the folder is a store that an audit published to, the tiers come from there.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.store = TierStore(spark, folder)
 
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")
@@ -75,10 +77,15 @@ class SalesTables:
         return read_table(self.spark, self.path("raw_sales"), RAW_SALES)
 
     def clean(self) -> DataFrame:
-        return read_table(self.spark, self.path("clean_sales"), CLEAN_SALES)
+        return self._tier(TIER_CLEAN, "clean_sales", CLEAN_SALES)
 
     def quarantine(self) -> DataFrame:
-        return read_table(self.spark, self.path("quarantine_sales"), QUARANTINE_SALES)
+        return self._tier(TIER_QUARANTINE, "quarantine_sales", QUARANTINE_SALES)
+
+    def _tier(self, tier: str, name: str, schema: T.StructType) -> DataFrame:
+        if self.store.exists():
+            return published_to_stored(self.store.read(), tier)
+        return read_table(self.spark, self.path(name), schema)
 
 
 def stored_to_published(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -117,37 +124,13 @@ def stage_overwrite(rows: DataFrame, path: str) -> None:
 
 
 def publish(published: DataFrame, target: str) -> None:
-    """Replace both tiers at ``target`` in one write, partitioned by Tier.
-
-    Static overwrite clears the whole target first, so a tier that is empty
-    in this run leaves no partition from an older run behind.
-    """
-    (
-        published.select(*PUBLISHED_TIERS.fieldNames())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("Tier")
-        .parquet(target)
-    )
+    """Replace both tiers of the store at ``target``; readers see the old pair until the new one is complete."""
+    TierStore(published.sparkSession, target).write(published)
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:
-    """Read a published store; an empty tier reads as no rows, not an error."""
-    return spark.read.schema(PUBLISHED_TIERS).parquet(target).select(*PUBLISHED_TIERS.fieldNames())
-
-
-# A store of appended runs: <store>/run=<key>/Tier=<tier>/part-*.parquet.
-RUN_STORE = T.StructType(PUBLISHED_TIERS.fields + [T.StructField("run", T.StringType())])
-
-
-def read_run_store(spark: SparkSession, store: str) -> DataFrame:
-    """Every appended run in ``store`` with its ``run`` key; no rows if it does not exist yet."""
-    try:
-        return spark.read.schema(RUN_STORE).option("basePath", store).parquet(store).select(*RUN_STORE.fieldNames())
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], RUN_STORE)
+    """Both tiers of a published store; an empty tier reads as no rows, not an error."""
+    return TierStore(spark, target).read()
 
 
 # CSV settings that keep values exact: no trimming, RFC 4180 quote doubling,

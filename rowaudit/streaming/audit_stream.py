@@ -19,6 +19,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowaudit.functions.measures import percent
@@ -27,6 +28,17 @@ from rowaudit.operators.audit import REASON, tier_of
 from rowaudit.sources.schemas import RAW_SALES, SALES_COLUMNS
 
 
+#: Layout of the audited rows in the stream's sinks.
+AUDITED = T.StructType(
+    [
+        T.StructField("Tier", T.StringType()),
+        *RAW_SALES.fields,
+        T.StructField(REASON, T.StringType()),
+        T.StructField("Processed_At", T.TimestampNTZType()),
+    ]
+)
+
+
 def exact_glob(path: str) -> str:
     """A glob that matches ``path`` and nothing else (its last character in brackets).
 

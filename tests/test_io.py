@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rowaudit import catalog
 from rowaudit.operators import checks
 from rowaudit.sources import tables as io
 from rowaudit.sources.schemas import RAW_SALES, TIER_CLEAN, TIER_QUARANTINE
+from tests.conftest import data_folder
 from tests.rows import clean_frame, clean_row, quarantine_frame, quarantine_row, raw_frame, raw_row
 
 
@@ -104,3 +106,15 @@ def test_csv_round_trip_keeps_values(spark):
         if f.endswith(".csv")
     ), encoding="utf-8").readline().strip()
     assert header.split(",")[0] == "Clean_ID"
+
+
+def test_conform_or_reject_keeps_every_row(spark):
+    folder = data_folder("sf0.001")
+    out = catalog.conform_or_reject(spark, folder)
+    raw = io.SalesTables(spark, folder).raw()
+    assert out.drop("Output", "Product_Too_Long", "Email_Too_Long").exceptAll(raw).isEmpty() and out.count() == raw.count()
+    conformed = out.where("Output = 'conformed'").select(*RAW_SALES.fieldNames())
+    assert checks.conform(conformed, RAW_SALES).count() == conformed.count() > 0
+    assert out.where("Output = 'rejected' and not Product_Too_Long and not Email_Too_Long").isEmpty()
+    with pytest.raises(checks.WidthExceeded, match="Product_Name longer than 100"):
+        catalog.conform_schema(spark, folder)

@@ -98,26 +98,45 @@ def test_incremental_numbers_on_from_stored_ids(spark):
     assert clean_ids == [10, 11, 12] and quarantine_ids == [4, 5]
 
 
-def test_incremental_rerun_appends_nothing_twice(spark):
-    store = os.path.join(_scratch(), "appended")
-    folder = data_folder("sf0.01")
-    mark = dt.datetime(2026, 1, 1, 1, 0)
-    first = sorted(map(tuple, catalog.incremental_audit(spark, folder, mark=mark, run_time=RUN, store=store).collect()))
-    again = sorted(map(tuple, catalog.incremental_audit(spark, folder, mark=mark, run_time=RUN, store=store).collect()))
-    assert first == again
-    assert io.read_run_store(spark, store).count() == len(first) > 0
-
-
-def test_incremental_runs_number_on_from_earlier_runs(spark):
-    store = os.path.join(_scratch(), "appended")
-    folder = data_folder("sf0.01")
-    first = catalog.incremental_audit(spark, folder, mark=dt.datetime(2026, 2, 1), run_time=RUN, store=store).count()
-    second = catalog.incremental_audit(spark, folder, mark=dt.datetime(2026, 1, 15), run_time=RUN, store=store).count()
-    all_runs = io.read_run_store(spark, store)
-    assert all_runs.count() == first + second
-    for tier in ("clean", "quarantine"):
-        ids = [r["Row_ID"] for r in all_runs.where(F.col("Tier") == tier).collect()]
-        assert len(ids) == len(set(ids))
+def test_incremental_runs_store_each_row_once(spark):
+    target, folder = os.path.join(_scratch(), "tiers"), data_folder("sf0.01")
+    t = io.SalesTables(spark, folder)
+    base = io.stored_to_published(t.clean(), t.quarantine())
+    mark = dt.datetime(2025, 12, 1)
+    first = catalog.incremental_audit(spark, folder, mark=mark, run_time=RUN, target=target)
+    staged = t.raw().where(F.col("Staged_At") > F.lit(mark).cast("timestamp_ntz"))
+    assert _multiset(first, SALES_COLUMNS) == _multiset(staged, SALES_COLUMNS)
+    stored = io.read_published(spark, target)
+    assert stored.count() == base.count() + first.count()
+    assert base.exceptAll(stored).isEmpty(), "rows stored before keep their ids and times"
+    for earlier in (mark, dt.datetime(2025, 11, 1)):
+        assert catalog.incremental_audit(spark, folder, mark=earlier, run_time=RUN, target=target).isEmpty()
+    assert io.read_published(spark, target).count() == stored.count()
+    ids = stored.groupBy("Tier").agg(F.count("*").alias("n"), F.count_distinct("Row_ID").alias("d")).collect()
+    assert all(row.n == row.d for row in ids)
+
+
+def test_failed_publish_keeps_the_old_tiers_and_reports_read_the_store(spark):
+    target, folder = os.path.join(_scratch(), "tiers"), data_folder("sf0.001")
+    published = catalog.audit_run(spark, folder, run_time=RUN, target=target)
+    health = catalog.health_summary(spark, target).first()
+    assert health["Total_Clean"] == published.where("Tier = 'clean'").count() > 0
+    broken = published.withColumn("Row_ID", F.when(F.col("Row_ID") < 5, F.col("Row_ID")).otherwise(F.raise_error(F.lit("broken off"))))
+    with pytest.raises(Exception, match="broken off"):
+        io.publish(broken, target)
+    assert catalog.health_summary(spark, target).first() == health
+
+
+def test_jobs_refuse_to_write_into_their_source(spark):
+    folder = data_folder("sf0.001")
+    with pytest.raises(ValueError, match="source table"):
+        catalog.audit_run(spark, folder, target=os.path.join(folder, "raw_sales.parquet"))
+
+
+def test_second_release_into_a_store_releases_nothing(spark):
+    target, folder = os.path.join(_scratch(), "tiers"), data_folder("sf0.01")
+    assert not catalog.release_repaired_rows(spark, folder, run_time=RUN, target=target).isEmpty()
+    assert catalog.release_repaired_rows(spark, folder, run_time=RUN, target=target).isEmpty()
 
 
 def test_release_moves_passing_rows(spark):
@@ -160,7 +179,7 @@ def test_audit_run_refuses_a_write_that_differs_from_the_count(spark, monkeypatc
         return real(*args, **kwargs).where(F.col("Row_ID") != 1)
 
     monkeypatch.setattr(jobs, "number_tiers", one_row_short)
-    with pytest.raises(RuntimeError, match="staging changed"):
+    with pytest.raises(RuntimeError, match="not numbered 1 to"):
         jobs.audit_run(raw_frame(spark, edge_rows()), target, RUN)
 
 
@@ -181,7 +200,7 @@ def test_write_jobs_on_odd_tables(spark):
     top = t.clean().agg(F.max("Clean_ID")).first()[0] or 0
     assert sorted(r["New_Clean_ID"] for r in released) == list(range(top + 1, top + 1 + len(released)))
     store = os.path.join(_scratch(), "appended")
-    appended = catalog.incremental_audit(spark, folder, mark=dt.datetime(2025, 6, 1), run_time=RUN, store=store)
+    appended = catalog.incremental_audit(spark, folder, mark=dt.datetime(2025, 6, 1), run_time=RUN, target=store)
     staged = t.raw().where(F.col("Staged_At") > F.lit("2025-06-01 00:00:00").cast("timestamp_ntz"))
     assert _multiset(appended, SALES_COLUMNS) == _multiset(staged, SALES_COLUMNS)
     starts = {r["Tier"]: r["lo"] for r in appended.groupBy("Tier").agg(F.min("Row_ID").alias("lo")).collect()}

@@ -94,3 +94,17 @@ def test_running_counts_over_several_micro_batches(spark):
     got = {r["Rejection_Reason"]: r["Rows"] for r in streams.current_counts(spark, sink, ["Rejection_Reason"]).collect()}
     want = Counter(r["Rejection_Reason"] for r in classify(raw_frame(spark, rows)).collect())
     assert got == dict(want)
+
+
+def test_registered_streams_resume_and_accept_empty_staging(spark, tmp_path):
+    from rowaudit import catalog
+
+    folder, target = str(tmp_path / "sales"), str(tmp_path / "run")
+    staging = f"{folder}/raw_sales.parquet"
+    raw_frame(spark, edge_rows()).limit(0).write.parquet(staging)
+    assert catalog.stream_audit(spark, folder, target=f"{target}-empty").count() == 0
+    for calls in (1, 2):
+        raw_frame(spark, edge_rows()).write.mode("append").parquet(staging)
+        assert catalog.stream_audit(spark, folder, target=f"{target}-audit").count() == 20 * calls
+        counted = catalog.stream_reason_frequencies(spark, folder, target=f"{target}-reasons")
+        assert sum(row["Rows"] for row in counted.collect()) == 20 * calls
