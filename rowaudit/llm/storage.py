@@ -1,24 +1,13 @@
-"""Intermediate results, saved where every executor can read them."""
+"""Saved intermediate results, and joins with few of the rows of a large table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowaudit.session import new_run_folder
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once, written as Parquet to the shared folder, and read back.
-
-    Later jobs read only the columns they need, a lost executor costs a read
-    instead of a recomputation, and Spark knows the true size when it plans joins.
-    """
-    spark = df.sparkSession
-    folder = new_run_folder(spark, name)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+from rowaudit.session import saved
 
+__all__ = ["narrowed", "saved"]
 
 #: Rows of the bitmap that ``narrowed`` sends to every executor, of 64 bits each.
 BITMAP_ROWS = 2**17
