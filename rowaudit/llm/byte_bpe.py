@@ -26,9 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Cuts a text into words that the split pattern never reaches across.
 WORD_PATTERN = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-#: Words, and token pairs, that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
-REMEMBERED_PAIRS = 300_000
+#: Words of each half of a worker's memory, and token pairs that it remembers before it starts afresh.
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PAIRS = 500_000
 
 
 class ByteBpe(dict):
@@ -41,6 +41,8 @@ class ByteBpe(dict):
             token, rank = line.split()
             self._tokens[int(rank)] = base64.b64decode(token)
         self._ranks = {token: rank for rank, token in self._tokens.items()}
+        self._packed = {token: struct.pack("<I", rank) for token, rank in self._ranks.items()}
+        self._older: dict[str, bytes] = {}
         self._shorter = {token: self._longest_prefix(token) for token in self._ranks}
         self._matcher = ahocorasick.Automaton()
         for token in self._ranks:
@@ -126,17 +128,23 @@ class ByteBpe(dict):
                 return found
             token = longest[at]
 
-    def __missing__(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self._pieces(word):
+    def _encode(self, word: str) -> bytes:
+        letters = word[1:] if word[0] == " " else word
+        tokens: list[bytes] = []
+        for piece in (word,) if letters.isalpha() else self._pieces(word):
             data = piece.encode()
-            ids += [self._ranks[data]] if data in self._ranks else map(self._ranks.__getitem__, self._search(data))
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+            tokens += [data] if data in self._ranks else self._search(data)
+        return b"".join(map(self._packed.__getitem__, tokens))
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self._older.pop(word, None) or self._encode(word)
+        return ids
 
     def encode(self, text: str) -> bytes:
         ids = b"".join(map(self.__getitem__, self._words(text)))
         if len(self) > REMEMBERED_WORDS:
+            # Words that come again move back from the older half.
+            self._older = dict(self)
             self.clear()
         if len(self._pairs) > REMEMBERED_PAIRS:
             self._pairs.clear()
