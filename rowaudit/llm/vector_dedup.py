@@ -7,8 +7,6 @@ between cells. Large cells are compared block by block, in separate tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
