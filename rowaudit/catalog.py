@@ -31,7 +31,7 @@ from rowaudit.operators import audit
 from rowaudit.operators.audit import classify, label_tiers
 from rowaudit.operators.numbering import number_rows
 from rowaudit.plans import jobs, reports
-from rowaudit.session import checkpointed, new_run_folder, path_exists
+from rowaudit.session import new_run_folder, path_exists
 from rowaudit.sources import synthetic
 from rowaudit.sources import tables as io
 from rowaudit.sources.schemas import (

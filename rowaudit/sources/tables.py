@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from rowaudit.sources.schemas import (
     CLEAN_SALES,
-    PUBLISHED_TIERS,
     QUARANTINE_SALES,
     RAW_SALES,
     SALES_COLUMNS,
