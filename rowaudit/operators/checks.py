@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,26 +151,18 @@ def tier_multiset_check(raw: DataFrame, clean: DataFrame, quarantine: DataFrame)
     )
 
 
-def _flags(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return df.select(
-        *[r.fails.alias(f"_f{i}") for i, r in enumerate(rules)],
-        first_failure(rules).alias("_verdict"),
-    )
-
-
 def rule_failure_matrix(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Per rule: rows failing it alone, rows it labels first, rows failing another too."""
     rules = list(rules or sales_rules())
-    flags = _flags(raw, rules)
+    flags = raw.select(*[rule.fails.alias(f"_f{i}") for i, rule in enumerate(rules)])
     aggs = []
-    for i, rule in enumerate(rules):
+    for i in range(len(rules)):
         others = [F.col(f"_f{j}") for j in range(len(rules)) if j != i]
-        any_other = others[0]
-        for o in others[1:]:
-            any_other = any_other | o
+        any_other = reduce(or_, others, F.lit(False))
+        earlier = reduce(or_, others[:i], F.lit(False))
         aggs += [
             F.count_if(F.col(f"_f{i}")).alias(f"alone{i}"),
-            F.count_if(F.col("_verdict") == F.lit(rule.label)).alias(f"assigned{i}"),
+            F.count_if(F.col(f"_f{i}") & ~earlier).alias(f"assigned{i}"),
             F.count_if(F.col(f"_f{i}") & any_other).alias(f"also{i}"),
         ]
     wide = flags.agg(*aggs)

@@ -34,12 +34,11 @@ def write_table(
     )
 
 
-def _bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict[str, str]):
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b"
-    row = (
-        spark.read.format("jdbc").option("url", url).option("dbtable", query).options(**properties).load().first()
-    )
-    return row[0], row[1]
+def bounds_query(url: str, table: str, column: str) -> str:
+    """SQL for the least and greatest value of a column, with its name quoted so that upper and lower case count."""
+    quote = "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+    name = quote + column.replace(quote, quote * 2) + quote
+    return f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) b"
 
 
 def read_table(
@@ -58,9 +57,12 @@ def read_table(
     """
     properties = dict(properties or {})
     base = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", "true").options(**properties)
-    lo, hi = _bounds(spark, url, table, range_column, properties)
+    whole = base.option("dbtable", table).load()
+    # Databases differ in the case that they store names in.
+    range_column = next((name for name in whole.columns if name.upper() == range_column.upper()), range_column)
+    lo, hi = base.option("dbtable", bounds_query(url, table, range_column)).load().first()
     if lo is None:
-        ranged = base.option("dbtable", table).load()
+        ranged = whole
     else:
         ranged = (
             base.option("dbtable", table)

@@ -8,7 +8,11 @@ into a column of nulls.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 
+import pandas as pd
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,13 +50,41 @@ def check_schema(found: T.StructType, declared: T.StructType, where: str) -> Non
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, files: list[str], declared: T.StructType) -> None:
+    """Raise if a Parquet file of a table lacks a declared column.
+
+    Spark takes a table's schema from one file and fills columns that others lack
+    with nulls. Tasks read the footers in parallel; only the first fault comes back.
+    """
+    names = declared.fieldNames()
+
+    def lacking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file in batch["file"]:
+                system, path = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+                with system.open_input_file(path) as source:
+                    stored = parquet.read_schema(source).names
+                lost = [name for name in names if name not in stored]
+                if lost:
+                    yield pd.DataFrame({"file": [file], "lost": [", ".join(lost)]})
+
+    listed = spark.createDataFrame([(file,) for file in files], "file string")
+    fault = listed.mapInPandas(lacking, "file string, lost string").orderBy("file").first()
+    if fault:
+        raise SchemaMismatch(f"{fault['file']}: missing column {fault['lost']}")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` under ``schema``, in declared column order.
 
     The stored schema comes from the file footers (metadata only, no data is
-    read to infer it). A missing path raises.
+    read to infer it). A missing path raises, and so does a column that any file lacks.
     """
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, schema, path)
+    files = stored.inputFiles()
+    if len(files) > 1:
+        check_files(spark, files, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

@@ -26,6 +26,7 @@ from rowaudit.functions.measures import percent
 from rowaudit.functions.rules import first_failure, sales_rules
 from rowaudit.operators.audit import REASON, tier_of
 from rowaudit.sources.schemas import RAW_SALES, SALES_COLUMNS
+from rowaudit.sources.tables import read_table
 
 
 #: Layout of the audited rows in the stream's sinks.
@@ -53,8 +54,11 @@ def exact_glob(path: str) -> str:
 def read_staging_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Staged Parquet at ``path`` as a stream, oldest file first.
 
-    ``path`` is a folder that receives staged files, or a single file.
+    ``path`` is a folder that receives staged files, or a single file. Raises if a
+    file that is there at the start lacks a column.
     """
+    if spark.read.schema(RAW_SALES).parquet(path).inputFiles():
+        read_table(spark, path, RAW_SALES)
     reader = spark.readStream.schema(RAW_SALES).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from rowaudit import catalog
 from rowaudit.operators import checks
+from rowaudit.sources import jdbc
 from rowaudit.sources import tables as io
 from rowaudit.sources.schemas import RAW_SALES, TIER_CLEAN, TIER_QUARANTINE
+from rowaudit.streaming.audit_stream import read_staging_stream
 from tests.conftest import data_folder
 from tests.rows import clean_frame, clean_row, quarantine_frame, quarantine_row, raw_frame, raw_row
 
@@ -30,6 +32,33 @@ def test_read_fails_on_missing_or_retyped_column(spark):
         io.read_table(spark, os.path.join(folder, "retyped"), RAW_SALES)
 
 
+def test_read_names_the_one_file_that_lacks_a_column(spark):
+    path = os.path.join(_scratch(), "part files")
+    df = raw_frame(spark, [raw_row()])
+    df.coalesce(1).write.parquet(path)
+    whole = set(os.listdir(path))
+    assert io.read_table(spark, path, RAW_SALES).count() == 1
+    df.coalesce(1).drop("Customer_Email").write.mode("append").parquet(path)
+    (short,) = (name for name in set(os.listdir(path)) - whole if name.startswith("part-"))
+    with pytest.raises(io.SchemaMismatch, match="Customer_Email"):
+        io.read_table(spark, path, RAW_SALES)
+    with pytest.raises(io.SchemaMismatch, match=short):
+        io.check_files(spark, _files(spark, path), RAW_SALES)
+    with pytest.raises(io.SchemaMismatch, match="Customer_Email"):
+        read_staging_stream(spark, path)
+
+
+def _files(spark, path):
+    return spark.read.schema(RAW_SALES).parquet(path).inputFiles()
+
+
+def test_range_query_quotes_the_column():
+    assert jdbc.bounds_query("jdbc:postgresql://host/db", "staging", "Transaction_ID") == (
+        '(SELECT MIN("Transaction_ID") AS lo, MAX("Transaction_ID") AS hi FROM staging) b'
+    )
+    assert "MIN(`Transaction_ID`)" in jdbc.bounds_query("jdbc:mysql://host/db", "staging", "Transaction_ID")
+
+
 def test_missing_table_is_an_error(spark):
     with pytest.raises(PySparkException):
         io.SalesTables(spark, _scratch()).clean()

@@ -1,6 +1,8 @@
 """Physical plans: everything stays in the JVM, top-k avoids full sorts,
 filters and column pruning reach the Parquet scan."""
 
+import re
+
 import pytest
 
 from rowaudit import catalog
@@ -39,7 +41,14 @@ def test_no_python_in_plan(spark, name):
 )
 def test_top_k_takes_ordered(spark, name):
     plan = _plan(getattr(catalog, name)(spark, data_folder("sf0.001")))
-    assert "TakeOrderedAndProject" in plan and "Sort [" not in plan.split("TakeOrderedAndProject")[1][:10]
+    assert "TakeOrderedAndProject" in plan
+    # The few rows that it keeps may be sorted again; its input may be sorted within tasks only.
+    assert not re.search(r"\bSort \[.*\], true", plan.split("TakeOrderedAndProject", 1)[1]), plan
+
+
+def test_failure_matrix_matches_addresses_once(spark):
+    plan = catalog.rule_failure_matrix(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("RLIKE") == 1, plan
 
 
 @pytest.mark.parametrize(

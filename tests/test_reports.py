@@ -159,6 +159,36 @@ def test_ordered_reports_keep_their_order(spark):
     assert blocked == sorted(blocked, reverse=True)
 
 
+#: The numbers 0 to 24 out of order, so that neither the first nor the last rows are the right ones.
+SHUFFLED = [i * 7 % 25 for i in range(25)]
+
+
+def test_malformed_email_sample_takes_the_latest(spark):
+    start = dt.datetime(2024, 1, 8)
+    rows = [quarantine_row(n, "Malformed Email", start + dt.timedelta(minutes=n), Transaction_ID=n) for n in SHUFFLED]
+    rows.append(quarantine_row(99, "Invalid Price", start + dt.timedelta(days=1), Transaction_ID=99))
+    got = reports.malformed_email_sample(quarantine_frame(spark, rows)).collect()
+    assert [r["Transaction_ID"] for r in got] == list(range(24, 14, -1))
+
+
+def test_boundary_violations_take_the_lowest_price_then_quantity(spark):
+    def row(n, reason, **changes):
+        values = {"Unit_Price": Decimal(n // 5), "Quantity": n % 5 - 5} | changes
+        return quarantine_row(n, reason, Transaction_ID=n, **values)
+
+    rows = [row(n, ("Invalid Quantity", "Invalid Price")[n % 2]) for n in SHUFFLED]
+    rows += [row(98, "Malformed Email", Unit_Price=Decimal(-9)), row(99, "Invalid Quantity", Unit_Price=None)]
+    got = reports.boundary_violations(quarantine_frame(spark, rows)).collect()
+    assert [r["Transaction_ID"] for r in got] == [99, *range(9)]
+
+
+def test_top_blocked_transactions_take_the_largest_value_of_either_sign(spark):
+    rows = [quarantine_row(n, "Invalid Quantity", Transaction_ID=n, Quantity=n * (-1) ** n) for n in SHUFFLED]
+    rows.append(quarantine_row(99, "Missing/Null Values", Transaction_ID=99, Quantity=None))
+    got = reports.top_blocked_transactions(quarantine_frame(spark, rows)).collect()
+    assert [(r["Transaction_ID"], r["Blocked_Value"]) for r in got] == [(n, Decimal(10 * n)) for n in range(24, 14, -1)]
+
+
 def test_sampled_health_is_repeatable_and_close(spark):
     from tests.conftest import data_folder
     from rowaudit.sources.tables import SalesTables
