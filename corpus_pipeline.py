@@ -51,10 +51,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds ``token_ids``, their number, and whether they decode to the very same text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.withColumn("token_ids", byte_bpe.encode(spark, "text", ranks))
-    decoded = byte_bpe.decode(spark, "token_ids", ranks)
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).withColumn(
-        "exact", decoded == F.encode("text", "UTF-8")
+    coded = docs.withColumn("_coded", byte_bpe.round_trip(spark, "text", ranks))
+    return coded.select(
+        *docs.columns,
+        F.col("_coded.ids").alias("token_ids"),
+        (F.octet_length("_coded.ids") / 4).cast("long").alias("n_tokens"),
+        (F.col("_coded.decoded") == F.encode("text", "UTF-8")).alias("exact"),
     )
 
 

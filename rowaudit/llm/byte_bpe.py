@@ -180,6 +180,23 @@ def encode(spark: SparkSession, text: str | Column, ranks: bytes) -> Column:
     return ids(text)
 
 
+def round_trip(spark: SparkSession, text: str | Column, ranks: bytes) -> Column:
+    """A struct of a text's ``ids``, as from ``encode``, and the bytes that they decode to, ``decoded``.
+
+    One call does both: Spark would encode a text twice to return its ids and decode them too.
+    Null and empty texts give no ids and no bytes.
+    """
+    shared = spark.sparkContext.broadcast(ranks)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        coder = _coder(shared.value)
+        ids = [coder.encode(value) if value else b"" for value in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [coder.decode(value) for value in ids]}, dtype=object)
+
+    return coded(text)
+
+
 def decode(spark: SparkSession, ids: str | Column, ranks: bytes) -> Column:
     """The bytes that token ids stand for; null where the ids are null."""
     shared = spark.sparkContext.broadcast(ranks)

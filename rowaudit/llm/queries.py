@@ -64,13 +64,12 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode(spark, "text", ranks).alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_bpe.decode(spark, "ids", ranks))
-    return decoded.select(
+    coded = _table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(spark, "text", ranks).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -127,3 +127,15 @@ def test_page_text_leaves_out_everything_but_the_article(spark):
     assert out == {1: "Head & line\nFirst bold text\nSecond line", 2: "Head & line\nFirst bold text\nSecond line", 3: "", 4: "<", 5: "plain"}
     assert [row.path for row in page_text.winning_paths(df).where("host = 'a.example'").collect()] == ["/html/body/div.post-#"]
     assert page_text.main_text(df.limit(0)).count() == 0
+
+
+def test_a_round_trip_encodes_once_and_agrees_with_encoding_alone(spark):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    coded = odd_frame(spark).select("text", byte_bpe.round_trip(spark, "text", ranks).alias("coded"))
+    both = coded.select("text", "coded.ids", "coded.decoded")
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and len(re.findall(r"coded\(text#\d+\)", plan)) == 1, plan
+    alone = [r[0] for r in odd_frame(spark).select(byte_bpe.encode(spark, "text", ranks)).collect()]
+    rows = both.collect()
+    assert [r["ids"] for r in rows] == alone
+    assert [bytes(r["decoded"]) for r in rows] == [(r["text"] or "").encode() for r in rows]
