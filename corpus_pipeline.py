@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit.llm import byte_bpe, decontamination, language_id, line_dedup, shingle_join
-from rowaudit.llm.storage import saved
+from rowaudit.llm.storage import saved, unused
 
 #: Documents whose language is less certain than this are rejected.
 MIN_LANGUAGE_SCORE = 0.4
@@ -24,14 +24,17 @@ COPY_WORDS, COPY_PERCENT = 5, 80
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters or without a clear language, and fills in missing languages."""
     model = language_id.fit(docs)
-    predicted = docs.withColumn("_predicted", language_id.language(spark, "text", model))
-    known = predicted.where((F.col("_predicted.lang_pred") != language_id.UNDETERMINED) & (F.col("_predicted.score") >= MIN_LANGUAGE_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "_predicted.lang_pred")).select(docs.columns)
+    name = unused("predicted", docs)
+    predicted = docs.withColumn(name, language_id.language(spark, "text", model))
+    language, score = F.col(f"{name}.lang_pred"), F.col(f"{name}.score")
+    known = predicted.where((language != language_id.UNDETERMINED) & (score >= MIN_LANGUAGE_SCORE))
+    return known.withColumn("lang", F.coalesce("lang", language)).select(docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts lines that stand in an earlier document, and drops documents that have no other lines."""
-    cut = line_dedup.drop_repeated_lines(docs).where("not emptied")
+    emptied = unused("emptied", docs)
+    cut = line_dedup.drop_repeated_lines(docs, dropped=unused("lines_dropped", docs), emptied=emptied).where(~F.col(emptied))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
@@ -49,14 +52,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds ``token_ids``, their number, and whether they decode to the very same text."""
+    """Adds ``token_ids``, their number, and whether they decode to the very same text; replaces columns of these names."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    coded = docs.withColumn("_coded", byte_bpe.round_trip(spark, "text", ranks))
+    docs = docs.drop("token_ids", "n_tokens", "exact")
+    name = unused("coded", docs)
+    coded = docs.withColumn(name, byte_bpe.round_trip(spark, "text", ranks))
     return coded.select(
         *docs.columns,
-        F.col("_coded.ids").alias("token_ids"),
-        (F.octet_length("_coded.ids") / 4).cast("long").alias("n_tokens"),
-        (F.col("_coded.decoded") == F.encode("text", "UTF-8")).alias("exact"),
+        F.col(f"{name}.ids").alias("token_ids"),
+        (F.octet_length(f"{name}.ids") / 4).cast("long").alias("n_tokens"),
+        (F.col(f"{name}.decoded") == F.encode("text", "UTF-8")).alias("exact"),
     )
 
 

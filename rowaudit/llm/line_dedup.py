@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowaudit.llm.similar_sets import band_keys, mixed, permutations, similar_groups
-from rowaudit.llm.storage import narrowed, saved
+from rowaudit.llm.storage import narrowed, saved, unused
 
 #: Lines of fewer words are left alone: they repeat by chance.
 MIN_WORDS = 5
@@ -110,17 +110,20 @@ def _keyed_lines(texts: pd.Series, wanted: pd.Series) -> pd.Series:
 
 
 def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` and the ``places`` of lines that stand elsewhere already, counted from 0, with the number of lines ``compared``."""
-    texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    lines = texts.select("id", F.explode(_signed_lines("text")).alias("line")).select("id", "line.*")
+    """``id`` and the ``places`` of lines that stand elsewhere already, counted from 0, with the number of lines ``compared``.
+
+    ``version`` is a hash of the text, which tells documents apart that share an id.
+    """
+    texts = documents.select(F.col(id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    lines = texts.select("id", "version", F.explode(_signed_lines("text")).alias("line")).select("id", "version", "line.*")
     lines = saved(lines, "lines")
-    at = F.struct("id", "place")
+    at = F.struct("id", "version", "place")
     classes = saved(lines.groupBy("key").agg(F.min(at).alias("first"), F.count("*").alias("copies")), "equal-lines")
     bands = lines.where("bands is not null").select(F.col("key").alias("id"), "bands")
     meeting = _meeting(bands)
-    holders = classes.join(meeting.select(F.col("id").alias("key")), "key").groupBy(F.col("first.id").alias("id"))
+    holders = classes.join(meeting.select(F.col("id").alias("key")), "key").groupBy("first.id", "first.version")
     places = saved(holders.agg(F.collect_list("first.place").alias("places")), "line-places")
-    wanted = narrowed(texts, places, "id").join(places, "id").select(F.explode(_keyed_lines("text", "places")).alias("line")).select("line.*")
+    wanted = narrowed(texts, places, "id").join(places, ["id", "version"]).select(F.explode(_keyed_lines("text", "places")).alias("line")).select("line.*")
     groups = similar_groups(meeting, wanted, line_shingles, PERCENT, rounds=1)
     firsts = classes.join(groups.withColumnRenamed("id", "key"), "key", "left").select(
         "key", "first", "copies", F.col("component").isNotNull().alias("linked"), F.coalesce("component", "key").alias("component")
@@ -128,9 +131,9 @@ def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text")
     firsts = saved(firsts.where("copies > 1 or linked").drop("linked"), "line-groups")
     keepers = firsts.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("copies").alias("total")).where("total > 1")
     repeated = firsts.select("key", "component").join(keepers, "component").select("key", "keeper")
-    counted = lines.select("id", "place", "key").join(repeated, "key", "left")
+    counted = lines.select("id", "version", "place", "key").join(repeated, "key", "left")
     gone = F.when(F.col("keeper").isNotNull() & (F.col("keeper") != at), F.col("place"))
-    return counted.groupBy("id").agg(F.collect_list(gone).alias("places"), F.count("*").alias("compared"))
+    return counted.groupBy("id", "version").agg(F.collect_list(gone).alias("places"), F.count("*").alias("compared"))
 
 
 def _meeting(bands: DataFrame) -> DataFrame:
@@ -141,21 +144,27 @@ def _meeting(bands: DataFrame) -> DataFrame:
     return saved(pairs, "meeting-lines")
 
 
-def drop_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, id: str = "doc_id", text: str = "text", dropped: str = "lines_dropped", emptied: str = "emptied"
+) -> DataFrame:
     """``documents`` with repeated lines cut from the text, and two more columns.
 
     ``lines_dropped`` counts the cut lines, and ``emptied`` tells that no line of
-    at least five words is left of those the text had. Null texts stay null, and
-    lines of fewer words always stay.
+    at least five words is left of those the text had; columns of these names are
+    replaced. Null texts stay null, and lines of fewer words always stay. Rows
+    with the same id and text are one document: none loses lines to the other.
     """
     found = saved(repeated_lines(documents, id, text).where("size(places) > 0"), "repeated-lines")
-    found = found.toDF("_id", "_places", "_compared")
-    joined = documents.join(found, documents[id] == found["_id"], "left")
-    kept = F.filter(F.split(joined[text], "\n"), lambda line, place: ~F.array_contains("_places", place))
-    dropped = F.coalesce(F.size("_places"), F.lit(0))
-    return (
-        joined.withColumn(text, F.when(F.col("_places").isNull(), joined[text]).otherwise(F.array_join(kept, "\n")))
-        .withColumn("lines_dropped", F.when(F.col("_places").isNull(), 0).otherwise(dropped).cast("long"))
-        .withColumn("emptied", F.coalesce(F.col("lines_dropped") == F.col("_compared"), F.lit(False)))
-        .drop("_id", "_places", "_compared")
-    )
+    key, version, places, compared = (unused(name, documents) for name in ("_id", "_version", "_places", "_compared"))
+    found = found.toDF(key, version, places, compared)
+    same = (documents[id] == found[key]) & (F.xxhash64(documents[text]) == found[version])
+    joined = documents.join(found, same, "left")
+    kept = F.filter(F.split(joined[text], "\n"), lambda line, place: ~F.array_contains(places, place))
+    cut = F.col(places).isNotNull()
+    return joined.withColumns(
+        {
+            text: F.when(cut, F.array_join(kept, "\n")).otherwise(joined[text]),
+            dropped: F.when(cut, F.size(F.array_distinct(places))).otherwise(0).cast("long"),
+            emptied: F.when(cut, F.size(places) == F.col(compared)).otherwise(False),
+        }
+    ).drop(key, version, places, compared)

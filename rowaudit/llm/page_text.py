@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowaudit.llm.storage import saved
+from rowaudit.llm.storage import saved, unused
 
 #: Share of the page's running text that a container must hold to be voted for.
 MIN_SHARE = 0.5
@@ -215,6 +215,7 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html", output: st
     The winners are few and small against the pages, so Spark sends them to the
     pages while they are, and joins by host when they are not.
     """
-    winners = saved(winning_paths(pages, url, page), "host-paths").toDF("_host", "_path")
-    joined = pages.join(winners, host_of(pages[url]) == winners["_host"], "left")
-    return joined.withColumn(output, _extract(joined[page], "_path")).drop("_host", "_path")
+    host, path = unused("_host", pages), unused("_path", pages)
+    winners = saved(winning_paths(pages, url, page), "host-paths").toDF(host, path)
+    joined = pages.join(winners, host_of(pages[url]) == winners[host], "left")
+    return joined.withColumn(output, _extract(joined[page], path)).drop(host, path)

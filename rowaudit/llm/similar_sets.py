@@ -115,7 +115,7 @@ class SignatureTree:
     def _check(self, i: int, j: int) -> None:
         size = self.sizes[i] + self.sizes[j]
         most = int(np.bitwise_count(self.bits[i] & self.bits[j]).sum()) + min(self.hidden[i], self.hidden[j])
-        if most * (100 + self.percent) < size * self.percent:
+        if not size or most * (100 + self.percent) < size * self.percent:
             return
         both = len(np.intersect1d(self.sets[i], self.sets[j], assume_unique=True))
         if both * 100 >= (size - both) * self.percent:

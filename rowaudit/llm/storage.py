@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from rowaudit.session import saved
 
-__all__ = ["narrowed", "saved"]
+__all__ = ["narrowed", "saved", "unused"]
 
 #: Rows of the bitmap that ``narrowed`` sends to every executor, of 64 bits each.
 BITMAP_ROWS = 2**17
 
 
+def unused(name: str, rows: DataFrame) -> str:
+    """``name``, with underscores before it while ``rows`` has a column of that name."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def narrowed(rows: DataFrame, ids: DataFrame, id: str) -> DataFrame:
     """``rows`` without most of those whose ``id`` is not in ``ids``.
 

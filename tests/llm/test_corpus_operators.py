@@ -65,6 +65,19 @@ def test_repeated_lines_stay_once(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_documents_that_share_an_id_lose_only_their_own_lines(spark):
+    rng = random.Random(9)
+    shared, own = some_text(rng, 40), some_text(rng, 40)
+    rows = [(1, shared), (2, f"x\n\n{shared}\n{own}"), (2, own[:90]), (2, None), (3, f"{own[:90]}\nz"), (3, f"{own[:90]}\nz"), (None, shared)]
+    docs = spark.createDataFrame([(*row, "clash", 1) for row in rows], "doc_id long, text string, _places string, emptied int")
+    out = line_dedup.drop_repeated_lines(docs, emptied="gone")
+    assert out.columns == [*docs.columns, "lines_dropped", "gone"]
+    texts = sorted((row.doc_id or 0, row.text or "", row.lines_dropped, row.gone) for row in out.collect())
+    assert texts == sorted(
+        [(0, shared, 0, False), (1, "", 1, True), (2, f"x\n\n{own}", 1, False), (2, own[:90], 0, False), (2, "", 0, False), (3, "z", 1, True), (3, "z", 1, True)]
+    )
+
+
 def test_vectors_link_as_in_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "CELL_SIZE", 20)
     monkeypatch.setattr(vector_dedup, "BLOCK_SIZE", 15)
