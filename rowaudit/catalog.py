@@ -30,7 +30,7 @@ from rowaudit.operators import checks
 from rowaudit.operators import audit
 from rowaudit.operators.audit import classify, label_tiers
 from rowaudit.operators.numbering import number_rows
-from rowaudit.plans import jobs, reports
+from rowaudit.plans import jobs, refresh, reports, review
 from rowaudit.session import new_run_folder, path_exists
 from rowaudit.sources import synthetic
 from rowaudit.sources import tables as io
@@ -294,6 +294,36 @@ def release_repaired_rows(spark: SparkSession, folder: str, run_time=None, targe
     return released
 
 
+def audit_and_report(
+    spark: SparkSession, folder: str, run_time=None, target: str | None = None, out: str | None = None
+) -> DataFrame:
+    """The whole nightly refresh: audit staging, publish both tiers, and write every report from them.
+
+    The tiers go to the store at ``target`` and the reports to ``out`` (new folders by
+    default). Without staged rows the tiers stay as they are. Returns one summary row.
+    """
+    raw = _tables(spark, folder).raw()
+    target = target or posixpath.join(new_run_folder(spark, "refresh"), "tiers")
+    audit_run(spark, folder, run_time, target)
+    t = _tables(spark, target if io.TierStore(spark, target).exists() else folder)
+    clean, quarantine = t.clean(), t.quarantine()
+    refresh.write_reports(raw, clean, quarantine, out or new_run_folder(spark, "reports"))
+    return refresh.refresh_summary(raw, clean, quarantine)
+
+
+def backfill_daily_runs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild both tiers from staging history, one run per staging day, and return the log of runs."""
+    _refuse_overlap(folder, target)
+    target = target or posixpath.join(new_run_folder(spark, "backfill"), "tiers")
+    return refresh.backfill_daily_runs(_tables(spark, folder).raw(), target)
+
+
+def compare_last_run(spark: SparkSession, folder: str) -> DataFrame:
+    """How many transactions a fresh audit of staging would move between the tiers; writes nothing."""
+    t = _tables(spark, folder)
+    return review.compare_last_run(t.raw(), t.clean(), t.quarantine())
+
+
 def dashboard_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Health row of the stored tiers; reason counts and CSV files as side outputs.
 
@@ -308,6 +338,34 @@ def dashboard_snapshot(spark: SparkSession, folder: str, out: str | None = None)
     return reports.health_summary(clean, quarantine)
 
 
+# ---------------------------------------------------------------- review
+
+
+def price_outliers(spark: SparkSession, folder: str, k: float = 3) -> DataFrame:
+    """Clean rows priced more than k times above or below the product's usual price."""
+    return review.price_outliers(_tables(spark, folder).clean(), k)
+
+
+def email_repair_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The known address behind each malformed one, where a single edit leads to just one."""
+    t = _tables(spark, folder)
+    return review.email_repair_suggestions(t.clean(), t.quarantine())
+
+
+def steward_worklists(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The quarantine tier as one worklist per reason, most valuable rows first.
+
+    Each worklist is a folder below ``target`` (a new folder by default), its files
+    and their rows in order of priority.
+    """
+    worklists = review.steward_worklists(_tables(spark, folder).quarantine())
+    target = target or new_run_folder(spark, "worklists")
+    order = ["Worklist", "Priority", "Quarantine_ID"]
+    listed = worklists.withColumn("Worklist", F.col("Rejection_Reason")).repartitionByRange(*order).sortWithinPartitions(*order)
+    listed.write.partitionBy("Worklist").parquet(target)
+    return spark.read.schema(worklists.schema).parquet(target).select(*worklists.columns)
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from rowaudit import catalog
 from rowaudit.operators import checks
-from rowaudit.plans import jobs, reports
+from rowaudit.plans import jobs, refresh, reports, review
 from rowaudit.sources import tables
 from rowaudit.streaming import audit_stream
 from tests.compare import duck_rows, same_multiset, spark_rows
@@ -56,6 +56,11 @@ CASES = {
     "approx_latency_quantiles": (catalog.approx_latency_quantiles, reports.APPROX_LATENCY_QUANTILES_SQL),
     "reason_drift": (catalog.reason_drift, checks.REASON_DRIFT_SQL),
     "repeated_tier_rows": (catalog.repeated_tier_rows, checks.REPEATED_TIER_ROWS_SQL),
+    "audit_and_report": (catalog.audit_and_report, refresh.AUDIT_AND_REPORT_SQL),
+    "backfill_daily_runs": (catalog.backfill_daily_runs, refresh.BACKFILL_DAILY_RUNS_SQL),
+    "compare_last_run": (catalog.compare_last_run, review.COMPARE_LAST_RUN_SQL),
+    "price_outliers": (catalog.price_outliers, review.PRICE_OUTLIERS_SQL),
+    "steward_worklists": (catalog.steward_worklists, review.STEWARD_WORKLISTS_SQL),
     "stream_reason_frequencies": (catalog.stream_reason_frequencies, audit_stream.STREAM_REASON_FREQUENCIES_SQL),
     "stream_rejections_late_aware": (
         catalog.stream_rejections_late_aware,
