@@ -1,142 +1,168 @@
 """Text quality as perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over byte trigrams.
-Trigram, continuation and context counts are computed and joined by Spark over
-all trusted text. Byte trigrams number 2^24 at most, whatever the corpus, so the
-finished model can be sent to every executor and no document has to be shuffled
-to be scored.
+The model is an interpolated Witten-Bell model over words, of up to three in a
+row. It is a Spark table with a weight for each n-gram of the trusted texts, and
+grows with them. The logarithm of a text's probability is a sum of such weights,
+so each document's n-grams are counted, joined with the table by hash and summed.
+A text that helped to train a model looks better to it than a new one as good, so
+the trusted texts train two models, and a text is judged by the one it had no part in.
+Tables of n-grams are never broadcast: their joins split them by hash.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from rowaudit.llm.similar_sets import mixed
 from rowaudit.llm.storage import narrowed, saved
 
 #: A document is kept while its perplexity is within this quantile of the trusted documents of its language.
 KEPT_QUANTILE = 0.99
-#: Bytes counted together.
-BYTES_AT_ONCE = 8_000_000
+#: Words counted together.
+WORDS_AT_ONCE = 1_000_000
+#: Different words whose hashes a task remembers.
+REMEMBERED_WORDS = 500_000
 
+#: Characters of scripts that put no spaces between words; each counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|\S")
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Stand for the start and the end of a text. The numbers of the models, 0 and 1, stand for any word at all.
+START, END = 2, 4
 
-def trigrams(text: str) -> np.ndarray:
-    """Each byte of the text with the two before it, as one number; a text starts after a line end."""
-    data = np.frombuffer(b"\n\n" + text.encode(), np.uint8).astype(np.int32)
-    return (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
 
+class _Hashes(dict):
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word.encode())
+        return value
 
-def count_trigrams(texts: DataFrame, text: str = "text") -> DataFrame:
-    """``gram`` and its number ``n`` over all texts, summed within each task before the shuffle."""
+
+def model_of(text: str) -> Column:
+    """Number of the model that a text trains if it is trusted; equal texts train the same."""
+    return F.pmod(F.xxhash64(text), F.lit(2))
+
+
+def ngrams(text: str, model: int, hashes: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the one, two and three words that end at each place, from the second start mark to the end mark.
+
+    No two models share a hash.
+    """
+    words = [START, START, *map(hashes.__getitem__, _WORD.findall(text)), END]
+    one = np.array(words, np.uint64) ^ np.uint64(model)
+    two = mixed(one[:-1] * _FACTOR + one[1:])
+    three = mixed(two[:-1] * _FACTOR + one[2:])
+    return one[1:].view(np.int64), two.view(np.int64), three.view(np.int64)
+
+
+def count_ngrams(texts: DataFrame) -> DataFrame:
+    """Each ``gram`` of ``words`` words with its number ``n`` over all rows of ``text`` and ``model``.
+
+    ``context`` is the gram without its last word, ``lower`` the one without its first.
+    """
+
+    def counted(waiting: list[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
+        for words, columns in enumerate(zip(*waiting), 1):
+            rows = np.concatenate(columns, axis=1)
+            _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
+            gram, context, lower = rows[:, first]
+            yield pd.DataFrame({"gram": gram, "context": context, "lower": lower, "words": words, "n": n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, size = [], 0
+        hashes, waiting, size = _Hashes(), [], 0
         for batch in batches:
-            for value in batch[text]:
+            for value, model in zip(batch["text"], batch["model"]):
                 if value:
-                    waiting.append(trigrams(value))
-                    size += len(waiting[-1])
-                if size >= BYTES_AT_ONCE:
-                    yield _counted(waiting)
+                    one, two, three = ngrams(value, model, hashes)
+                    none = np.full(len(three), model)
+                    waiting.append(
+                        (np.stack((one[1:], none, none)), np.stack((two[1:], one[:-1], one[1:])), np.stack((three, two[:-1], two[1:])))
+                    )
+                    size += len(three)
+                if size >= WORDS_AT_ONCE:
+                    yield from counted(waiting)
                     waiting, size = [], 0
         if waiting:
-            yield _counted(waiting)
-
-    schema = T.StructType().add("gram", "long").add("n", "long")
-    return texts.select(text).mapInPandas(count, schema).groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _counted(waiting: list[np.ndarray]) -> pd.DataFrame:
-    grams, counts = np.unique(np.concatenate(waiting), return_counts=True)
-    return pd.DataFrame({"gram": grams.astype("int64"), "n": counts})
-
-
-def discounts(count_of_counts: dict[int, int]) -> list[float]:
-    """What is taken off counts of 1, of 2 and of 3 or more; a half where too few counts are known."""
-    n1, n2, n3, n4 = (count_of_counts.get(n, 0) for n in (1, 2, 3, 4))
-    if not (n1 and n2 and n3):
-        return [0.5, 0.5, 0.5]
-    share = n1 / (n1 + 2 * n2)
-    raw = 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3
-    return [min(max(d, 0.05), limit - 0.05) for d, limit in zip(raw, (1, 2, 3))]
-
-
-@dataclass
-class Order:
-    """Probabilities of one order: what its grams keep, and the weight each context leaves to the order below."""
-
-    grams: np.ndarray
-    kept: np.ndarray
-    contexts: np.ndarray
-    left: np.ndarray
-
-    @classmethod
-    def fit(cls, counts: DataFrame) -> Order:
-        few = counts.where("n <= 4").groupBy("n").count().collect()
-        one, two, more = discounts({row["n"]: row["count"] for row in few})
-        off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        context = F.shiftright("gram", 8)
-        rows = counts.select("gram", "n", context.alias("context"), off.alias("off"))
-        contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("off").alias("off_total"))
-        kept = rows.join(contexts, "context").select("gram", ((F.col("n") - F.col("off")) / F.col("total")).alias("kept"))
-        left = contexts.select("context", (F.col("off_total") / F.col("total")).alias("left"))
-        grams, weights = kept.toPandas(), left.toPandas()
-        return cls(*(c.to_numpy() for c in (grams["gram"], grams["kept"], weights["context"], weights["left"])))
-
-    def over(self, lower: np.ndarray) -> np.ndarray:
-        """Dense probabilities of this order, given those of the order below."""
-        left = np.ones(len(lower), "f4")
-        left[self.contexts] = self.left
-        # A gram's context is all but its last byte; the order below knows all but its first.
-        dense = (left.reshape(-1, len(lower) // 256, 1) * lower.reshape(1, -1, 256)).ravel()
-        dense[self.grams] += self.kept.astype("f4")
-        return dense
-
-
-@dataclass
-class QualityModel:
-    """Orders from one byte to three."""
-
-    orders: list[Order]
-
-    @cached_property
-    def bits(self) -> np.ndarray:
-        """Bits of surprise for each of the 2^24 trigrams."""
-        single, double, triple = self.orders
-        alone = np.full(256, single.left[0] / 256, "f4")
-        alone[single.grams] += single.kept.astype("f4")
-        return -np.log2(triple.over(double.over(alone))).astype("f2")
-
-    def perplexity(self, text: str) -> float:
-        return float(2 ** self.bits[trigrams(text)].mean(dtype="f8"))
-
-
-def fit(trusted: DataFrame, text: str = "text") -> QualityModel:
-    """Fit the model to every trusted text. Below the top order a gram counts once for each byte seen before it."""
-    counts = saved(count_trigrams(trusted, text), "trigrams")
-    if counts.isEmpty():
+            yield from counted(waiting)
+
+    rows = texts.mapInPandas(count, "gram long, context long, lower long, words int, n long")
+    same = (F.min(column).alias(column) for column in ("context", "lower", "words"))
+    return rows.groupBy("gram").agg(*same, F.sum("n").alias("n"))
+
+
+def fit(trusted: DataFrame, text: str = "text", model: Column | None = None) -> DataFrame:
+    """The models: each ``gram`` of all trusted texts with its ``weight``. ``model`` is the number of the one that a text trains.
+
+    A text's log probability is the sum of the weights of its n-grams, with the
+    model's number once for each word. An n-gram's weight holds what it gains over
+    the shorter one, and what it leaves to shorter ones as the context of the next word.
+    """
+    model = model_of(text) if model is None else model
+    counts = saved(count_ngrams(trusted.select(F.col(text).alias("text"), model.alias("model"))), "ngrams")
+    contexts = saved(counts.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")), "ngram-contexts")
+    # All unknown words together count as one more kind.
+    roots = contexts.where("context in (0, 1)").withColumn("p_lower", 1 / (F.col("kinds") + 1))
+    if roots.isEmpty():
         raise ValueError("no trusted text to learn from")
-    doubles = saved(counts.groupBy((F.col("gram") % 65536).alias("gram")).agg(F.count("*").alias("n")), "bigrams")
-    singles = doubles.groupBy((F.col("gram") % 256).alias("gram")).agg(F.count("*").alias("n"))
-    return QualityModel([Order.fit(singles), Order.fit(doubles), Order.fit(counts)])
+    left = F.log(F.col("kinds") / (F.col("total") + F.col("kinds")))
+    weights = contexts.select(F.col("context").alias("gram"), left.alias("weight"))
+    weights = weights.union(roots.select("context", F.log("p_lower")))
+    below = None
+    for words in (1, 2, 3):
+        grams = counts.where(F.col("words") == words)
+        if below is None:
+            grams = grams.join(F.broadcast(roots), "context")
+        else:
+            shorter = below.select(F.col("gram").alias("lower"), F.col("p").alias("p_lower"))
+            grams = grams.join(contexts.hint("merge"), "context").join(shorter.hint("merge"), "lower")
+        lower = F.col("kinds") * F.col("p_lower")
+        p = (F.col("n") + lower) / (F.col("total") + F.col("kinds"))
+        below = grams.select("gram", p.alias("p"), F.log1p(F.col("n") / lower).alias("gain"))
+        if words == 2:
+            below = saved(below, "word-pairs")
+        weights = weights.union(below.select("gram", "gain"))
+    return saved(weights.groupBy("gram").agg(F.sum("weight").alias("weight")), "ngram-weights")
+
+
+def perplexities(documents: DataFrame, models: DataFrame, id: str = "doc_id", text: str = "text", model: Column | None = None) -> DataFrame:
+    """Perplexity by word of each text, by the ``version`` that ``version_of`` gives; null and empty texts have none.
+
+    ``model`` is the number of the one that judges a text: if not given, the one that it had no part in.
+    """
+    if model is None:
+        trained = [row["gram"] for row in models.where("gram in (0, 1)").collect()]
+        model = 1 - model_of(text) if len(trained) == 2 else F.lit(trained[0])
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = _Hashes()
+        for batch in batches:
+            waiting, size = [], 0
+            for place, (version, value, number) in enumerate(zip(batch["version"], batch["text"], batch["model"]), 1):
+                grams = ngrams(value, number, hashes)
+                found, n = np.unique(np.concatenate(grams), return_counts=True)
+                waiting.append((np.full(len(n) + 1, version), np.append(found, number), np.append(n, len(grams[2]))))
+                size += len(n)
+                if size >= WORDS_AT_ONCE or place == len(batch):
+                    yield pd.DataFrame(dict(zip(("version", "gram", "n"), map(np.concatenate, zip(*waiting)))))
+                    waiting, size = [], 0
 
-def perplexity(spark: SparkSession, text: str | Column, model: QualityModel) -> Column:
-    """Perplexity by byte of each text; null for null and empty texts."""
-    shared = spark.sparkContext.broadcast(model)
+    texts = documents.where(F.col(text) != "").select(version_of(id, text).alias("version"), F.col(text).alias("text"), model.alias("model"))
+    found = texts.mapInPandas(count, "version long, gram long, n int").join(models.hint("merge"), "gram")
+    size = F.sum(F.when(F.col("gram").isin(0, 1), F.col("n")))
+    return found.groupBy("version").agg(F.exp(-F.sum(F.col("n") * F.col("weight")) / size).alias("perplexity"))
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.perplexity(value) if value else None for value in texts], dtype="f8")
 
-    return scored(text)
+def version_of(id: str, text: str) -> Column:
+    """A hash that tells documents apart, also those that share an id."""
+    return F.xxhash64(id, text)
 
 
 def judge(
@@ -155,20 +181,18 @@ def judge(
     """
     ids = trusted.select(F.col(id).alias("_trusted")).distinct()
     texts = narrowed(documents.select(id, text), trusted, id).join(ids, F.col(id) == F.col("_trusted"), "left_semi")
-    model = fit(texts, text)
-    spark = documents.sparkSession
-    scored = saved(
-        documents.select(id, F.col(language).alias("language"), perplexity(spark, text, model).alias("perplexity")),
-        "perplexities",
-    )
-    known = saved(scored.join(ids, F.col(id) == F.col("_trusted"), "left_semi"), "trusted-perplexities")
+    found = saved(perplexities(documents, fit(texts, text), id, text), "text-perplexities")
+    rows = documents.select(F.col(id).alias("id"), F.col(language).alias("language"), version_of(id, text).alias("version"))
+    scored = rows.join(found, "version", "left").join(ids, F.col("id") == F.col("_trusted"), "left")
+    scored = saved(scored.select("id", "language", "perplexity", F.col("_trusted").isNotNull().alias("trusted")), "perplexities")
+    known = scored.where("trusted")
     at = F.percentile_approx("perplexity", quantile, 10_000)
     limits = known.groupBy("language").agg(at.alias("own"))
     overall = known.agg(at.alias("overall")).first()["overall"]
     judged = scored.join(limits.withColumnRenamed("language", "_language"), F.col("language").eqNullSafe(F.col("_language")), "left")
     threshold = F.coalesce("own", F.lit(overall))
     return judged.select(
-        id,
+        F.col("id").alias(id),
         F.col("language").alias(language),
         "perplexity",
         threshold.alias("threshold"),

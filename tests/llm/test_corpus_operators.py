@@ -1,9 +1,10 @@
 """Operators that compare texts or vectors with each other. All texts here are made up for the tests."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from rowaudit.llm import decontamination, line_dedup, linking, shingle_join, text_quality, vector_dedup
 
@@ -115,11 +116,31 @@ def test_leaks_with_other_numbers_and_names(spark):
 
 def test_quality_model_sums_to_one_and_rejects_noise(spark):
     rng = random.Random(8)
+    short = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a a")], "doc_id long, text string")
+    every = [" ".join(words) or " " for size in range(11) for words in product("ax", repeat=size)]
+    every_row = spark.createDataFrame(list(enumerate(every)), "doc_id long, text string").withColumn("version", text_quality.version_of("doc_id", "text"))
+    scored = text_quality.perplexities(every_row, text_quality.fit(short, model=F.lit(1)), model=F.lit(1))
+    chances = [row.perplexity ** -(len(row.text.split()) + 1) for row in every_row.join(scored, "version").collect()]
+    assert len(chances) == len(every) and np.isclose(sum(chances), 1, atol=0.02)
     texts = [(i, some_text(rng, 80), "en") for i in range(40)] + [(50, "#%&!" * 60, "en"), (51, None, "en"), (52, "", None)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
-    model = text_quality.fit(docs.where("doc_id < 30"))
-    chances = (2.0 ** -model.bits.astype("f8")).reshape(-1, 256).sum(axis=1)
-    assert np.allclose(chances, 1, atol=0.02)
     trusted = docs.where("doc_id < 30").select("doc_id")
     kept = {row.doc_id: row.kept for row in text_quality.judge(docs, trusted).collect()}
     assert sum(kept[i] for i in range(40)) >= 34 and not (kept[50] or kept[51] or kept[52])
+
+
+def test_quality_needs_words_in_order(spark):
+    rng = random.Random(12)
+    follows = {word: rng.sample(WORDS, 3) for word in WORDS}
+
+    def ordered():
+        words = [rng.choice(WORDS)]
+        while len(words) < 80:
+            words.append(rng.choice(follows[words[-1]]))
+        return words
+
+    texts = [ordered() for _ in range(60)]
+    shuffled = [rng.sample(words, len(words)) for words in texts[50:]]
+    docs = spark.createDataFrame([(i, " ".join(words), "en") for i, words in enumerate(texts + shuffled)], "doc_id long, text string, lang string")
+    kept = {row.doc_id: row.kept for row in text_quality.judge(docs, docs.where("doc_id < 50").select("doc_id")).collect()}
+    assert sum(kept[i] for i in range(50, 60)) >= 8 and not any(kept[i] for i in range(60, 70))
