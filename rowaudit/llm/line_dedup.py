@@ -19,12 +19,12 @@ from rowaudit.llm.storage import narrowed, saved, unused
 
 #: Lines of fewer words are left alone: they repeat by chance.
 MIN_WORDS = 5
-#: Characters of a shingle: a power of two, and long enough that unrelated lines hardly share any.
-SHINGLE = 16
+#: Characters of a shingle: so few that a changed word leaves most of a line's shingles as they were.
+SHINGLE = 5
 #: Least similarity of linked lines in percent.
 PERCENT = 80
-#: At 80 % similarity the bands find 98.6 % of the pairs, at 90 % all but one in 2500.
-BANDS, ROWS = 6, 3
+#: At 80 % similarity the bands miss less than one pair in 10,000.
+BANDS, ROWS = 13, 3
 #: Characters that are hashed together.
 CHARS_AT_ONCE = 2_000_000
 
@@ -34,10 +34,11 @@ _BASE = 0x100000001B3
 
 def _rolling(codes: np.ndarray) -> np.ndarray:
     """A hash of the SHINGLE characters from each place on."""
-    hashes, span = codes.astype(np.uint64) + np.uint64(1), 1
-    while span < SHINGLE:
-        hashes = hashes[:-span] * np.uint64(pow(_BASE, span, 2**64)) + hashes[span:]
-        span *= 2
+    codes = codes.astype(np.uint64) + np.uint64(1)
+    count = len(codes) - SHINGLE + 1
+    hashes = codes[:count]
+    for place in range(1, SHINGLE):
+        hashes = hashes * np.uint64(_BASE) + codes[place : place + count]
     return (mixed(hashes) >> np.uint64(32)).astype(np.uint32)
 
 

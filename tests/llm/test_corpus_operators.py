@@ -66,6 +66,18 @@ def test_repeated_lines_stay_once(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_with_a_letter_changed_in_the_middle_are_repeats(spark):
+    rng = random.Random(13)
+    pairs = []
+    for size in range(60, 151, 3):
+        line = (some_text(rng, 60)[: size - 1] + "k").replace("  ", " k")
+        start = line.index(" ", size // 2) + 1
+        pairs.append((line, f"{line[:start]}q{line[start + 1 :]}"))
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(line for pair in pairs for line in pair)], "doc_id long, text string")
+    out = {row.doc_id: row.lines_dropped for row in line_dedup.drop_repeated_lines(docs).collect()}
+    assert out == {i: i % 2 for i in range(2 * len(pairs))}
+
+
 def test_documents_that_share_an_id_lose_only_their_own_lines(spark):
     rng = random.Random(9)
     shared, own = some_text(rng, 40), some_text(rng, 40)
