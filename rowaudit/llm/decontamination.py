@@ -1,7 +1,8 @@
 """Benchmark questions that leaked into a corpus, also with other numbers or names.
 
 Texts become templates: numbers, units after them, and names inside a sentence
-are replaced by typed placeholders. Windows of template words are looked up among
+are replaced by typed placeholders. A capitalised word that starts a sentence may
+be a name or not, so its windows are looked up both ways. Windows of template words are looked up among
 the benchmark's, and a leak needs enough windows in the same order, with every
 benchmark value standing for one value throughout. Everything is expressed with
 built-in functions.
@@ -21,6 +22,8 @@ MIN_WINDOWS = 6
 
 #: Each placeholder is a control character, so no text holds one by itself.
 NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
+#: Marks a capitalised word that may be a name.
+MAYBE_NAME = "\x04"
 _MEASURES = (
     "mm|cm|m|km|mi|miles?|feet|ft|inch(?:es)?|yards?|g|kg|mg|lbs?|pounds?|ounces?|oz|tons?|l|ml|liters?|litres?|gallons?"
     "|s|ms|sec(?:onds?)?|min(?:utes?)?|h|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|mph|kmh|degrees?"
@@ -28,29 +31,37 @@ _MEASURES = (
 
 
 def _marked(text: Column) -> Column:
-    """The text with a placeholder before each number, unit and name."""
-    text = F.regexp_replace(text, "[\\x01-\\x03]", " ")
+    """The text with a placeholder or mark before each number, unit, name and possible name."""
+    text = F.regexp_replace(text, "[\\x01-\\x04]", " ")
     text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll})", f"{NAME}$1")
+    text = F.regexp_replace(text, rf"(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}])(\p{{Lu}}\p{{Ll}})", f"{MAYBE_NAME}$1")
     text = F.regexp_replace(text, r"\p{N}+(?:[.,]\p{N}+)*+", f" {NUMBER}$0 ")
     return F.regexp_replace(text, rf"(?i)(?<=\p{{N}} {{1,3}})(?={NUMBER}?(?:{_MEASURES})\b)", UNIT)
 
 
 def _words(text: Column) -> Column:
     """Lower-case words, each behind its placeholder if it has one; decimal marks stay inside numbers."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}\x01-\x03.,]+|[.,](?!\p{N})|(?<!\p{N})[.,]"), lambda word: word != "")
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}\x01-\x04.,]+|[.,](?!\p{N})|(?<!\p{N})[.,]"), lambda word: word != "")
 
 
 def template(text: Column) -> Column:
-    """Words of the template: placeholders stand alone."""
+    """Words of the template: placeholders stand alone, and possible names keep their mark."""
     return _words(F.regexp_replace(_marked(text), r"([\x01-\x03])[\p{L}\p{N}.,]*[\p{L}\p{N}]", "$1"))
 
 
 def _windows(texts: DataFrame, words: str) -> DataFrame:
-    """A row for each window: its hash and the position of its first word."""
-    places = F.sequence(F.lit(1), F.size(words) - WINDOW + 1)
-    hashes = F.transform(places, lambda place: F.xxhash64(F.slice(words, place, WINDOW)))
+    """A row for each window: its hash and the position of its first word; two where it has possible names."""
     long_enough = texts.where(F.size(words) >= WINDOW)
-    return long_enough.select("*", F.posexplode(hashes).alias("place", "window")).drop(words)
+    plain = F.transform(words, lambda word: F.ltrim(word, F.lit(MAYBE_NAME)))
+    named = F.transform(words, lambda word: F.when(word.startswith(MAYBE_NAME), NAME).otherwise(word))
+    both = long_enough.withColumns({"plain": plain, "named": named})
+
+    def hashes(place: Column) -> Column:
+        return F.array_distinct(F.array(*(F.xxhash64(F.slice(way, place, WINDOW)) for way in ("plain", "named"))))
+
+    places = F.sequence(F.lit(1), F.size(words) - WINDOW + 1)
+    rows = both.select(*texts.columns, F.posexplode(F.transform(places, hashes)).alias("place", "ways")).drop(words)
+    return rows.withColumn("window", F.explode("ways")).drop("ways")
 
 
 def leaks(
@@ -70,8 +81,9 @@ def leaks(
     )
     texts = documents.select(F.col(id).alias("id"), template(F.col(text)).alias("words"))
     found = _windows(texts, "words").join(known.select("window").distinct(), "window", "left_semi")
-    matched = found.join(known, "window").groupBy("id", "item", "version", (F.col("place") - F.col("item_place")).alias("shift")).count()
-    sizes = known.groupBy("item", "version").agg(F.least(F.count("*"), F.lit(MIN_WINDOWS)).alias("needed"))
+    matched = found.join(known, "window").groupBy("id", "item", "version", (F.col("place") - F.col("item_place")).alias("shift"))
+    matched = matched.agg(F.collect_set("item_place").alias("places")).withColumn("count", F.size("places").cast("long"))
+    sizes = known.groupBy("item", "version").agg(F.least(F.countDistinct("item_place"), F.lit(MIN_WINDOWS)).alias("needed"))
     enough = saved(matched.join(sizes, ["item", "version"]).where("count >= needed").drop("needed"), "template-matches")
     consistent = _consistent(enough, documents.select(F.col(id).alias("id"), F.col(text).alias("text")), items)
     return consistent.groupBy(F.col("id").alias(id), F.col("item").alias(item)).agg(F.max("count").alias("windows"))
@@ -79,7 +91,7 @@ def leaks(
 
 def _values(text: Column) -> Column:
     """Positions and values of a text's placeholders."""
-    words = F.transform(_words(_marked(text)), lambda word, place: F.struct(place.alias("place"), word.alias("word")))
+    words = F.transform(_words(_marked(text)), lambda word, place: F.struct(place.alias("place"), F.translate(word, MAYBE_NAME, NAME).alias("word")))
     return F.filter(words, lambda slot: slot["word"].rlike("^[\\x01-\\x03]"))
 
 

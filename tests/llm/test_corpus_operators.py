@@ -126,6 +126,17 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontamination.leaks(docs.limit(0), items).count() == 0 == decontamination.leaks(docs, items.limit(0)).count()
 
 
+def test_leaks_whose_sentences_start_with_another_name(spark):
+    question = "{0} has 12 apples. {0} gives 5 to Ann. How many apples does {0} keep?"
+    short = "{} sells nine red boats to an old sailor."
+    items = spark.createDataFrame([(1, question.format("Tom")), (2, short.format("Tom"))], "item_id long, text string")
+    texts = [question.format("Bob"), "So it goes. " + short.format("Eve"), question.format("Bob").replace("does Bob", "does Eve")]
+    items = items.union(spark.createDataFrame([(3, "The harbour master counts nine red boats every evening.")], items.schema))
+    texts.append("They say the harbour master counts nine red boats every evening.")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((row.doc_id, row.item_id) for row in decontamination.leaks(docs, items).collect()) == [(0, 1), (1, 2), (3, 3)]
+
+
 def test_quality_model_sums_to_one_and_rejects_noise(spark):
     rng = random.Random(8)
     short = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a a")], "doc_id long, text string")
