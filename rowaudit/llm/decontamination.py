@@ -84,7 +84,7 @@ def leaks(
     matched = found.join(known, "window").groupBy("id", "item", "version", (F.col("place") - F.col("item_place")).alias("shift"))
     matched = matched.agg(F.collect_set("item_place").alias("places")).withColumn("count", F.size("places").cast("long"))
     sizes = known.groupBy("item", "version").agg(F.least(F.countDistinct("item_place"), F.lit(MIN_WINDOWS)).alias("needed"))
-    enough = saved(matched.join(sizes, ["item", "version"]).where("count >= needed").drop("needed"), "template-matches")
+    enough = saved(matched.join(sizes, ["item", "version"]).where("count >= needed"), "template-matches")
     consistent = _consistent(enough, documents.select(F.col(id).alias("id"), F.col(text).alias("text")), items)
     return consistent.groupBy(F.col("id").alias(id), F.col("item").alias(item)).agg(F.max("count").alias("windows"))
 
@@ -96,13 +96,21 @@ def _values(text: Column) -> Column:
 
 
 def _consistent(matches: DataFrame, documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Matches in which no benchmark value stands for two values of the document."""
+    """Matches in whose windows no benchmark value stands for two values of the document, or with enough windows word for word."""
     slots = items.select("item", F.hash("text").alias("version"), F.explode(_values(F.col("text"))).alias("slot"))
     slots = slots.select("item", "version", F.col("slot.place").alias("item_place"), F.col("slot.word").alias("item_value"))
-    wanted = matches.join(slots, ["item", "version"]).withColumn("place", F.col("item_place") + F.col("shift"))
-    wanted = saved(wanted, "template-slots")
+
+    def holds(place: Column) -> Column:
+        return F.col("item_place").between(place, place + WINDOW - 1)
+
+    wanted = matches.join(slots, ["item", "version"]).where(F.exists("places", holds)).drop("places")
+    wanted = saved(wanted.withColumn("place", F.col("item_place") + F.col("shift")), "template-slots")
     holders = narrowed(documents, wanted, "id").join(wanted.select("id").distinct(), "id", "left_semi")
     values = holders.select("id", F.explode(_values(F.col("text"))).alias("slot")).select("id", "slot.*")
     match = ["id", "item", "version", "shift"]
-    pairs = wanted.join(values, ["id", "place"]).groupBy(*match, "item_value").agg(F.min("word").alias("least"), F.max("word").alias("most"))
-    return matches.join(pairs.where("least <> most"), match, "left_anti")
+    changed = F.collect_set(F.when(F.col("word") != F.col("item_value"), F.col("item_place")))
+    pairs = wanted.join(values, ["id", "place"]).groupBy(*match, "item_value").agg(F.min("word").alias("least"), F.max("word").alias("most"), changed.alias("changed"))
+    doubts = pairs.groupBy(*match).agg(F.max(F.col("least") != F.col("most")).alias("doubtful"), F.flatten(F.collect_list("changed")).alias("changed"))
+    verbatim = F.filter("places", lambda place: ~F.exists("changed", lambda slot: slot.between(place, place + WINDOW - 1)))
+    doubted = matches.join(doubts.where("doubtful"), match, "left")
+    return doubted.where(F.col("doubtful").isNull() | (F.size(verbatim) >= F.col("needed")))

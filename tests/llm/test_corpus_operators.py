@@ -137,6 +137,14 @@ def test_leaks_whose_sentences_start_with_another_name(spark):
     assert sorted((row.doc_id, row.item_id) for row in decontamination.leaks(docs, items).collect()) == [(0, 1), (1, 2), (3, 3)]
 
 
+def test_leaks_of_a_part_that_goes_on_differently(spark):
+    part = "Anna walks along the old stone wall until she reaches the small green gate near the river bank"
+    items = spark.createDataFrame([(1, f"{part} where Anna counts seven ships and Anna waves.")], "item_id long, text string")
+    texts = [f"{part} where Maria counts no ships.", f"{part}. It was late and dark, so Maria went home."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(row.doc_id for row in decontamination.leaks(docs, items).collect()) == [0, 1]
+
+
 def test_quality_model_sums_to_one_and_rejects_noise(spark):
     rng = random.Random(8)
     short = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a a")], "doc_id long, text string")
