@@ -111,7 +111,7 @@ def _keyed_lines(texts: pd.Series, wanted: pd.Series) -> pd.Series:
 
 
 def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` and the ``places`` of lines that stand elsewhere already, counted from 0, with the number of lines ``compared``.
+    """``id`` and the ``places`` of lines that stand elsewhere already, counted from 0.
 
     ``version`` is a hash of the text, which tells documents apart that share an id.
     """
@@ -134,7 +134,7 @@ def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text")
     repeated = firsts.select("key", "component").join(keepers, "component").select("key", "keeper")
     counted = lines.select("id", "version", "place", "key").join(repeated, "key", "left")
     gone = F.when(F.col("keeper").isNotNull() & (F.col("keeper") != at), F.col("place"))
-    return counted.groupBy("id", "version").agg(F.collect_list(gone).alias("places"), F.count("*").alias("compared"))
+    return counted.groupBy("id", "version").agg(F.collect_list(gone).alias("places"))
 
 
 def _meeting(bands: DataFrame) -> DataFrame:
@@ -150,22 +150,23 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``documents`` with repeated lines cut from the text, and two more columns.
 
-    ``lines_dropped`` counts the cut lines, and ``emptied`` tells that no line of
-    at least five words is left of those the text had; columns of these names are
+    ``lines_dropped`` counts the cut lines, and ``emptied`` tells that only blank
+    lines are left of a text that lost some; columns of these names are
     replaced. Null texts stay null, and lines of fewer words always stay. Rows
     with the same id and text are one document: none loses lines to the other.
     """
     found = saved(repeated_lines(documents, id, text).where("size(places) > 0"), "repeated-lines")
-    key, version, places, compared = (unused(name, documents) for name in ("_id", "_version", "_places", "_compared"))
-    found = found.toDF(key, version, places, compared)
+    key, version, places = (unused(name, documents) for name in ("_id", "_version", "_places"))
+    found = found.toDF(key, version, places)
     same = (documents[id] == found[key]) & (F.xxhash64(documents[text]) == found[version])
     joined = documents.join(found, same, "left")
     kept = F.filter(F.split(joined[text], "\n"), lambda line, place: ~F.array_contains(places, place))
     cut = F.col(places).isNotNull()
+    blank = ~F.exists(kept, lambda line: line.rlike(r"\S"))
     return joined.withColumns(
         {
             text: F.when(cut, F.array_join(kept, "\n")).otherwise(joined[text]),
             dropped: F.when(cut, F.size(F.array_distinct(places))).otherwise(0).cast("long"),
-            emptied: F.when(cut, F.size(places) == F.col(compared)).otherwise(False),
+            emptied: F.when(cut, blank).otherwise(False),
         }
-    ).drop(key, version, places, compared)
+    ).drop(key, version, places)

@@ -62,7 +62,7 @@ def test_repeated_lines_stay_once(spark):
     out = {row.doc_id: row for row in line_dedup.drop_repeated_lines(docs).collect()}
     assert [out[i].text for i in range(7)] == [texts[0], "Short.", texts[2], "\nand this is a new line", None, "", ""]
     assert [out[i].lines_dropped for i in range(7)] == [0, 1, 0, 1, 0, 0, 2]
-    assert [i for i in out if out[i].emptied] == [1, 6]
+    assert [i for i in out if out[i].emptied] == [6]
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -87,7 +87,7 @@ def test_documents_that_share_an_id_lose_only_their_own_lines(spark):
     assert out.columns == [*docs.columns, "lines_dropped", "gone"]
     texts = sorted((row.doc_id or 0, row.text or "", row.lines_dropped, row.gone) for row in out.collect())
     assert texts == sorted(
-        [(0, shared, 0, False), (1, "", 1, True), (2, f"x\n\n{own}", 1, False), (2, own[:90], 0, False), (2, "", 0, False), (3, "z", 1, True), (3, "z", 1, True)]
+        [(0, shared, 0, False), (1, "", 1, True), (2, f"x\n\n{own}", 1, False), (2, own[:90], 0, False), (2, "", 0, False), (3, "z", 1, False), (3, "z", 1, False)]
     )
 
 
