@@ -7,6 +7,8 @@ the first line, by document and place, stays.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -17,8 +19,8 @@ from pyspark.sql import types as T
 from rowaudit.llm.similar_sets import band_keys, mixed, permutations, similar_groups
 from rowaudit.llm.storage import narrowed, saved, unused
 
-#: Lines of fewer words are left alone: they repeat by chance.
-MIN_WORDS = 5
+#: Lines without a letter or digit, such as rules and brackets, carry no content and are left alone.
+_CONTENT = re.compile(r"[^\W_]")
 #: Characters of a shingle: so few that a changed word leaves most of a line's shingles as they were.
 SHINGLE = 5
 #: Least similarity of linked lines in percent.
@@ -48,10 +50,6 @@ def line_shingles(line: str) -> np.ndarray:
     return np.unique(_rolling(codes)).astype(np.uint64) if len(codes) >= SHINGLE else np.empty(0, np.uint64)
 
 
-def _compared(line: str) -> bool:
-    return len(line.split(None, MIN_WORDS)) >= MIN_WORDS
-
-
 def line_key(line: str) -> int:
     """A 64-bit hash that stands for all equal lines; white space at the ends does not count."""
     return xxhash.xxh3_64_intdigest(line.strip().encode()) - 2**63
@@ -91,7 +89,7 @@ def _signed_lines(texts: pd.Series) -> pd.Series:
     chars = 0
     for row, text in enumerate(texts):
         answers.append([])
-        lines = [(row, place, line) for place, line in enumerate((text or "").split("\n")) if _compared(line)]
+        lines = [(row, place, line) for place, line in enumerate((text or "").split("\n")) if _CONTENT.search(line)]
         waiting += lines
         chars += len(text or "")
         if chars >= CHARS_AT_ONCE or row == len(texts) - 1:
@@ -152,7 +150,7 @@ def drop_repeated_lines(
 
     ``lines_dropped`` counts the cut lines, and ``emptied`` tells that only blank
     lines are left of a text that lost some; columns of these names are
-    replaced. Null texts stay null, and lines of fewer words always stay. Rows
+    replaced. Null texts stay null, and lines without letters and digits always stay. Rows
     with the same id and text are one document: none loses lines to the other.
     """
     found = saved(repeated_lines(documents, id, text).where("size(places) > 0"), "repeated-lines")

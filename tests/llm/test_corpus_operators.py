@@ -60,9 +60,9 @@ def test_repeated_lines_stay_once(spark):
     texts = [f"Short.\n{shared}\nOnly here is this one line", f"Short.\n {shared} ", f"{near}\nx", f"{near} more\n\nand this is a new line", None, "", near + "\n" + near]
     docs = spark.createDataFrame([(i, t, 0, 7) for i, t in enumerate(texts)], "doc_id long, text string, key int, copies int")
     out = {row.doc_id: row for row in line_dedup.drop_repeated_lines(docs).collect()}
-    assert [out[i].text for i in range(7)] == [texts[0], "Short.", texts[2], "\nand this is a new line", None, "", ""]
-    assert [out[i].lines_dropped for i in range(7)] == [0, 1, 0, 1, 0, 0, 2]
-    assert [i for i in out if out[i].emptied] == [6]
+    assert [out[i].text for i in range(7)] == [texts[0], "", texts[2], "\nand this is a new line", None, "", ""]
+    assert [out[i].lines_dropped for i in range(7)] == [0, 2, 0, 1, 0, 0, 2]
+    assert [i for i in out if out[i].emptied] == [1, 6]
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -78,6 +78,13 @@ def test_lines_with_a_letter_changed_in_the_middle_are_repeats(spark):
     assert out == {i: i % 2 for i in range(2 * len(pairs))}
 
 
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    texts = ["\u4eca\u5929\u5929\u6c14\u5f88\u597d\nAll rights reserved.\n---", "All rights reserved.\n---\nnew", "\u4eca\u5929\u5929\u6c14\u5f88\u597d\nown"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(docs).collect()}
+    assert out == {0: texts[0], 1: "---\nnew", 2: "own"}
+
+
 def test_documents_that_share_an_id_lose_only_their_own_lines(spark):
     rng = random.Random(9)
     shared, own = some_text(rng, 40), some_text(rng, 40)
