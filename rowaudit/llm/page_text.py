@@ -131,10 +131,11 @@ def read(page: str) -> Iterator[tuple[Element, str | None]]:
 
 
 def best_container(page: str) -> tuple[str, int]:
-    """Path of the deepest container with enough of the running text, and the text's length; links do not count.
+    """Path of the container that holds the article, and the running text's length; links do not count.
 
-    Inside an article or main element that element wins, so that an article in
-    several sections is taken whole.
+    The deepest container with enough of the running text leads to it. Inside an
+    article or main element that element wins, and elsewhere the closest one around
+    it with all running text, so that an article in several sections is taken whole.
     """
     elements: dict[int, Element] = {}
     total = 0
@@ -148,12 +149,15 @@ def best_container(page: str) -> tuple[str, int]:
     if not total:
         return "", 0
     holders = [e for e in elements.values() if e.block and e.inside >= MIN_SHARE * total and e.tag not in ("p", "h1", "h2", "h3", "li")]
-    best = max(holders, key=lambda e: e.path.count("/"))
-    above = best
+    best = above = max(holders, key=lambda e: e.path.count("/"))
+    article = None
     while above:
         if above.tag in ("article", "main"):
-            best = above
+            article = above
         above = above.parent
+    while not article and best.inside < total:
+        best = best.parent
+    best = article or best
     return best.path, total
 
 

@@ -129,6 +129,14 @@ def test_page_text_leaves_out_everything_but_the_article(spark):
     assert page_text.main_text(df.limit(0)).count() == 0
 
 
+def test_page_text_of_several_containers_without_an_article_element():
+    intro, body = "An intro of some words. " * 4, "The body says a little more. " * 5
+    page = f"<body><nav>Home</nav><div class='page'><div class='intro'>{intro}</div><div class='wrap'><div class='body'>{body}</div></div></div></body>"
+    path, _ = page_text.best_container(page)
+    assert path == "/body/div.page"
+    assert page_text.text_at(page, path) == f"{intro.strip()}\n{body.strip()}"
+
+
 def test_a_round_trip_encodes_once_and_agrees_with_encoding_alone(spark):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     coded = odd_frame(spark).select("text", byte_bpe.round_trip(spark, "text", ranks).alias("coded"))
