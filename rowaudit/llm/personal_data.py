@@ -8,6 +8,7 @@ form alone proves little.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,9 +24,9 @@ CONTEXT_KINDS = ("iban", "local_phone", "national_id")
 KINDS = BASE_KINDS + CONTEXT_KINDS
 #: A span is reported from this score on.
 MIN_SCORE = 0.5
-#: What a weak form alone scores, and what a telling word before it adds.
+#: What a weak form alone scores, and what a telling word nearby adds.
 FORM_SCORE, WORD_SCORE = 0.3, 0.4
-#: Characters before a span that are searched for telling words.
+#: Characters on either side of a span that are searched for telling words.
 CONTEXT_CHARS = 40
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,6 +40,10 @@ _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _PHONE_WORDS = re.compile(r"\b(?:phone|tel|telephone|call|mobile|fax|telefon|téléphone|teléfono|handy)\b", re.I)
 _ID_WORDS = re.compile(r"\b(?:ssn|social security|national id|tax id|passport)\b", re.I)
 
+#: What stands between the numbers of a list, and between a word and the number that it introduces.
+_LISTED = re.compile(r"[\s,;/&|]*(?:\b(?:and|or|und|oder|et|ou|y|o)\b)?\s*")
+_INTRODUCED = re.compile(r"[\s:=#.(]*")
+
 
 class Span(NamedTuple):
     kind: str
@@ -78,14 +83,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", at + 1)
 
 
-def _after(words: re.Pattern, form: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
-    """Matches of a form that start within reach of a telling word, left to right."""
-    end = 0
-    for word in words.finditer(text):
-        match = form.search(text, max(end, word.end()), word.end() + 2 * CONTEXT_CHARS)
-        if match and match.start() <= word.end() + CONTEXT_CHARS:
-            end = match.end()
-            yield match.span()
+def _told(words: re.Pattern, form: re.Pattern, text: str) -> Iterator[tuple[int, int, bool]]:
+    """All matches of a form, and whether a telling word is near or introduces the list that they stand in."""
+    spans = [match.span() for match in form.finditer(text)]
+    found = [word.span() for word in words.finditer(text)] if spans else []
+    starts, ends = [start for start, _ in found], [end for _, end in found]
+    told, last = False, 0
+    for place, (start, end) in enumerate(spans):
+        told = told and _LISTED.fullmatch(text, last, start) is not None
+        before, after = bisect_right(ends, start) - 1, bisect_left(starts, end)
+        told |= before >= 0 and start - ends[before] <= CONTEXT_CHARS
+        near = told
+        if not near and after < len(found) and starts[after] - end <= CONTEXT_CHARS:
+            # A word right before the next number speaks of that one.
+            following = spans[place + 1][0] if place + 1 < len(spans) else -1
+            near = following < ends[after] or _INTRODUCED.fullmatch(text, ends[after], following) is None
+        yield start, end, near
+        last = end
 
 
 def _scored(text: str) -> Iterator[tuple[Span, float]]:
@@ -102,9 +116,11 @@ def _scored(text: str) -> Iterator[tuple[Span, float]]:
             yield Span("phone", *match.span()), 1.0
     for match in _IBAN.finditer(text):
         yield Span("iban", *match.span()), 0.9 * passes_mod97(match[0].replace(" ", ""))
-    for start, end in _after(_PHONE_WORDS, _LOCAL_PHONE, text):
-        yield Span("local_phone", start, end), FORM_SCORE + WORD_SCORE * (7 <= len(_digits(text[start:end])) <= 12)
-    for start, end in _after(_ID_WORDS, _NATIONAL_ID, text):
+    national = {(start, end): None for start, end, near in _told(_ID_WORDS, _NATIONAL_ID, text) if near}
+    for start, end, near in _told(_PHONE_WORDS, _LOCAL_PHONE, text):
+        if (start, end) not in national:
+            yield Span("local_phone", start, end), FORM_SCORE + WORD_SCORE * (near and 7 <= len(_digits(text[start:end])) <= 12)
+    for start, end in national:
         yield Span("national_id", start, end), FORM_SCORE + WORD_SCORE
 
 

@@ -87,6 +87,19 @@ def test_personal_data_spans():
     assert personal_data.find_spans(None) == [] == personal_data.find_spans("a" * 200_000 + "1" * 200_000)
 
 
+def test_telling_words_on_either_side_and_before_lists():
+    # All numbers are made up for the test.
+    def found(text):
+        return [(span.kind, text[span.start : span.end]) for span in personal_data.find_spans(text)]
+
+    listed = [f"{100 + i}-45-6789" for i in range(9)]
+    assert found("SSN: " + ", ".join(listed)) == [("national_id", value) for value in listed]
+    assert found("123-45-6789 is my SSN") == [("national_id", "123-45-6789")]
+    assert found("030 1234 5678 is my phone") == [("local_phone", "030 1234 5678")]
+    assert found("SSN 123-45-6789, phone 030 1234 5678") == [("local_phone", "030 1234 5678"), ("national_id", "123-45-6789")]
+    assert found("Part 123-45-6789 is sold out") == []
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(alphabet="a1@.-+ ()_%", max_size=60))
 def test_emails_and_addresses_match_the_plain_patterns(text):
