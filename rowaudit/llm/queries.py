@@ -9,23 +9,30 @@ environment variable TOKENIZER_DIR names, unless another is given.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit.llm import (
     byte_bpe,
+    byte_model,
     decontamination,
     language_id,
     line_dedup,
+    merkle_manifest,
     page_text,
     personal_data,
     shingle_join,
+    spelling_variants,
     text_quality,
     token_counts,
     vector_dedup,
 )
 
+#: Characters of a word that is looked up for spelling variants, at least.
+MIN_WORD = 7
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -116,3 +123,49 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document without the lines that stand in an earlier one already."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(documents)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash-tree proof of every document, and whether it still verifies.
+
+    As a trial of the proofs, one document in five is checked as if its text had been lower-cased.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    documents = _table(spark, folder, "documents").select(columns)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = documents.select(
+        F.col("source").alias("tree"),
+        F.col("doc_id").alias("id"),
+        merkle_manifest.row_hash(columns).alias("hash"),
+        F.when(tampered, merkle_manifest.row_hash(columns, {"text": lowered})).alias("found"),
+    )
+    return merkle_manifest.prove(merkle_manifest.build(leaves)).withColumnRenamed("id", "doc_id")
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with their usual spelling.
+
+    As a trial, a known share of the occurrences (by the hash of document and word) loses one character first.
+    """
+    run = F.explode(F.regexp_extract_all("text", F.lit(f"([A-Za-zÀ-ÿ]{{{MIN_WORD},}})")))
+    words = _table(spark, folder, "documents").select("doc_id", run.alias("run"))
+    lowered = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    words = words.select(lowered.alias("run"), F.crc32(F.concat_ws(":", "doc_id", lowered)).alias("hash"))
+    at = (F.col("hash") % F.char_length("run")).cast("int")
+    shortened = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.char_length("run")))
+    spelled = words.select(F.when(F.col("hash") % 31 == 0, shortened).otherwise(F.col("run")).alias("word"))
+    counted = spelled.groupBy("word").agg(F.count("*").alias("n")).where((F.char_length("word") >= MIN_WORD) & (F.col("n") >= 2))
+    return spelling_variants.group_variants(counted).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a byte model learned from six sevenths of them.
+
+    The rest, marked ``held_out``, shows how well the model predicts new text.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    documents = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text", (~held_out).alias("learn"))
+    scored = byte_model.score_texts(documents)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("learn")).alias("held_out"), *columns)
