@@ -31,6 +31,9 @@ SPREAD = 4096
 #: Setting of the number of rows that a recursive query may return.
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
+#: Columns of ``prove``, for ids that are numbers.
+PROOFS = "id long, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
+
 CLIMB_SQL = f"""
 WITH RECURSIVE climb AS (
   SELECT run, node, size, folded, '' AS passed, subroot FROM {{starts}}
@@ -174,11 +177,11 @@ def prove(manifest: Manifest) -> DataFrame:
         now = F.coalesce(member["found"], member["hash"])
         return F.when(alone, now).otherwise(_digest(F.concat(before, now, after)))
 
-    starts = runs.select(
+    starts = runs.withColumn("folded", F.transform("members", folded)).select(
         F.col("node").alias("run"),
         "node",
         F.when(F.col("size") > 1, F.col("size")).otherwise(manifest.groups).alias("size"),
-        F.transform("members", folded).alias("folded"),
+        "folded",
         F.when(F.col("size") == 1, F.col("hash")).alias("subroot"),
     )
     limit = spark.conf.get(ROW_LIMIT)

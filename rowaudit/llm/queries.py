@@ -140,7 +140,10 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         merkle_manifest.row_hash(columns).alias("hash"),
         F.when(tampered, merkle_manifest.row_hash(columns, {"text": lowered})).alias("found"),
     )
-    return merkle_manifest.prove(merkle_manifest.build(leaves)).withColumnRenamed("id", "doc_id")
+    manifest = merkle_manifest.build(leaves)
+    if manifest is None:
+        return spark.createDataFrame([], merkle_manifest.PROOFS).withColumnRenamed("id", "doc_id")
+    return merkle_manifest.prove(manifest).withColumnRenamed("id", "doc_id")
 
 
 def word_variants(spark: SparkSession, folder: str) -> DataFrame:
