@@ -15,7 +15,7 @@ and these meet its texts again with their costs.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from rowaudit.llm.storage import saved
 #: Bytes of the longest context; 7 at most, so that a context and its next byte fit a long.
 ORDER = 5
 #: Bytes of the texts of a block, about.
-BLOCK_BYTES = 2**24
+BLOCK_BYTES = 2**25
 #: Bytes of text whose contexts a task counts at once.
 SLICE_BYTES = 2**22
 #: Ends a text, and fills the context at its start. No word holds it.
@@ -91,18 +91,42 @@ def _count_block(order: int):
     return count
 
 
+def _lookup(keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Finds the values of many keys at once; all of them must be among ``keys``.
+
+    A hash table of one key a slot finds most. Keys whose slot another one took are searched for.
+    """
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    bits = max(1, int(len(keys)).bit_length() + 2)
+
+    def slots(wanted: np.ndarray) -> np.ndarray:
+        return (wanted.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
+
+    taken = np.zeros(2**bits, np.int32)
+    taken[slots(keys)] = np.arange(len(keys))
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        at = taken[slots(wanted)]
+        others = np.flatnonzero(keys[at] != wanted)
+        at[others] = np.searchsorted(keys, wanted[others])
+        return values[at]
+
+    return find
+
+
 def _score_block(order: int, tokens: int, kinds: int):
     """Scores the texts of a block with the counts of its words and the costs of its grams."""
 
     def score(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
         is_word = values["gram"].isna()
         counts = dict(zip(values.loc[is_word, "word"], values.loc[is_word, "value"], strict=True))
-        grams = values[~is_word].sort_values("gram")
-        keys, costs = grams["gram"].to_numpy("int64"), grams["value"].to_numpy()
+        cost_of = _lookup(values.loc[~is_word, "gram"].to_numpy("int64"), values.loc[~is_word, "value"].to_numpy())
+        del values
         rows = []
         for text in texts["text"]:
             words = _words(text)
-            cost = costs[np.searchsorted(keys, _grams([words], order))].sum()
+            cost = cost_of(_grams([words], order)).sum()
             seen = np.array([counts[word] for word in [*words, b""]])
             rows.append((len(seen), int((seen > 0).sum()), np.log10((seen + 1) / (tokens + kinds + 1)).sum(), cost))
         scores = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"], index=texts.index)
