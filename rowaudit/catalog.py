@@ -30,7 +30,7 @@ from rowaudit.operators import checks
 from rowaudit.operators import audit
 from rowaudit.operators.audit import classify, label_tiers
 from rowaudit.operators.numbering import number_rows
-from rowaudit.plans import jobs, refresh, reports, review
+from rowaudit.plans import causes, jobs, prices, refresh, reports, review
 from rowaudit.session import new_run_folder, path_exists
 from rowaudit.sources import synthetic
 from rowaudit.sources import tables as io
@@ -42,6 +42,7 @@ from rowaudit.sources.schemas import (
     TIER_QUARANTINE,
 )
 from rowaudit.streaming import audit_stream as streams
+from rowaudit.streaming import repeats
 
 
 def _tables(spark: SparkSession, folder: str) -> io.SalesTables:
@@ -506,6 +507,45 @@ def sampled_health_estimate(spark: SparkSession, folder: str, fraction: float =
     return reports.sampled_health_estimate(t.clean(), t.quarantine(), fraction=fraction, seed=seed)
 
 
+# ---------------------------------------------------------------- causes
+
+
+def resubmission_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For each quarantined row, the same buyer's next valid staged sale of the same product."""
+    t = _tables(spark, folder)
+    return review.resubmission_matches(t.raw(), t.quarantine())
+
+
+def failure_drivers(spark: SparkSession, folder: str, least_rows: int = 20, deviations: int = 5) -> DataFrame:
+    """Combinations of product, domain, weekday and hour in which staged sales fail unusually often."""
+    return causes.failure_drivers(_tables(spark, folder).raw(), least_rows, deviations)
+
+
+def reason_change_points(spark: SparkSession, folder: str, penalty: float | None = None) -> DataFrame:
+    """Periods in which each reason's share of the staged sales stays alike."""
+    return causes.reason_change_points(_tables(spark, folder).raw(), penalty)
+
+
+def audit_sample(spark: SparkSession, folder: str, size: int = 1000, seed: int = 42) -> DataFrame:
+    """A weighted sample of ``size`` sales per tier and reason, from which auditors can estimate revenue."""
+    t = _tables(spark, folder)
+    return review.audit_sample(t.clean(), t.quarantine(), size, seed)
+
+
+def price_quantiles_by_period(
+    spark: SparkSession, folder: str, first: dt.date | None = None, last: dt.date | None = None, summaries: str | None = None
+) -> DataFrame:
+    """Each product's usual price range from the ``first`` to the ``last`` day (all days by default).
+
+    The answer comes from daily summaries in the folder ``summaries``. They are written
+    first if it doesn't exist yet, or to a new folder if none is given.
+    """
+    summaries = summaries or new_run_folder(spark, "daily-prices")
+    if not path_exists(spark, posixpath.join(summaries, "_SUCCESS")):
+        prices.daily_prices(_tables(spark, folder).clean()).write.parquet(summaries)
+    return prices.price_quantiles(spark.read.schema(prices.DAILY_PRICES).parquet(summaries), first, last)
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -577,6 +617,15 @@ def stream_reason_frequencies(spark: SparkSession, folder: str, target: str | No
     return counts.select("Rejection_Reason", "Rows")
 
 
+def stream_repeated_ids(spark: SparkSession, folder: str, days: int = 7, target: str | None = None) -> DataFrame:
+    """Streamed sales whose id was staged at most ``days`` before. A later call with the same target goes on from there."""
+    run = target or new_run_folder(spark, "stream-repeats")
+    sink, checkpoint = posixpath.join(run, "sink"), posixpath.join(run, "checkpoint")
+    _run_stream(repeats.start_reports(repeats.repeated_ids(_staging_stream(spark, folder), dt.timedelta(days=days)), sink, checkpoint))
+    empty = spark.createDataFrame([], repeats.REPORTS)
+    return spark.read.schema(empty.schema).parquet(sink) if path_exists(spark, sink) else empty
+
+
 # ---------------------------------------------------------------- test data
 
 

@@ -15,6 +15,8 @@ from rowaudit.functions.measures import abs_sale_value, money
 from rowaudit.functions.rules import EMAIL_PATTERN, MALFORMED_EMAIL, first_failure, not_matching, sales_rules
 from rowaudit.operators.audit import REASON
 from rowaudit.operators.checks import VERDICT_SQL
+from rowaudit.operators.following import next_of_same_key
+from rowaudit.operators.sampling import priority_sample
 from rowaudit.session import saved
 
 
@@ -138,6 +140,60 @@ FROM v WINDOW w AS (PARTITION BY Rejection_Reason ORDER BY Blocked_Value DESC NU
 """
 
 
+def resubmission_matches(raw: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """For each quarantined row, the next valid staged sale of the same product to the same buyer.
+
+    Such a sale was most likely entered again, so nobody needs to repair the row. Of
+    several at one time the smallest id counts, then the latest staged, the smallest
+    quantity and the smallest price. Rows without buyer, product or date, or with a
+    malformed address, have no match and take no part in the search.
+    """
+    by, time = ["Customer_Email", "Product_Name"], "Transaction_Date"
+    newest_first = F.expr("TIMESTAMP_NTZ '9999-12-31 00:00:00'") - F.col("Staged_At")
+    match = F.struct("Transaction_ID", newest_first.alias("age"), "Quantity", "Unit_Price").alias("next")
+    valid = raw.where(first_failure(sales_rules()).isNull()).select(*by, time, match)
+    rows = quarantine.select("Quarantine_ID", REASON, *by, time)
+    searchable = ~not_matching("Customer_Email", EMAIL_PATTERN) & F.col("Product_Name").isNotNull() & F.col(time).isNotNull()
+    # The date of the match is part of it, so that it comes back with the row.
+    valid = valid.withColumn("next", F.struct("next.*", F.col(time).alias("date")))
+    found = next_of_same_key(rows.where(searchable), valid, by, time)
+    found = found.unionByName(rows.where(~searchable), allowMissingColumns=True)
+    return found.select(
+        "Quarantine_ID",
+        REASON,
+        F.col("next.Transaction_ID").alias("Match_ID"),
+        F.col("next.date").alias("Match_Date"),
+        F.col("next.Quantity").alias("Match_Quantity"),
+        F.col("next.Unit_Price").alias("Match_Unit_Price"),
+    )
+
+
+RESUBMISSION_MATCHES_SQL = f"""
+WITH valid AS (SELECT * FROM raw_sales WHERE {VERDICT_SQL} IS NULL),
+ranked AS (
+  SELECT q.Quarantine_ID, v.*, row_number() OVER (
+           PARTITION BY q.Quarantine_ID
+           ORDER BY v.Transaction_Date, v.Transaction_ID, v.Staged_At DESC, v.Quantity, v.Unit_Price) AS place
+  FROM quarantine_sales q JOIN valid v ON v.Customer_Email = q.Customer_Email AND v.Product_Name = q.Product_Name
+       AND v.Transaction_Date >= q.Transaction_Date)
+SELECT q.Quarantine_ID, q.Rejection_Reason, r.Transaction_ID AS Match_ID, r.Transaction_Date AS Match_Date,
+       r.Quantity AS Match_Quantity, r.Unit_Price AS Match_Unit_Price
+FROM quarantine_sales q LEFT JOIN ranked r ON r.Quarantine_ID = q.Quarantine_ID AND r.place = 1
+"""
+
+
+def audit_sample(clean: DataFrame, quarantine: DataFrame, size: int = 1000, seed: int = 42) -> DataFrame:
+    """``size`` sales of the clean tier and of each reason, valuable ones more likely.
+
+    ``Weight`` is the revenue that a drawn sale stands for. Its sum over any product, day or
+    buyer estimates the revenue of all their sales without bias.
+    """
+    columns = ["Tier", "Row_ID", REASON, "Value"]
+    tiers = clean.select(F.lit("clean").alias("Tier"), F.col("Clean_ID").alias("Row_ID"), F.lit(None).cast("string").alias(REASON), abs_sale_value().alias("Value"))
+    tiers = tiers.unionByName(quarantine.select(F.lit("quarantine").alias("Tier"), F.col("Quarantine_ID").alias("Row_ID"), REASON, abs_sale_value().alias("Value")))
+    return priority_sample(tiers, ["Tier", REASON], ["Row_ID"], "Value", size, seed).select(*columns, "Weight")
+
+
 def _status(clean: str, quarantine: str) -> Column:
     good, bad = F.col(clean) > 0, F.col(quarantine) > 0
     return F.when(good & bad, "mixed").when(good, "clean").when(bad, "quarantine").otherwise("absent")

@@ -108,3 +108,30 @@ def test_registered_streams_resume_and_accept_empty_staging(spark, tmp_path):
         assert catalog.stream_audit(spark, folder, target=f"{target}-audit").count() == 20 * calls
         counted = catalog.stream_reason_frequencies(spark, folder, target=f"{target}-reasons")
         assert sum(row["Rows"] for row in counted.collect()) == 20 * calls
+
+
+def test_repeated_ids_are_reported_once_over_restarts(spark, tmp_path):
+    import datetime as dt
+
+    from rowaudit import catalog
+    from tests.rows import raw_row
+
+    start = dt.datetime(2025, 1, 1)
+
+    def staged(*rows):
+        return raw_frame(spark, [raw_row(Transaction_ID=i, Staged_At=start + dt.timedelta(days=day)) for i, day in rows])
+
+    folder, target = str(tmp_path / "sales"), str(tmp_path / "run")
+    staging = f"{folder}/raw_sales.parquet"
+    batches = [[(1, 0), (1, 0), (2, 0), (None, 0), (None, 0), (3, 1)], [(1, 7), (2, 7.5), (3, 2), (4, 8)], [(1, 14.5), (4, 9), (4, 15.9), (2, 14.5)]]
+    seen, want = {}, Counter()
+    for batch in batches:
+        for id, day in sorted(((i, d) for i, d in batch if i is not None), key=lambda row: row[1]):
+            if id in seen and day - seen[id] <= 7:
+                want[id, start + dt.timedelta(days=day), start + dt.timedelta(days=seen[id])] += 1
+            seen[id] = day
+        staged(*batch).write.mode("append").parquet(staging)
+        for _ in range(2):
+            found = catalog.stream_repeated_ids(spark, folder, target=target).collect()
+            assert Counter(tuple(row) for row in found) == want
+    assert len(want) == 6
