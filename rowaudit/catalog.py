@@ -5,7 +5,8 @@ Each function takes a SparkSession and a folder holding ``raw_sales``,
 whole tables and returns its result as a DataFrame. Jobs that write (publish,
 export, stage, stream) put their output in a fresh folder under the
 cluster's shared ``spark.checkpoint.dir``, or in the ``target`` that they are
-given, and return what they read back. A target that an audit published to can
+given, and return what they read back. They can be repeated into one target;
+``sources.outputs.latest_output`` tells where the files of the last complete run are. A target that an audit published to can
 be passed to every report in place of the folder.
 
 Jobs that stamp a processing time use the time the job is started unless a
@@ -34,6 +35,7 @@ from rowaudit.plans import causes, jobs, prices, refresh, reports, review
 from rowaudit.session import new_run_folder, path_exists
 from rowaudit.sources import synthetic
 from rowaudit.sources import tables as io
+from rowaudit.sources.outputs import new_output
 from rowaudit.sources.schemas import (
     PUBLISHED_TIERS,
     RAW_SALES,
@@ -87,9 +89,9 @@ def conform_or_reject(spark: SparkSession, folder: str, target: str | None = Non
     Writes both outputs below ``target`` (a new folder by default) and reads them back.
     """
     routed = checks.route_by_width(_tables(spark, folder).raw(), RAW_SALES)
-    target = target or new_run_folder(spark, "conform")
-    routed.write.partitionBy("Output").parquet(target)
-    return spark.read.schema(routed.schema).parquet(target).select(*routed.columns)
+    with new_output(spark, target or new_run_folder(spark, "conform")) as run:
+        routed.write.partitionBy("Output").parquet(run)
+    return spark.read.schema(routed.schema).parquet(run).select(*routed.columns)
 
 
 def width_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +310,8 @@ def audit_and_report(
     audit_run(spark, folder, run_time, target)
     t = _tables(spark, target if io.TierStore(spark, target).exists() else folder)
     clean, quarantine = t.clean(), t.quarantine()
-    refresh.write_reports(raw, clean, quarantine, out or new_run_folder(spark, "reports"))
+    with new_output(spark, out or new_run_folder(spark, "reports")) as run:
+        refresh.write_reports(raw, clean, quarantine, run)
     return refresh.refresh_summary(raw, clean, quarantine)
 
 
@@ -333,9 +336,9 @@ def dashboard_snapshot(spark: SparkSession, folder: str, out: str | None = None)
     """
     t = _tables(spark, folder)
     clean, quarantine = t.clean(), t.quarantine()
-    out = out or new_run_folder(spark, "dashboard")
-    reports.reason_frequencies(quarantine).write.parquet(posixpath.join(out, "reason_frequencies"))
-    io.export_csv({TIER_CLEAN: clean, TIER_QUARANTINE: quarantine}, out)
+    with new_output(spark, out or new_run_folder(spark, "dashboard")) as run:
+        reports.reason_frequencies(quarantine).write.parquet(posixpath.join(run, "reason_frequencies"))
+        io.export_csv({TIER_CLEAN: clean, TIER_QUARANTINE: quarantine}, run)
     return reports.health_summary(clean, quarantine)
 
 
@@ -360,11 +363,11 @@ def steward_worklists(spark: SparkSession, folder: str, target: str | None = Non
     and their rows in order of priority.
     """
     worklists = review.steward_worklists(_tables(spark, folder).quarantine())
-    target = target or new_run_folder(spark, "worklists")
     order = ["Worklist", "Priority", "Quarantine_ID"]
     listed = worklists.withColumn("Worklist", F.col("Rejection_Reason")).repartitionByRange(*order).sortWithinPartitions(*order)
-    listed.write.partitionBy("Worklist").parquet(target)
-    return spark.read.schema(worklists.schema).parquet(target).select(*worklists.columns)
+    with new_output(spark, target or new_run_folder(spark, "worklists")) as run:
+        listed.write.partitionBy("Worklist").parquet(run)
+    return spark.read.schema(worklists.schema).parquet(run).select(*worklists.columns)
 
 
 # ---------------------------------------------------------------- reports

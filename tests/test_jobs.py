@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowaudit import catalog
 from rowaudit.plans import jobs
 from rowaudit.sources import tables as io
+from rowaudit.sources.outputs import latest_output
 from rowaudit.sources.schemas import SALES_COLUMNS
 from tests.compare import norm
 from tests.conftest import data_folder
@@ -187,6 +188,7 @@ def test_dashboard_snapshot_writes_side_outputs(spark):
     out = os.path.join(_scratch(), "dashboard")
     health = catalog.dashboard_snapshot(spark, data_folder("sf0.001"), out=out).first()
     assert health["Active_Rules"] == 4
+    out = latest_output(spark, out)
     reasons = spark.read.parquet(os.path.join(out, "reason_frequencies"))
     assert reasons.agg(F.sum("Frequency")).first()[0] == health["Total_Quarantine"]
     assert io.read_csv_export(spark, out, "clean").count() == health["Total_Clean"]

@@ -4,8 +4,11 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from rowaudit import catalog
-from rowaudit.plans import review
+from rowaudit.plans import refresh, review
+from rowaudit.sources.outputs import latest_output
 from tests.rows import clean_frame, clean_row, edge_rows, quarantine_frame, quarantine_row, raw_frame
 
 KNOWN = ["anna@shop.org", "anne@shop.org", "bob@shop.org", "b\xf6b@shop.org", "aa@b.co\n", "zoe@shop.org"]
@@ -46,6 +49,7 @@ def test_worklist_files_follow_the_priorities(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="run-"), "lists")
     rows = {r.Quarantine_ID: (r.Priority, r.Value_So_Far) for r in catalog.steward_worklists(spark, folder, target).collect()}
     assert rows == {4: (1, 70), 0: (2, 130), 3: (2, 130), 1: (4, 140), 2: (5, 140), 5: (5, 140)}
+    target = latest_output(spark, target)
     (worklist,) = [name for name in os.listdir(target) if name.startswith("Worklist=")]
     files = sorted(name for name in os.listdir(os.path.join(target, worklist)) if name.endswith(".parquet"))
     stored = [r.Quarantine_ID for name in files for r in spark.read.parquet(os.path.join(target, worklist, name)).collect()]
@@ -57,7 +61,7 @@ def test_refresh_without_staged_rows_reports_the_stored_tiers(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "reports")
     row = catalog.audit_and_report(spark, folder, out=out).first()
     assert tuple(row) == (0, 1, 1, 50, "CRITICAL", 10, 30, 30)
-    assert len(os.listdir(out)) == 15
+    assert len(os.listdir(latest_output(spark, out))) == 15
     assert catalog.backfill_daily_runs(spark, folder).isEmpty()
 
 
@@ -67,3 +71,28 @@ def test_a_repeated_backfill_stores_every_row_once(spark):
     first = catalog.backfill_daily_runs(spark, folder, target).collect()
     assert catalog.backfill_daily_runs(spark, folder, target).collect() == first
     assert catalog.scan_tiers(spark, target).count() == len(edge_rows()) == first[-1].Total_Clean + first[-1].Total_Quarantine
+
+
+def test_jobs_can_be_repeated_into_one_folder(spark, tmp_path, monkeypatch):
+    folder = small_folder(spark, edge_rows(), [clean_row(1)], [quarantine_row(1, "Malformed Email", Quantity=3)])
+    jobs = {
+        "dashboard": lambda out: catalog.dashboard_snapshot(spark, folder, out),
+        "conformed": lambda out: catalog.conform_or_reject(spark, folder, out),
+        "worklists": lambda out: catalog.steward_worklists(spark, folder, out),
+        "refresh": lambda out: catalog.audit_and_report(spark, folder, target=f"{out}-tiers", out=out),
+    }
+    for name, job in jobs.items():
+        out = str(tmp_path / name)
+        first = sorted(job(out).collect(), key=str)
+        before = latest_output(spark, out)
+        assert sorted(job(out).collect(), key=str) == first
+        assert latest_output(spark, out) != before
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    last = latest_output(spark, str(tmp_path / "refresh"))
+    monkeypatch.setattr(refresh, "write_reports", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs["refresh"](str(tmp_path / "refresh"))
+    assert latest_output(spark, str(tmp_path / "refresh")) == last
