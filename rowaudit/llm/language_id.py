@@ -28,7 +28,7 @@ REMEMBERED_RUNS = 250_000
 #: Characters that are looked up together, which bounds memory for any mix of text lengths.
 CHARS_AT_ONCE = 4_000_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_WORDS = re.compile(r"[^\W\d_]+")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -171,27 +171,38 @@ def train(
 
 
 def letter_runs(text: str) -> list[str]:
-    return _LETTERS.findall(text.lower())
+    """Runs of letters in lower case. Other characters that Python counts as word characters, such as "½", part them."""
+    runs = _WORDS.findall(text.lower())
+    if all(map(str.isalpha, runs)):
+        return runs
+    return [part for run in runs for part in "".join(c if c.isalpha() else " " for c in run).split()]
 
 
 def fit(
     labelled: DataFrame, text: str = "text", language: str = "lang", documents: int = 300, runs: int = 8_000
-) -> LanguageModel:
+) -> LanguageModel | None:
     """Train on a bounded sample: at most ``documents`` texts and ``runs`` distinct words of each language.
 
     Rows with a null language or text are not used. The sample follows hashes
-    of the texts, so it does not depend on how the table is stored.
+    of the texts, so it does not depend on how the table is stored. Long words are read
+    in parts. Without any labelled text there is no model.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
     by_hash = Window.partitionBy("language").orderBy(F.xxhash64("text"), "text")
     chosen = known.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents)
     words = chosen.select("language", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
+    starts = F.sequence(F.lit(1), F.char_length("word"), F.lit(MAX_RUN))
+    words = words.select("language", F.explode(F.transform(starts, lambda start: F.substring("word", start, F.lit(MAX_RUN)))).alias("word"))
     by_word = Window.partitionBy("language").orderBy(F.xxhash64("word"), "word")
     rows = words.distinct().withColumn("place", F.row_number().over(by_word)).where(F.col("place") <= runs)
-    sample = rows.select("language", F.left("word", F.lit(MAX_RUN)).alias("word")).orderBy("language", "word").collect()
+    sample = [(part, row.language) for row in rows.orderBy("language", "word").collect() for part in _parts(row.word.encode())]
     if not sample:
-        raise ValueError("no labelled text to learn languages from")
-    return train([row.word.encode()[:MAX_RUN] for row in sample], [row.language for row in sample])
+        return None
+    return train(*map(list, zip(*sample, strict=True)))
+
+
+def _parts(run: bytes) -> list[bytes]:
+    return [run[i : i + MAX_RUN] for i in range(0, len(run), MAX_RUN)]
 
 
 class _Runs(dict):
@@ -218,7 +229,7 @@ class Labeller:
         new = [run.encode() for run in list(self._numbers)[len(self._sums) :]]
         if not new:
             return
-        parts = [run[i : i + MAX_RUN] for run in new for i in range(0, len(run), MAX_RUN)]
+        parts = [part for run in new for part in _parts(run)]
         starts = np.cumsum([0] + [-(-len(run) // MAX_RUN) for run in new[:-1]])
         sums = np.add.reduceat(self.model.sums(parts), starts, axis=0)
         lengths = np.fromiter(map(len, new), "f4", len(new))
@@ -248,11 +259,13 @@ class Labeller:
         return self.model.languages[best], min(1.0, float(total[best] / total[-1]))
 
 
-def language(spark: SparkSession, text: str | Column, model: LanguageModel) -> Column:
+def language(spark: SparkSession, text: str | Column, model: LanguageModel | None) -> Column:
     """A struct of ``lang_pred`` and ``score``, its mean probability over all positions.
 
-    Null texts and texts without letters give ``und`` with score 0.
+    Null texts and texts without letters give ``und`` with score 0, and so do all without a model.
     """
+    if model is None:
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared, key = spark.sparkContext.broadcast(model), uuid.uuid4().hex
 
     @F.pandas_udf("lang_pred string, score double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,16 +29,24 @@ _INLINE = frozenset(
 )
 _BOILERPLATE_TAGS = frozenset("nav footer aside form button select menu dialog head".split())
 _BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
-#: Words in class and id names that mark what is not the article.
-_BOILERPLATE_NAMES = frozenset(
-    "ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer"
+#: Names of classes and ids that mark reader comments, and others that mark what is not the article.
+_COMMENTS = frozenset("comment comments disqus reply replies responses".split())
+_BOILERPLATE_NAMES = _COMMENTS | frozenset(
+    "ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies disclaimer footer"
     " gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination pager popup promo promoted promotion"
-    " recommended related reply replies responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " recommended related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+)
+#: Words that may stand beside them in a name. With any other word, as in ``has-sidebar``, it says something else.
+_PLACES = frozenset(
+    "area bar block bottom box container first global header inner item items label last left link links list local main mobile outer page"
+    " primary right secondary section site slot thread top unit wrap wrapper".split()
 )
 #: Tags whose start ends an open paragraph.
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
+#: Elements inside which a paragraph outside them stays open.
+_KEEPS_PARAGRAPH = (_ENDS_PARAGRAPH - {"p"}) | {"td", "th", "button"}
 #: For tags that may stay unclosed: which open ones their next start closes, and what keeps it from doing so.
 _CLOSES_LIKE = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -60,139 +68,175 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "path", "skipped", "block", "inside", "parent")
+    """An open tag. ``skipped``: no part of the article; ``named``: so its name says."""
+
+    __slots__ = ("tag", "label", "parent", "depth", "skipped", "named", "block", "article", "inside", "held")
 
-    def __init__(self, tag: str, label: str, skipped: bool, parent: Element | None):
-        self.tag, self.parent = tag, parent
-        self.path = f"{parent.path}/{label}" if parent else label
-        self.skipped = skipped or (parent is not None and parent.skipped)
+    def __init__(self, tag: str, parent: Element | None = None):
+        self.tag = self.label = tag
+        self.parent = parent
+        self.depth = parent.depth + 1 if parent else 0
+        self.skipped = parent.skipped if parent else False
+        self.named = False
         self.block = tag not in _INLINE
-        self.inside = 0
+        self.article = tag in ("article", "main") or (parent.article if parent else False)
+        self.inside = self.held = 0
+
 
+def _marks_boilerplate(name: str) -> bool:
+    words = set(_WORDS.findall(name))
+    return not words.isdisjoint(_BOILERPLATE_NAMES) and words <= _BOILERPLATE_NAMES | _PLACES
 
-def _opened(tag: str, attributes: str, parent: Element | None) -> Element:
-    label, skipped, in_article = tag, tag in _BOILERPLATE_TAGS, False
-    if tag == "header":
-        above = parent
-        while above and not in_article:
-            in_article, above = above.tag in ("article", "main"), above.parent
-        skipped = not in_article
+
+def _opened(tag: str, attributes: str, parent: Element) -> Element:
+    element = Element(tag, parent)
+    element.skipped |= tag in _BOILERPLATE_TAGS or (tag == "header" and not parent.article)
     if attributes and tag not in ("html", "body"):
         for name, *values in _NAMES.findall(attributes):
-            value = "".join(values)
+            value = "".join(values).lower()
             if name.lower() == "role":
-                skipped |= value.strip().lower() in _BOILERPLATE_ROLES
+                element.skipped |= value.strip() in _BOILERPLATE_ROLES
                 continue
-            skipped |= not _BOILERPLATE_NAMES.isdisjoint(_WORDS.findall(value.lower()))
+            marks = [part for part in value.split() if _marks_boilerplate(part)]
+            element.named |= bool(marks)
+            element.skipped |= any(not _COMMENTS.isdisjoint(_WORDS.findall(part)) for part in marks)
             if name.lower() == "class" and value.split():
-                label = f"{tag}.{re.sub('[0-9]+', '#', value.split()[0])}"
-        skipped |= _HIDDEN.search(attributes) is not None
-    return Element(tag, label, skipped, parent)
+                first = "".join(values).split()[0].replace("/", ":")
+                element.label = f"{tag}.{re.sub('[0-9]+', '#', first)}"
+        element.skipped |= _HIDDEN.search(attributes) is not None
+    return element
 
 
-def _close(stack: list[Element], tags: set[str], barriers: set[str]) -> None:
-    for place in range(len(stack) - 1, 0, -1):
-        if stack[place].tag in tags:
-            del stack[place:]
-            return
-        if stack[place].tag in barriers:
-            return
+class _Open:
+    """The elements open at a place of the page, with the places of each tag among them."""
 
+    def __init__(self) -> None:
+        self.stack = [Element("")]
+        self.places: dict[str, list[int]] = {}
 
-def read(page: str) -> Iterator[tuple[Element, str | None]]:
-    """Pieces of text with the element that holds them; None in place of text where a block starts or ends.
+    def push(self, element: Element) -> None:
+        self.places.setdefault(element.tag, []).append(len(self.stack))
+        self.stack.append(element)
 
-    Copes with unclosed and misnested tags the way browsers do: a paragraph ends
-    where a block starts, and an end tag without a start counts for nothing.
-    """
-    stack, done = [Element("", "", False, None)], 0
-    for markup in _MARKUP.finditer(page):
-        if markup.start() > done:
-            yield stack[-1], page[done : markup.start()]
-        done = markup.end()
-        tag = (markup["tag"] or "").lower()
-        if not tag:
-            continue
-        if tag not in _INLINE:
-            yield stack[-1], None
-        elif tag == "br":
-            yield stack[-1], " "
-        if markup["close"]:
-            if any(element.tag == tag for element in stack):
-                _close(stack, {tag}, set() if tag not in _INLINE else _ENDS_PARAGRAPH - {tag})
-        elif tag not in _VOID:
-            if tag in _ENDS_PARAGRAPH:
-                _close(stack, {"p"}, {"table", "td", "th", "button"} | (_ENDS_PARAGRAPH - {"p"}))
-            elif tag in _CLOSES_LIKE:
-                _close(stack, *_CLOSES_LIKE[tag])
-            stack.append(_opened(tag, markup["attributes"], stack[-1]))
-    if done < len(page):
-        yield stack[-1], page[done:]
-
-
-def best_container(page: str) -> tuple[str, int]:
-    """Path of the container that holds the article, and the running text's length; links do not count.
-
-    The deepest container with enough of the running text leads to it. Inside an
-    article or main element that element wins, and elsewhere the closest one around
-    it with all running text, so that an article in several sections is taken whole.
+    def _last(self, tags: Iterable[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def close(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
+        """Close the innermost of ``tags`` and all inside it, unless a barrier lies in between."""
+        place = self._last(tags)
+        if place and place >= self._last(barriers):
+            while len(self.stack) > place:
+                self.places[self.stack.pop().tag].pop()
+
+
+class Page:
+    """The elements of a page, outer ones first, and its text in ``pieces`` with the element that holds each.
+
+    None in place of text tells where a block starts or ends. Unclosed and misnested
+    tags are read the way browsers do: a paragraph ends where a block starts, and an
+    end tag without a start counts for nothing. The time is linear in the page's length.
     """
-    elements: dict[int, Element] = {}
-    total = 0
-    for element, text in read(page):
-        if text and not element.skipped and element.tag != "a" and (size := len(text.strip())):
-            total += size
-            while element:
-                elements[id(element)] = element
-                element.inside += size
-                element = element.parent
-    if not total:
-        return "", 0
-    holders = [e for e in elements.values() if e.block and e.inside >= MIN_SHARE * total and e.tag not in ("p", "h1", "h2", "h3", "li")]
-    best = above = max(holders, key=lambda e: e.path.count("/"))
-    article = None
-    while above:
-        if above.tag in ("article", "main"):
-            article = above
-        above = above.parent
-    while not article and best.inside < total:
-        best = best.parent
-    best = article or best
-    return best.path, total
-
-
-def text_at(page: str, path: str | None) -> str:
-    """Text of every container at ``path``, a line for each block, white space inside it made single."""
-    lines: list[str] = []
-    block: list[str] = []
-    inside: dict[int, tuple[Element, bool]] = {}
-
-    def held(element: Element) -> bool:
-        known = inside.get(id(element))
-        if known is None:
-            answer = element.path == path or (element.parent is not None and held(element.parent))
-            known = inside[id(element)] = element, answer
-        return known[1]
-
-    for element, text in read(page):
-        if text is None:
-            lines.append("".join(block))
-            block = []
-        elif not element.skipped and held(element):
-            block.append(text)
-    lines.append("".join(block))
-    return "\n".join(line for text in lines if (line := " ".join(html.unescape(text).split())))
+
+    def __init__(self, page: str):
+        open_, done = _Open(), 0
+        self.elements = list(open_.stack)
+        self.pieces: list[tuple[Element, str | None]] = []
+        for markup in _MARKUP.finditer(page):
+            if markup.start() > done:
+                self.pieces.append((open_.stack[-1], page[done : markup.start()]))
+            done = markup.end()
+            tag = (markup["tag"] or "").lower()
+            if not tag:
+                continue
+            if tag not in _INLINE:
+                self.pieces.append((open_.stack[-1], None))
+            elif tag == "br":
+                self.pieces.append((open_.stack[-1], " "))
+            if markup["close"]:
+                open_.close((tag,), () if tag not in _INLINE else _ENDS_PARAGRAPH)
+            elif tag not in _VOID:
+                if tag in _ENDS_PARAGRAPH:
+                    open_.close(("p",), _KEEPS_PARAGRAPH)
+                elif tag in _CLOSES_LIKE:
+                    open_.close(*_CLOSES_LIKE[tag])
+                open_.push(_opened(tag, markup["attributes"], open_.stack[-1]))
+                self.elements.append(open_.stack[-1])
+        if done < len(page):
+            self.pieces.append((open_.stack[-1], page[done:]))
+        total = self._weigh()
+        for element in self.elements:
+            # Whatever its name says, an element with most of the running text holds the article.
+            element.skipped |= element.named and element.inside < MIN_SHARE * total
+            element.skipped |= element.parent is not None and element.parent.skipped
+        self.total = self._weigh()
+
+    def _weigh(self) -> int:
+        """Count the running text inside each element; links do not count."""
+        for element in self.elements:
+            element.inside = 0
+        for element, text in self.pieces:
+            if text and not element.skipped and element.tag != "a":
+                element.inside += len(text.strip())
+        for element in reversed(self.elements):
+            if element.parent:
+                element.parent.inside += element.inside
+        return self.elements[0].inside
+
+    def best_container(self) -> str:
+        """Path of the container that holds the article, empty if there is no running text.
+
+        The deepest container with enough of the running text leads to it. Inside an
+        article or main element that element wins, and elsewhere the closest one around
+        it with all running text, so that an article in several sections is taken whole.
+        """
+        if not self.total:
+            return ""
+        holders = (e for e in self.elements if e.block and e.inside >= MIN_SHARE * self.total and e.tag not in ("p", "h1", "h2", "h3", "li"))
+        best = above = max(holders, key=lambda e: e.depth)
+        while above:
+            if above.tag in ("article", "main"):
+                best = above
+            above = above.parent
+        while not best.article and best.inside < self.total:
+            best = best.parent
+        labels = []
+        while best:
+            labels.append(best.label)
+            best = best.parent
+        return "/".join(reversed(labels))
+
+    def text_at(self, path: str) -> str:
+        """Text of every container at ``path``, a line for each block, white space inside it made single."""
+        labels = path.split("/")
+        for element in self.elements:
+            # How many labels from the start of the path lead here; all of them also inside the container.
+            above = element.parent.held if element.parent else 0
+            here = above == element.depth and above < len(labels) and labels[above] == element.label
+            element.held = above if above == len(labels) else above + 1 if here else -1
+        lines: list[str] = []
+        block: list[str] = []
+        for element, text in self.pieces:
+            if text is None:
+                lines.append("".join(block))
+                block = []
+            elif not element.skipped and element.held == len(labels):
+                block.append(text)
+        lines.append("".join(block))
+        return "\n".join(line for text in lines if (line := " ".join(html.unescape(text).split())))
 
 
 def extract(page: str | None, path: str | None) -> str:
+    """The text at the host's path, or else at the page's own best container."""
     if not page:
         return ""
-    return (path and text_at(page, path)) or text_at(page, best_container(page)[0])
+    read = Page(page)
+    return (path and read.text_at(path)) or read.text_at(read.best_container())
 
 
 @F.pandas_udf(T.StructType().add("path", "string").add("size", "long"))
 def _vote(pages: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([best_container(page or "") for page in pages], columns=["path", "size"])
+    read = (Page(page or "") for page in pages)
+    return pd.DataFrame([(page.best_container(), page.total) for page in read], columns=["path", "size"])
 
 
 @F.pandas_udf(T.StringType())

@@ -128,6 +128,16 @@ def test_languages_of_held_out_documents_and_odd_texts(spark):
     assert all(0 <= score <= 1 for _, score in answers)
 
 
+def test_languages_without_letters_or_labels(spark):
+    model = language_id.train([b"abc", b"xyz"] * 50, ["one", "two"] * 50)
+    answers = language_id.Labeller(model).predict(["\xbd \xb2 \u2460", "\xbdabc", "\u2160"])
+    assert [language for language, _ in answers] == ["und", "one", "und"]
+    assert language_id.letter_runs("Ab\xbdC d_e \u4f60\u597d") == ["ab", "c", "d", "e", "\u4f60\u597d"]
+    texts = spark.createDataFrame([("some words", None), (None, "en")], "text string, lang string")
+    assert language_id.fit(texts) is None
+    assert [row[0] for row in texts.select(language_id.language(spark, "text", None).alias("p")).select("p.lang_pred").collect()] == ["und", "und"]
+
+
 def test_page_text_leaves_out_everything_but_the_article(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>'</script></head><body><header>Site</header><nav><a>Home</a></nav>"
@@ -145,9 +155,27 @@ def test_page_text_leaves_out_everything_but_the_article(spark):
 def test_page_text_of_several_containers_without_an_article_element():
     intro, body = "An intro of some words. " * 4, "The body says a little more. " * 5
     page = f"<body><nav>Home</nav><div class='page'><div class='intro'>{intro}</div><div class='wrap'><div class='body'>{body}</div></div></div></body>"
-    path, _ = page_text.best_container(page)
-    assert path == "/body/div.page"
-    assert page_text.text_at(page, path) == f"{intro.strip()}\n{body.strip()}"
+    read = page_text.Page(page)
+    assert read.best_container() == "/body/div.page"
+    assert read.text_at("/body/div.page") == f"{intro.strip()}\n{body.strip()}"
+
+
+def test_page_text_keeps_articles_whatever_their_class_says():
+    body = "<p>The article has some words to say.</p>" * 3
+    around = "<nav>Home</nav>%s<div class='comment-list'><p>Nice!</p></div><div class='site-footer'>Imprint</div><ul id='top-menu'><li>Shop</li></ul>"
+    openings = [
+        "<div class='content has-sidebar'>", "<article class='post comments-open'>", "<article class='post tag-menu'>", "<section id='notice-of-meeting'>",
+        "<div class='widget'>", "<div class='w-1/2'>", "<main>",
+    ]
+    for opening in openings:
+        page = around % f"{opening}{body}<div class='comments'>{body * 2}</div></{opening[1:].split()[0].strip('>')}>"
+        assert page_text.extract(page, None) == "\n".join(["The article has some words to say."] * 3), opening
+
+
+def test_page_text_of_deep_and_unclosed_tags():
+    for tag in ("font", "div", "b><i", "li"):
+        page = f"<{tag}>word " * 50_000 + "</i>" * 50_000 + "<nav>Home</nav>"
+        assert page_text.extract(page, None).split() == ["word"] * 50_000
 
 
 def test_a_round_trip_encodes_once_and_agrees_with_encoding_alone(spark):
