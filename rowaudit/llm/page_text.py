@@ -68,9 +68,9 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
 
 class Element:
-    """An open tag. ``skipped``: no part of the article; ``named``: so its name says."""
+    """An open tag. ``skipped``: no part of the article; ``named``: so its name says; ``under``: or that of one around it."""
 
-    __slots__ = ("tag", "label", "parent", "depth", "skipped", "named", "block", "article", "inside", "held")
+    __slots__ = ("tag", "label", "parent", "depth", "skipped", "named", "under", "block", "article", "inside", "held")
 
     def __init__(self, tag: str, parent: Element | None = None):
         self.tag = self.label = tag
@@ -78,6 +78,7 @@ class Element:
         self.depth = parent.depth + 1 if parent else 0
         self.skipped = parent.skipped if parent else False
         self.named = False
+        self.under = parent.under if parent else False
         self.block = tag not in _INLINE
         self.article = tag in ("article", "main") or (parent.article if parent else False)
         self.inside = self.held = 0
@@ -99,6 +100,7 @@ def _opened(tag: str, attributes: str, parent: Element) -> Element:
                 continue
             marks = [part for part in value.split() if _marks_boilerplate(part)]
             element.named |= bool(marks)
+            element.under |= bool(marks)
             element.skipped |= any(not _COMMENTS.isdisjoint(_WORDS.findall(part)) for part in marks)
             if name.lower() == "class" and value.split():
                 first = "".join(values).split()[0].replace("/", ":")
@@ -164,9 +166,10 @@ class Page:
         if done < len(page):
             self.pieces.append((open_.stack[-1], page[done:]))
         total = self._weigh()
+        marked = any(e.tag in ("article", "main") and e.inside and not e.under for e in self.elements)
         for element in self.elements:
-            # Whatever its name says, an element with most of the running text holds the article.
-            element.skipped |= element.named and element.inside < MIN_SHARE * total
+            # Whatever its name says, an element with most of the running text holds the article, unless that is marked elsewhere.
+            element.skipped |= element.named and (marked or element.inside < MIN_SHARE * total)
             element.skipped |= element.parent is not None and element.parent.skipped
         self.total = self._weigh()
 
