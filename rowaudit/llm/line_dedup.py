@@ -25,8 +25,9 @@ _CONTENT = re.compile(r"[^\W_]")
 SHINGLE = 5
 #: Least similarity of linked lines in percent.
 PERCENT = 80
-#: At 80 % similarity the bands miss less than one pair in 10,000.
-BANDS, ROWS = 13, 3
+#: At 80 % similarity the bands miss less than one pair in 10,000. Lines of 20 % share a bucket
+#: once in 35 times; with fewer rows, the pairs to rule out would soon outnumber all others.
+BANDS, ROWS = 18, 4
 #: Characters that are hashed together.
 CHARS_AT_ONCE = 2_000_000
 
@@ -72,13 +73,14 @@ def _bands(lines: list[str]) -> list[np.ndarray | None]:
     minima = np.empty((len(long), len(_PERMUTATIONS)), np.uint32)
     for column, factor in enumerate(_PERMUTATIONS):
         minima[:, column] = np.minimum.reduceat(hashes * factor, borders)[::2]
-    for place, keys in zip(long, band_keys(minima, ROWS)):
+    # Half of a key is enough to tell buckets apart.
+    for place, keys in zip(long, (band_keys(minima, ROWS) >> 32).astype(np.int32)):
         answers[place] = keys
     return answers
 
 
 _SIGNED = T.ArrayType(
-    T.StructType().add("place", "integer").add("key", "long").add("bands", T.ArrayType(T.LongType()))
+    T.StructType().add("place", "integer").add("key", "long").add("bands", T.ArrayType(T.IntegerType()))
 )
 
 
@@ -117,13 +119,14 @@ def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text")
     lines = texts.select("id", "version", F.explode(_signed_lines("text")).alias("line")).select("id", "version", "line.*")
     lines = saved(lines, "lines")
     at = F.struct("id", "version", "place")
-    classes = saved(lines.groupBy("key").agg(F.min(at).alias("first"), F.count("*").alias("copies")), "equal-lines")
-    bands = lines.where("bands is not null").select(F.col("key").alias("id"), "bands")
-    meeting = _meeting(bands)
+    classes = lines.groupBy("key").agg(F.min(at).alias("first"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"))
+    classes = saved(classes, "equal-lines")
+    meeting = _meeting(classes.where("bands is not null").select(F.col("key").alias("id"), "bands"))
+    classes = classes.drop("bands")
     holders = classes.join(meeting.select(F.col("id").alias("key")), "key").groupBy("first.id", "first.version")
     places = saved(holders.agg(F.collect_list("first.place").alias("places")), "line-places")
     wanted = narrowed(texts, places, "id").join(places, ["id", "version"]).select(F.explode(_keyed_lines("text", "places")).alias("line")).select("line.*")
-    groups = similar_groups(meeting, wanted, line_shingles, PERCENT, rounds=1)
+    groups = similar_groups(meeting, wanted, line_shingles, PERCENT)
     firsts = classes.join(groups.withColumnRenamed("id", "key"), "key", "left").select(
         "key", "first", "copies", F.col("component").isNotNull().alias("linked"), F.coalesce("component", "key").alias("component")
     )
@@ -139,8 +142,9 @@ def _meeting(bands: DataFrame) -> DataFrame:
     """Lines that share a band with a different line, with the bands that they share."""
     exploded = bands.select("id", F.explode("bands").alias("band"))
     shared = exploded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least <> most")
-    pairs = exploded.join(shared.select("band"), "band").groupBy("id").agg(F.collect_set("band").alias("bands"))
-    return saved(pairs, "meeting-lines")
+    shared = saved(shared.select("band"), "shared-bands")
+    meeting = narrowed(exploded, shared, "band").join(shared, "band").groupBy("id").agg(F.collect_set("band").alias("bands"))
+    return saved(meeting, "meeting-lines")
 
 
 def drop_repeated_lines(

@@ -117,6 +117,23 @@ def test_vectors_link_as_in_a_full_comparison(spark, monkeypatch):
     assert vector_dedup.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_near_lines_equal_a_full_comparison(spark):
+    rng = random.Random(21)
+    lines = []
+    for _ in range(25):
+        base = some_text(rng, rng.randint(6, 40))
+        places = [rng.sample(range(len(base)), rng.randint(1, 3)) for _ in range(4)]
+        lines += [base, *("".join("#" if i in changed else c for i, c in enumerate(base)) for changed in places)]
+    rng.shuffle(lines)
+    sets = [set(line_dedup.line_shingles(line).tolist()) for line in lines]
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group = smallest_in_reach(range(len(lines)), links)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    out = {row.doc_id: row.emptied for row in line_dedup.drop_repeated_lines(docs).collect()}
+    assert out == {i: group[i] != i for i in range(len(lines))}
+    assert 10 < sum(out.values()) < 100
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     question = "A train leaves with {} and travels {} km in 2 hours before it stops for {} at the old station gate."
     items = spark.createDataFrame([(1, question.format("Anna", 60, "Anna")), (2, "too short"), (3, None)], "item_id long, text string")
@@ -152,6 +169,27 @@ def test_leaks_of_a_part_that_goes_on_differently(spark):
     assert sorted(row.doc_id for row in decontamination.leaks(docs, items).collect()) == [0, 1]
 
 
+def test_short_items_and_lists_of_numbers(spark):
+    items = [(1, "Who wrote the old song?"), (2, "Sort these numbers: 15, 3, 8, 21, 7, 40, 2, 19, 33, 5, 12, 27."), (3, "15 3 8 21 7 40 2 19 33 5"), (4, "Why?")]
+    rainfall = "It rained 12 3 4 18 2 9 14 6 30 1 7 5 22 10 13 mm."
+    texts = ["He asked: who wrote the old song, then?", rainfall, "Sort these numbers: 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12.", "15, 3, 8, 21, 7, 40, 2, 19, 33, 5", "Who wrote an old song? Why?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(0, 1), (2, 2), (3, 3)]
+
+
+def test_verbatim_leaks_equal_a_plain_search(spark):
+    rng = random.Random(11)
+    items = [(i, some_text(rng, rng.randint(4, 30))) for i in range(30)]
+    texts = [some_text(rng, 50) for _ in range(60)]
+    for i in range(0, 60, 2):
+        texts[i] += f" {items[rng.randrange(30)][1]}. {some_text(rng, 9)}"
+    want = sorted((i, item) for i, text in enumerate(texts) for item, words in items if f" {words}" in f" {text}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == want
+
+
 def test_quality_model_sums_to_one_and_rejects_noise(spark):
     rng = random.Random(8)
     short = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a a")], "doc_id long, text string")
