@@ -26,10 +26,10 @@ from rowaudit.llm.storage import saved
 
 #: Bytes of the longest context; 7 at most, so that a context and its next byte fit a long.
 ORDER = 5
-#: Bytes of the texts of a block, about.
-BLOCK_BYTES = 2**25
+#: Bytes of the texts of a block, about. Larger blocks ask for fewer costs in all, but need more memory.
+BLOCK_BYTES = 3 * 2**23
 #: Bytes of text whose contexts a task counts at once.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**20
 #: Ends a text, and fills the context at its start. No word holds it.
 END = b"\n"
 
@@ -67,16 +67,37 @@ def _slices(texts: Iterable[str | None]) -> Iterable[list[list[bytes]]]:
         yield found
 
 
+class _Counts:
+    """Adds up how often numbers occur, holding few more than the distinct ones."""
+
+    def __init__(self) -> None:
+        self.waiting = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+
+    def add(self, keys: np.ndarray, times: np.ndarray) -> None:
+        self.waiting.append((keys, times))
+        if sum(len(keys) for keys, _ in self.waiting[1:]) > max(2**20, len(self.waiting[0][0])):
+            self.merged()
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, times = (np.concatenate(parts) for parts in zip(*self.waiting, strict=True))
+        self.waiting.clear()
+        order = np.argsort(keys)
+        keys, times = keys[order], times[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, int)
+        self.waiting.append((keys[starts], np.add.reduceat(times, starts) if len(keys) else times))
+        return self.waiting[0]
+
+
 def _count_block(order: int):
     """Distinct words and grams of a block, with how often they occur in its training texts."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         words: Counter[bytes] = Counter()
-        grams = pd.Series(dtype="int64")
+        grams = _Counts()
         for learn in (True, False):
             for texts in _slices(rows.loc[rows["learn"] == learn, "text"]):
                 keys, times = np.unique(_grams(texts, order), return_counts=True)
-                grams = grams.add(pd.Series(times if learn else 0, keys), fill_value=0)
+                grams.add(keys, times if learn else np.zeros_like(times))
                 for text in texts:
                     # The end of a text counts as an empty word.
                     text.append(b"")
@@ -84,9 +105,15 @@ def _count_block(order: int):
                         words.update(text)
                     else:
                         words.update(dict.fromkeys(text, 0))
-        found = pd.DataFrame({"word": list(words), "n": list(words.values())})
-        found = pd.concat([found, pd.DataFrame({"gram": grams.index, "n": grams.astype("int64").to_numpy()})], ignore_index=True)
-        return found.assign(block=rows["block"].iloc[0], gram=found["gram"].astype("Int64"))[["block", "word", "gram", "n"]]
+        keys, times = grams.merged()
+        size = len(words), len(keys)
+        found = {
+            "block": np.full(sum(size), rows["block"].iloc[0]),
+            "word": np.array([*words, *[None] * size[1]], object),
+            "gram": pd.arrays.IntegerArray(np.r_[np.zeros(size[0], np.int64), keys], np.repeat([True, False], size)),
+            "n": np.r_[np.fromiter(words.values(), np.int64, size[0]), times],
+        }
+        return pd.DataFrame(found, copy=False)
 
     return count
 

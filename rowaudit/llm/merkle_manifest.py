@@ -34,13 +34,14 @@ ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 #: Columns of ``prove``, for ids that are numbers.
 PROOFS = "id long, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
 
+# Hashes travel as bytes, which are half as long as their text.
 CLIMB_SQL = f"""
 WITH RECURSIVE climb AS (
-  SELECT run, node, size, folded, '' AS passed, subroot FROM {{starts}}
+  SELECT run, node, size, folded, X'' AS passed, subroot FROM {{starts}}
   UNION ALL
   SELECT c.run, n.parent, n.parent_size,
-         transform(c.folded, found -> sha2(concat(n.before, found, n.after), 256)),
-         concat(c.passed, n.before, n.after), coalesce(c.subroot, n.subroot)
+         transform(c.folded, found -> unhex(sha2(concat(n.before, lower(hex(found)), n.after), 256))),
+         concat(c.passed, unhex(concat(n.before, n.after))), coalesce(c.subroot, n.subroot)
   FROM climb c JOIN {{nodes}} n ON c.node = n.node AND pmod(xxhash64(c.run), greatest(1, {SPREAD} div c.size)) = n.copy)
 SELECT run, folded, passed, subroot FROM climb WHERE node = :root
 """
@@ -175,7 +176,7 @@ def prove(manifest: Manifest) -> DataFrame:
     def folded(member: Column, at: Column) -> Column:
         before, after = _beside(at)
         now = F.coalesce(member["found"], member["hash"])
-        return F.when(alone, now).otherwise(_digest(F.concat(before, now, after)))
+        return F.unhex(F.when(alone, now).otherwise(_digest(F.concat(before, now, after))))
 
     starts = runs.withColumn("folded", F.transform("members", folded)).select(
         F.col("node").alias("run"),
@@ -199,7 +200,7 @@ def prove(manifest: Manifest) -> DataFrame:
         F.col("member.hash").alias("leaf"),
         F.coalesce("subroot", root).alias("subroot"),
         root.alias("root"),
-        _digest(F.concat(before, after, "passed")).alias("proof_sha256"),
-        F.get("folded", F.col("at")).alias("folded_root"),
+        _digest(F.concat(before, after, F.lower(F.hex("passed")))).alias("proof_sha256"),
+        F.lower(F.hex(F.get("folded", F.col("at")))).alias("folded_root"),
     )
     return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
