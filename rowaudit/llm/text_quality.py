@@ -1,9 +1,11 @@
 """Text quality as perplexity under an n-gram model of trusted text.
 
-The model is an interpolated Witten-Bell model over words, of up to three in a
-row. It is a Spark table with a weight for each n-gram of the trusted texts, and
-grows with them. The logarithm of a text's probability is a sum of such weights,
-so each document's n-grams are counted, joined with the table by hash and summed.
+The model is an interpolated modified Kneser-Ney model over words, of up to three
+in a row. Shorter n-grams count by how many different words come before them, and
+n-grams seen once, twice or more often are discounted differently. It is a Spark
+table with a weight for each n-gram of the trusted texts, and grows with them. The
+logarithm of a text's probability is a sum of such weights. The texts are dealt into
+blocks; each asks for the n-grams that occur in it, and a join by hash finds their weights.
 A text that helped to train a model looks better to it than a new one as good, so
 the trusted texts train two models, and a text is judged by the one it had no part in.
 Tables of n-grams are never broadcast: their joins split them by hash.
@@ -27,6 +29,8 @@ from rowaudit.llm.storage import narrowed, saved
 KEPT_QUANTILE = 0.99
 #: Words counted together.
 WORDS_AT_ONCE = 1_000_000
+#: Bytes of the texts of a block, about.
+BLOCK_BYTES = 2**23
 #: Different words whose hashes a task remembers.
 REMEMBERED_WORDS = 500_000
 
@@ -98,22 +102,44 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return rows.groupBy("gram").agg(*same, F.sum("n").alias("n"))
 
 
+def discounts(counts: DataFrame) -> Column:
+    """What to take off the count ``n`` of an n-gram of ``words`` words, estimated from how many occur 1 to 4 times.
+
+    Where too few n-grams allow no estimate, it is 0.5, 1 and 1.5.
+    """
+    often = {(row["words"], row["n"]): row["count"] for row in counts.where("n <= 4").groupBy("words", "n").count().collect()}
+    found = F.lit(0.0)
+    for words in (1, 2, 3):
+        once, *more = (often.get((words, n), 0) for n in (1, 2, 3, 4))
+        off = [0.5, 1.0, 1.5]
+        if once and all(more):
+            share = once / (once + 2 * more[0])
+            estimate = [n - (n + 1) * share * after / before for n, (before, after) in enumerate(zip((once, *more), more), 1)]
+            off = estimate if all(0 < value < n for n, value in enumerate(estimate, 1)) else off
+        for n, value in enumerate(off, 1):
+            found = F.when((F.col("words") == words) & (F.least("n", F.lit(3)) == n), value).otherwise(found)
+    return found
+
+
 def fit(trusted: DataFrame, text: str = "text", model: Column | None = None) -> DataFrame:
     """The models: each ``gram`` of all trusted texts with its ``weight``. ``model`` is the number of the one that a text trains.
 
     A text's log probability is the sum of the weights of its n-grams, with the
     model's number once for each word. An n-gram's weight holds what it gains over
     the shorter one, and what it leaves to shorter ones as the context of the next word.
+    Without trusted text the table is empty.
     """
     model = model_of(text) if model is None else model
-    counts = saved(count_ngrams(trusted.select(F.col(text).alias("text"), model.alias("model"))), "ngrams")
-    contexts = saved(counts.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")), "ngram-contexts")
+    occurring = saved(count_ngrams(trusted.select(F.col(text).alias("text"), model.alias("model"))), "ngrams")
+    preceded = occurring.where("words > 1").groupBy(F.col("lower").alias("gram")).agg(F.count("*").alias("n"))
+    shorter = occurring.where("words < 3").drop("n").join(preceded.hint("merge"), "gram")
+    counts = saved(occurring.where("words = 3").unionByName(shorter), "ngram-counts")
+    counts = counts.withColumn("off", discounts(counts))
+    sums = F.sum("n").alias("total"), F.sum("off").alias("left"), F.count("*").alias("kinds")
+    contexts = saved(counts.groupBy("context").agg(*sums), "ngram-contexts")
     # All unknown words together count as one more kind.
     roots = contexts.where("context in (0, 1)").withColumn("p_lower", 1 / (F.col("kinds") + 1))
-    if roots.isEmpty():
-        raise ValueError("no trusted text to learn from")
-    left = F.log(F.col("kinds") / (F.col("total") + F.col("kinds")))
-    weights = contexts.select(F.col("context").alias("gram"), left.alias("weight"))
+    weights = contexts.select(F.col("context").alias("gram"), F.log(F.col("left") / F.col("total")).alias("weight"))
     weights = weights.union(roots.select("context", F.log("p_lower")))
     below = None
     for words in (1, 2, 3):
@@ -123,41 +149,59 @@ def fit(trusted: DataFrame, text: str = "text", model: Column | None = None) ->
         else:
             shorter = below.select(F.col("gram").alias("lower"), F.col("p").alias("p_lower"))
             grams = grams.join(contexts.hint("merge"), "context").join(shorter.hint("merge"), "lower")
-        lower = F.col("kinds") * F.col("p_lower")
-        p = (F.col("n") + lower) / (F.col("total") + F.col("kinds"))
-        below = grams.select("gram", p.alias("p"), F.log1p(F.col("n") / lower).alias("gain"))
+        own, lower = F.col("n") - F.col("off"), F.col("left") * F.col("p_lower")
+        below = grams.select("gram", ((own + lower) / F.col("total")).alias("p"), F.log1p(own / lower).alias("gain"))
         if words == 2:
             below = saved(below, "word-pairs")
         weights = weights.union(below.select("gram", "gain"))
     return saved(weights.groupBy("gram").agg(F.sum("weight").alias("weight")), "ngram-weights")
 
 
+def _asked(block: pd.DataFrame) -> pd.DataFrame:
+    """The different n-grams of a block of texts."""
+    hashes = _Hashes()
+    found = [np.concatenate(ngrams(text, model, hashes)) for text, model in zip(block["text"], block["model"])]
+    grams = np.unique(np.concatenate(found))
+    return pd.DataFrame({"block": np.full(len(grams), block["block"].iloc[0]), "gram": grams})
+
+
+def _measured(constants: dict[int, float]):
+    """Gives the texts of a block their perplexity. ``constants`` holds each model's weight for any word."""
+
+    def measure(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known = known.sort_values("gram")
+        # The last entry stands for every n-gram that the model does not know.
+        grams = np.append(known["gram"].to_numpy(np.int64), np.iinfo(np.int64).max)
+        weights = np.append(known["weight"].to_numpy(float), 0.0)
+        hashes, found = _Hashes(), []
+        for text, model in zip(block["text"], block["model"]):
+            parts = ngrams(text, model, hashes)
+            wanted = np.concatenate(parts)
+            at = np.searchsorted(grams, wanted)
+            total = weights[at][grams[at] == wanted].sum()
+            found.append(np.exp(-total / len(parts[2]) - constants[model]))
+        return pd.DataFrame({"version": block["version"], "perplexity": found})
+
+    return measure
+
+
 def perplexities(documents: DataFrame, models: DataFrame, id: str = "doc_id", text: str = "text", model: Column | None = None) -> DataFrame:
     """Perplexity by word of each text, by the ``version`` that ``version_of`` gives; null and empty texts have none.
 
-    ``model`` is the number of the one that judges a text: if not given, the one that it had no part in.
+    ``model`` is the number of the one that judges a text: if not given, the one that
+    it had no part in. An empty table of models gives an empty result.
     """
+    constants = {row["gram"]: row["weight"] for row in models.where("gram in (0, 1)").collect()}
+    if not constants:
+        return documents.select(version_of(id, text).alias("version"), F.lit(None).cast("double").alias("perplexity")).where("false")
     if model is None:
-        trained = [row["gram"] for row in models.where("gram in (0, 1)").collect()]
-        model = 1 - model_of(text) if len(trained) == 2 else F.lit(trained[0])
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _Hashes()
-        for batch in batches:
-            waiting, size = [], 0
-            for place, (version, value, number) in enumerate(zip(batch["version"], batch["text"], batch["model"]), 1):
-                grams = ngrams(value, number, hashes)
-                found, n = np.unique(np.concatenate(grams), return_counts=True)
-                waiting.append((np.full(len(n) + 1, version), np.append(found, number), np.append(n, len(grams[2]))))
-                size += len(n)
-                if size >= WORDS_AT_ONCE or place == len(batch):
-                    yield pd.DataFrame(dict(zip(("version", "gram", "n"), map(np.concatenate, zip(*waiting)))))
-                    waiting, size = [], 0
-
-    texts = documents.where(F.col(text) != "").select(version_of(id, text).alias("version"), F.col(text).alias("text"), model.alias("model"))
-    found = texts.mapInPandas(count, "version long, gram long, n int").join(models.hint("merge"), "gram")
-    size = F.sum(F.when(F.col("gram").isin(0, 1), F.col("n")))
-    return found.groupBy("version").agg(F.exp(-F.sum(F.col("n") * F.col("weight")) / size).alias("perplexity"))
+        model = 1 - model_of(text) if len(constants) == 2 else F.lit(next(iter(constants)))
+    texts = documents.where(F.col(text) != "").select(version_of(id, text).alias("version"), F.col(text).alias("text"), model.cast("long").alias("model"))
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    blocks = texts.select(F.pmod("version", F.lit(size // BLOCK_BYTES + 1)).alias("block"), "version", "text", "model").groupBy("block")
+    known = blocks.applyInPandas(_asked, "block long, gram long").join(models.hint("merge"), "gram")
+    found = blocks.cogroup(known.select("block", "gram", "weight").groupBy("block")).applyInPandas(_measured(constants), "version long, perplexity double")
+    return found.groupBy("version").agg(F.first("perplexity").alias("perplexity"))
 
 
 def version_of(id: str, text: str) -> Column:
@@ -177,7 +221,8 @@ def judge(
 
     ``trusted`` holds the ids of trusted documents. The threshold is the given
     quantile of the trusted perplexities in the document's language, or of all
-    of them where the language has none. Texts without perplexity are not kept.
+    of them where the language has none. Texts without perplexity are not kept,
+    nor is any text if there is no trusted one.
     """
     ids = trusted.select(F.col(id).alias("_trusted")).distinct()
     texts = narrowed(documents.select(id, text), trusted, id).join(ids, F.col(id) == F.col("_trusted"), "left_semi")

@@ -1,9 +1,11 @@
 """Operators that compare texts or vectors with each other. All texts here are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rowaudit.llm import decontamination, line_dedup, linking, shingle_join, text_quality, vector_dedup
@@ -220,3 +222,55 @@ def test_quality_needs_words_in_order(spark):
     docs = spark.createDataFrame([(i, " ".join(words), "en") for i, words in enumerate(texts + shuffled)], "doc_id long, text string, lang string")
     kept = {row.doc_id: row.kept for row in text_quality.judge(docs, docs.where("doc_id < 50").select("doc_id")).collect()}
     assert sum(kept[i] for i in range(50, 60)) >= 8 and not any(kept[i] for i in range(60, 70))
+
+
+def plain_perplexity(training, text):
+    """Modified Kneser-Ney over up to three words, straight from its definition."""
+
+    def windows(line, size):
+        words = ["<s>", "<s>", *line.split(), "</s>"]
+        return [tuple(words[end - size : end]) for end in range(3, len(words) + 1)]
+
+    counts = {3: Counter(gram for line in training for gram in windows(line, 3))}
+    for size in (2, 1):
+        counts[size] = Counter(gram[1:] for gram in counts[size + 1])
+    off = {}
+    for size, grams in counts.items():
+        n = Counter(grams.values())
+        off[size] = [0, 0.5, 1, 1.5]
+        if all(n[i] for i in (1, 2, 3, 4)):
+            y = n[1] / (n[1] + 2 * n[2])
+            estimate = [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
+            if all(0 < estimate[i] < i for i in (1, 2, 3)):
+                off[size] = estimate
+
+    def chance(gram):
+        size = len(gram)
+        if not size:
+            return 1 / (len(counts[1]) + 1)
+        after = [n for other, n in counts[size].items() if other[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        n = counts[size][gram]
+        left = sum(off[size][min(m, 3)] for m in after)
+        return (n - off[size][min(n, 3)] + left * chance(gram[1:])) / sum(after)
+
+    return np.exp(-np.mean([np.log(chance(gram)) for gram in windows(text, 3)]))
+
+
+def test_quality_equals_the_plain_formula(spark):
+    rng = random.Random(21)
+    common = WORDS[:12]
+    training = [" ".join(rng.choice(common[: rng.randint(2, 12)]) for _ in range(rng.randint(1, 12))) for _ in range(60)]
+    asked = [*training[:5], "new words only", f"{common[0]} new {common[1]} {common[0]}", common[3], " "]
+    fitted = text_quality.fit(spark.createDataFrame([(text,) for text in training], "text string"), model=F.lit(0))
+    rows = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string").withColumn("version", text_quality.version_of("doc_id", "text"))
+    found = {row.text: row.perplexity for row in rows.join(text_quality.perplexities(rows, fitted), "version").collect()}
+    assert found == pytest.approx({text: plain_perplexity(training, text) for text in asked})
+
+
+def test_quality_without_trusted_text_keeps_nothing(spark):
+    docs = spark.createDataFrame([(1, "some words", "en"), (2, None, None)], "doc_id long, text string, lang string")
+    judged = text_quality.judge(docs, docs.where("doc_id = 2").select("doc_id")).collect()
+    assert sorted((row.doc_id, row.perplexity, row.threshold, row.kept) for row in judged) == [(1, None, None, False), (2, None, None, False)]
+    assert text_quality.judge(docs.where("false"), docs.select("doc_id")).count() == 0
