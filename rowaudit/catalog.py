@@ -31,7 +31,7 @@ from rowaudit.operators import checks
 from rowaudit.operators import audit
 from rowaudit.operators.audit import classify, label_tiers
 from rowaudit.operators.numbering import number_rows
-from rowaudit.plans import causes, jobs, prices, refresh, reports, review
+from rowaudit.plans import causes, history, jobs, mart, prices, refresh, reports, review
 from rowaudit.session import new_run_folder, path_exists
 from rowaudit.sources import synthetic
 from rowaudit.sources import tables as io
@@ -297,6 +297,29 @@ def release_repaired_rows(spark: SparkSession, folder: str, run_time=None, targe
     return released
 
 
+def merge_into_tiers(spark: SparkSession, folder: str, run_time=None, target: str | None = None) -> DataFrame:
+    """Merge staging into the tiers so that each sale counts once, in its last staged version.
+
+    The tiers are those of the store at ``target``; a new store takes them over from
+    the folder. Returns both tiers afterwards.
+    """
+    _refuse_overlap(folder, target)
+    t = _tables(spark, folder)
+    target = target or posixpath.join(new_run_folder(spark, "merge"), "tiers")
+    return history.merge_into_tiers(t.raw(), io.stored_to_published(t.clean(), t.quarantine()), target, run_time or _now())
+
+
+def transaction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each staged sale, with the period in which it was on record."""
+    return history.transaction_history(_tables(spark, folder).raw())
+
+
+def build_sales_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Clean sales as a fact table with product and customer dimensions, below ``target`` (a new folder by default)."""
+    _refuse_overlap(folder, target)
+    return mart.build_sales_mart(_tables(spark, folder).clean(), target or new_run_folder(spark, "mart"))
+
+
 def audit_and_report(
     spark: SparkSession, folder: str, run_time=None, target: str | None = None, out: str | None = None
 ) -> DataFrame:
