@@ -44,7 +44,7 @@ from rowaudit.sources.schemas import (
     TIER_QUARANTINE,
 )
 from rowaudit.streaming import audit_stream as streams
-from rowaudit.streaming import repeats
+from rowaudit.streaming import bursts, repeats
 
 
 def _tables(spark: SparkSession, folder: str) -> io.SalesTables:
@@ -652,6 +652,18 @@ def stream_repeated_ids(spark: SparkSession, folder: str, days: int = 7, target:
     return spark.read.schema(empty.schema).parquet(sink) if path_exists(spark, sink) else empty
 
 
+def stream_purchase_bursts(
+    spark: SparkSession, folder: str, gap_minutes: int = 30, least: int = 3, lateness_hours: int = 48, target: str | None = None
+) -> DataFrame:
+    """Bursts of streamed sales by one buyer, with how many fail. A later call with the same target goes on from there."""
+    run = target or new_run_folder(spark, "stream-bursts")
+    sink, checkpoint = posixpath.join(run, "sink"), posixpath.join(run, "checkpoint")
+    gap, lateness = dt.timedelta(minutes=gap_minutes), dt.timedelta(hours=lateness_hours)
+    _run_stream(bursts.start_counting(_staging_stream(spark, folder), sink, checkpoint, gap, lateness))
+    slots = spark.read.schema(bursts.SLOTS).parquet(sink) if path_exists(spark, sink) else spark.createDataFrame([], bursts.SLOTS)
+    return bursts.purchase_bursts(slots, gap, least)
+
+
 # ---------------------------------------------------------------- test data
 
 

@@ -4,10 +4,13 @@ import shutil
 import tempfile
 from collections import Counter
 
+import pytest
+
 from rowaudit.operators.audit import classify, label_tiers
 from rowaudit.sources.schemas import SALES_COLUMNS
 from rowaudit.streaming import audit_stream as streams
 from tests.compare import norm
+from tests.conftest import data_folder
 from tests.rows import edge_rows, raw_frame
 
 
@@ -135,3 +138,43 @@ def test_repeated_ids_are_reported_once_over_restarts(spark, tmp_path):
             found = catalog.stream_repeated_ids(spark, folder, target=target).collect()
             assert Counter(tuple(row) for row in found) == want
     assert len(want) == 6
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_bursts_equal_their_statement(spark, name):
+    from rowaudit import catalog
+    from rowaudit.streaming.bursts import PURCHASE_BURSTS_SQL
+    from tests.compare import duck_rows, same_multiset, spark_rows
+
+    path = data_folder(name)
+    assert same_multiset(spark_rows(catalog.stream_purchase_bursts(spark, path)), duck_rows(path, PURCHASE_BURSTS_SQL)) is None
+
+
+def test_bursts_join_over_batches_and_count_no_row_twice(spark, tmp_path):
+    import datetime as dt
+
+    from rowaudit import catalog
+    from tests.rows import raw_row
+
+    noon = dt.datetime(2025, 1, 1, 12)
+
+    def sale(minute, buyer="a@b.co", staged=60, **changes):
+        at = noon + dt.timedelta(minutes=minute)
+        return raw_row(Customer_Email=buyer, Transaction_Date=at, Staged_At=at + dt.timedelta(minutes=staged), **changes)
+
+    folder, target = str(tmp_path / "sales"), str(tmp_path / "run")
+    far_ahead = raw_row(Customer_Email="z@b.co", Transaction_Date=dt.datetime(2090, 1, 1))
+    undated = raw_row(Customer_Email="a@b.co", Transaction_Date=None)
+    batches = [
+        [sale(0), sale(29), far_ahead, undated, sale(0, buyer=None)],
+        [sale(89), sale(120, Quantity=-1), sale(150, staged=48 * 60 + 1)],
+        [sale(59), sale(151)],
+    ]
+    late = ("a@b.co", None, None)
+    # 120 and 151 are more than 30 minutes apart; 59 joins the first two batches.
+    wants = [{late: (1, 1)}, {late: (2, 1)}, {late: (2, 1), ("a@b.co", noon, noon + dt.timedelta(minutes=89)): (4, 0)}]
+    for batch, want in zip(batches, wants, strict=True):
+        raw_frame(spark, batch).write.mode("append").parquet(f"{folder}/raw_sales.parquet")
+        for _ in range(2):
+            found = catalog.stream_purchase_bursts(spark, folder, target=target).collect()
+            assert {tuple(row[:3]): tuple(row[3:]) for row in found} == want
