@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -34,12 +35,43 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+().-])\(?[0-9]{2,5}\)?[ .-][0-9]{2,4}[ .-]?[0-9]{2,5}(?:[ .-][0-9]{2,4})?(?![0-9-])")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _PHONE_WORDS = re.compile(r"\b(?:phone|tel|telephone|call|mobile|fax|telefon|téléphone|teléfono|handy)\b", re.I)
 _ID_WORDS = re.compile(r"\b(?:ssn|social security|national id|tax id|passport)\b", re.I)
 
+#: Countries by the number of characters in their bank account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_form(size: int) -> re.Pattern:
+    """What follows the first four characters: groups of four, with or without spaces, and the rest."""
+    groups, rest = divmod(size - 4, 4)
+    return re.compile(rf"(?: ?[A-Z0-9]{{4}}){{{groups}}}" + rf" ?[A-Z0-9]{{{rest}}}" * (rest > 0) + "(?![A-Za-z0-9])")
+
+
+_IBAN_REST = {country: _iban_form(size) for size, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+
 #: What stands between the numbers of a list, and between a word and the number that it introduces.
 _LISTED = re.compile(r"[\s,;/&|]*(?:\b(?:and|or|und|oder|et|ou|y|o)\b)?\s*")
 _INTRODUCED = re.compile(r"[\s:=#.(]*")
@@ -83,6 +115,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", at + 1)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    end = 0
+    for match in _IBAN_START.finditer(text):
+        form = _IBAN_REST.get(match[1])
+        rest = form.match(text, match.end()) if form and match.start() >= end else None
+        if rest and passes_mod97(text[match.start() : rest.end()].replace(" ", "")):
+            end = rest.end()
+            yield match.start(), end
+
+
 def _told(words: re.Pattern, form: re.Pattern, text: str) -> Iterator[tuple[int, int, bool]]:
     """All matches of a form, and whether a telling word is near or introduces the list that they stand in."""
     spans = [match.span() for match in form.finditer(text)]
@@ -114,8 +156,8 @@ def _scored(text: str) -> Iterator[tuple[Span, float]]:
     for match in _PHONE.finditer(text):
         if 8 <= len(_digits(match[0])) <= 15:
             yield Span("phone", *match.span()), 1.0
-    for match in _IBAN.finditer(text):
-        yield Span("iban", *match.span()), 0.9 * passes_mod97(match[0].replace(" ", ""))
+    for start, end in _ibans(text):
+        yield Span("iban", start, end), 0.9
     national = {(start, end): None for start, end, near in _told(_ID_WORDS, _NATIONAL_ID, text) if near}
     for start, end, near in _told(_PHONE_WORDS, _LOCAL_PHONE, text):
         if (start, end) not in national:
@@ -132,7 +174,11 @@ def find_spans(text: str | None) -> list[Span]:
     """
     spans = [span for span, score in _scored(text or "") if score >= MIN_SCORE]
     base = [s for s in spans if s.kind in BASE_KINDS]
-    return base + [s for s in spans if s.kind not in BASE_KINDS and not any(s.start < b.end and b.start < s.end for b in base)]
+    by_start = sorted((s.start, s.end) for s in base)
+    starts = [start for start, _ in by_start]
+    # How far the base spans reach that start before a place.
+    reach = [0, *accumulate((end for _, end in by_start), max)]
+    return base + [s for s in spans if s.kind not in BASE_KINDS and reach[bisect_left(starts, s.end)] <= s.start]
 
 
 _SPANS = T.ArrayType(T.StructType().add("kind", "string").add("start", "integer").add("end", "integer"))

@@ -3,6 +3,7 @@
 The vocabulary becomes a trie. Every trie node stores where matching goes on
 when the next character does not fit (its failure link) and how many pieces are
 complete by then, so a word is counted in one pass and no piece is ever built.
+A character that no piece covers counts as its bytes in UTF-8, and matching goes on after it.
 """
 
 from __future__ import annotations
@@ -25,13 +26,17 @@ _START, _INSIDE, _NOWHERE = 0, 1, -1
 
 
 class PieceCounter(dict):
-    """Maps a word to its number of pieces; a word that cannot be covered counts as one unknown token."""
+    """Maps a word to its number of pieces, and of bytes where no piece fits."""
 
     def __init__(self, pieces: Iterable[str]):
         super().__init__()
         self._next: list[dict[str, int]] = [{}, {}]
         ends = set()
+        # The tokens of the mark itself, where no longer piece starts the word.
+        marks = len(WORD_START.encode())
         for piece in pieces:
+            if piece == WORD_START:
+                marks = 1
             node, rest = (_START, piece[1:]) if piece.startswith(WORD_START) else (_INSIDE, piece)
             for char in rest:
                 node = self._next[node].setdefault(char, len(self._next))
@@ -39,11 +44,12 @@ class PieceCounter(dict):
                     self._next.append({})
             if rest:
                 ends.add(node)
-        self._link_failures(ends)
+        self._link_failures(ends, marks)
 
-    def _link_failures(self, ends: set[int]) -> None:
+    def _link_failures(self, ends: set[int], marks: int) -> None:
         size = len(self._next)
         self._fail, self._popped = [_NOWHERE] * size, [0] * size
+        self._fail[_START], self._popped[_START] = _INSIDE, marks
         queue = deque([_START, _INSIDE])
         while queue:
             parent = queue.popleft()
@@ -56,7 +62,9 @@ class PieceCounter(dict):
                 while back != _NOWHERE and char not in self._next[back]:
                     popped += self._popped[back]
                     back = self._fail[back]
-                if back != _NOWHERE:
+                if back == _NOWHERE:
+                    self._fail[node], self._popped[node] = _INSIDE, popped + len(char.encode())
+                else:
                     self._fail[node], self._popped[node] = self._next[back][char], popped
 
     def __missing__(self, word: str) -> int:
@@ -66,17 +74,16 @@ class PieceCounter(dict):
     def _count(self, word: str) -> int:
         node, count = _START, 0
         for char in word:
-            while char not in self._next[node]:
+            while char not in self._next[node] and node != _INSIDE:
                 count += self._popped[node]
                 node = self._fail[node]
-                if node == _NOWHERE:
-                    return 1
-            node = self._next[node][char]
+            if char in self._next[node]:
+                node = self._next[node][char]
+            else:
+                count += len(char.encode())
         while node != _INSIDE:
             count += self._popped[node]
             node = self._fail[node]
-            if node == _NOWHERE:
-                return 1
         return count
 
 

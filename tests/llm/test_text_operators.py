@@ -21,29 +21,28 @@ def odd_frame(spark, **extra):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, n string")
 
 
-def test_piece_counts_match_a_greedy_search():
-    pieces = ("▁un", "▁u", "▁aff", "a", "aff", "able", "ab", "le", "ffa", "f", "x")
+@pytest.mark.parametrize("more", [(), ("▁",), ("▁", "中", "▁中中")])
+def test_piece_counts_match_a_greedy_search(more):
+    pieces = ("▁un", "▁u", "▁aff", "a", "aff", "able", "ab", "le", "ffa", "f", "x", *more)
     counter = token_counts.PieceCounter(pieces)
 
     def greedy(word):
-        count, at = 0, 0
+        word, count, at = "▁" + word, 0, 0
         while at < len(word):
-            start = "▁" if at == 0 else ""
-            ends = [end for end in range(len(word), at, -1) if start + word[at:end] in pieces]
-            if not ends:
-                return 1
-            count, at = count + 1, ends[0]
+            ends = [end for end in range(len(word), at, -1) if word[at:end] in pieces]
+            # Without a piece, the bytes of one character are counted.
+            count, at = (count + 1, ends[0]) if ends else (count + len(word[at].encode()), at + 1)
         return count
 
     rng = random.Random(3)
-    words = ["unaffable", "unaffabl"] + ["".join(rng.choice("unaffblex") for _ in range(rng.randint(1, 9))) for _ in range(5000)]
+    words = ["unaffable", "unaffabl"] + ["".join(rng.choice("unaffblexé中") for _ in range(rng.randint(1, 9))) for _ in range(5000)]
     assert [counter[w] for w in words] == [greedy(w) for w in words]
 
 
 def test_token_counts_of_odd_texts(spark):
     df = odd_frame(spark)
-    out = df.select("doc_id", token_counts.token_count(spark, "text", ("▁a", "▁word")).alias("n")).select("doc_id", "n.*").collect()
-    assert [(r.n_words, r.n_tokens) for r in out][:6] == [(0, 0), (0, 0), (0, 0), (1, 1), (1, 1), (30_000, 30_000)]
+    out = df.select("doc_id", token_counts.token_count(spark, "text", ("▁", "▁a", "▁word")).alias("n")).select("doc_id", "n.*").collect()
+    assert [(r.n_words, r.n_tokens) for r in out][:6] == [(0, 0), (0, 0), (0, 0), (1, 1), (1, 10), (30_000, 30_000)]
     assert token_counts.token_count(spark, "text", ("▁a",)) is not None and df.limit(0).select(token_counts.token_count(spark, "text", ("▁a",))).count() == 0
 
 
@@ -87,6 +86,23 @@ def test_personal_data_spans():
     assert personal_data.find_spans(None) == [] == personal_data.find_spans("a" * 200_000 + "1" * 200_000)
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Example numbers from the public description of the format.
+    for number in ("ES91 2100 0418 4502 0005 1332", "GB82WEST12345698765432", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"):
+        for text in (number, f"{number} OK", f"NR {number} AB12 AND MORE", f"({number})"):
+            assert [text[span.start : span.end] for span in personal_data.find_spans(text) if span.kind == "iban"] == [number]
+    assert personal_data.find_spans("ES92 2100 0418 4502 0005 1332 or XX91 2100 0418 4502") == []
+
+
+def test_spans_of_a_context_kind_go_where_a_base_kind_overlaps():
+    text = "phone +49 30 1234 5678, 030 1234 5678, 4111 1111 1111 1111, 10.0.0.25 " * 40
+    base = [span for span in personal_data.find_spans(text) if span.kind in personal_data.BASE_KINDS]
+    others = [span for span in personal_data.find_spans(text) if span.kind not in personal_data.BASE_KINDS]
+    proposed = [span for span, score in personal_data._scored(text) if score >= personal_data.MIN_SCORE and span.kind not in personal_data.BASE_KINDS]
+    assert others == [s for s in proposed if not any(s.start < b.end and b.start < s.end for b in base)]
+    assert len(others) == 40 and len(proposed) > 40
+
+
 def test_telling_words_on_either_side_and_before_lists():
     # All numbers are made up for the test.
     def found(text):
