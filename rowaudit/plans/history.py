@@ -8,7 +8,6 @@ only the last one. The ``*_SQL`` constants state what a job returns as DuckDB SQ
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,34 +30,51 @@ def transaction_history(raw: DataFrame, rules: Sequence[Rule] | None = None) ->
 
     Neighbouring rows of an id with the same values are one version. Rows without
     an id are left out. The rows are sorted once over all ids and cut into ranges, so one id
-    may hold any share of them; what a range must know of earlier ones is one row each.
+    may hold any share of them. Each range finds its own pieces of versions; what it must know
+    of other ranges is a few rows of each, so no row is shuffled again.
     """
     order = [ID, "Staged_At", *VALUES]
+    sale = F.struct(ID, *VALUES)
     rows = raw.where(F.col(ID).isNotNull()).groupBy(*order).agg(F.count("*").alias("Copies"))
-    ranges = saved(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "staging-ranges")
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
 
-    in_order = Window.orderBy("_range")
-    ends = ranges.groupBy("_range").agg(F.max(F.struct(*order)).alias("_last"))
-    ends = F.broadcast(ends.select("_range", F.lag("_last").over(in_order).alias("_carried")))
     within = Window.partitionBy("_range").orderBy(*order)
-    before = F.coalesce(F.lag(F.struct(*order)).over(within), F.col("_carried"))
-    same = reduce(lambda both, column: both & F.col(column).eqNullSafe(F.col(f"_before.{column}")), [ID, *VALUES], F.lit(True))
-    marked = ranges.join(ends, "_range").withColumn("_before", before).withColumn("_new", (~same).cast("long"))
-    marked = saved(marked.select("_range", *order, "Copies", "_new"), "version-starts")
-
-    # Versions are numbered over all ids first: those of earlier ranges, and those so far in this one.
-    earlier = marked.groupBy("_range").agg(F.sum("_new").alias("_found"))
-    earlier = earlier.select("_range", (F.sum("_found").over(in_order) - F.col("_found")).alias("_earlier"))
-    number = F.col("_earlier") + F.sum("_new").over(within.rowsBetween(Window.unboundedPreceding, 0))
-    numbered = marked.join(F.broadcast(earlier), "_range").withColumn("_number", number)
-    found = numbered.groupBy("_number", ID, *VALUES).agg(F.min("Staged_At").alias("Valid_From"), F.sum("Copies").alias("Copies"))
-    versions = saved(found, "versions")
-
-    first = versions.groupBy(ID).agg(F.min("_number").alias("_first"))
-    following = versions.select((F.col("_number") - 1).alias("_number"), ID, F.col("Valid_From").alias("Valid_To"))
-    dated = versions.join(following, ["_number", ID], "left").join(first, ID)
-    dated = dated.withColumn("Version", (F.col("_number") - F.col("_first") + 1).cast("int"))
-    return classify(dated.select(ID, "Version", "Valid_From", "Valid_To", "Copies", *VALUES), rules)
+    marked = ranges.withColumn("_new", (~sale.eqNullSafe(F.lag(sale).over(within))).cast("long"))
+    numbered = marked.withColumn("_piece", F.sum("_new").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    found = numbered.groupBy("_range", "_piece", ID, *VALUES).agg(F.min("Staged_At").alias("Valid_From"), F.sum("Copies").alias("Copies"))
+    of_id = Window.partitionBy("_range", ID).orderBy("_piece")
+    found = found.withColumns({"_first": F.first("_piece").over(of_id), "Valid_To": F.lead("Valid_From").over(of_id)})
+    pieces = saved(found, "version-pieces")
+
+    # The first two pieces and the last one of each range tell how versions and ids go on from range to range.
+    sizes = pieces.groupBy("_range").agg(F.max("_piece").alias("_pieces"))
+    edges = saved(pieces.join(F.broadcast(sizes), "_range").where("_piece <= 2 or _piece = _pieces"), "range-edges")
+    in_order = Window.orderBy("_range")
+    ends = edges.where("_piece = _pieces").select("_range", F.lag(sale).over(in_order).alias("_carried"))
+    borders = edges.where("_piece = 1").join(ends, "_range").withColumn("_continued", sale.eqNullSafe(F.col("_carried")).cast("long"))
+    shift = F.sum(F.col("_pieces") - F.col("_continued")).over(in_order) - F.col("_pieces")
+    borders = F.broadcast(saved(borders.select("_range", "_continued", shift.alias("_shift")), "range-borders"))
+
+    def placed(some: DataFrame) -> DataFrame:
+        """Pieces with numbers that count the versions of all ranges."""
+        shifted = {"_number": F.col("_piece") + F.col("_shift"), "_first": F.col("_first") + F.col("_shift")}
+        return some.join(borders, "_range").withColumns(shifted)
+
+    edges = placed(edges)
+    more = edges.where("_piece <= _continued").groupBy("_number").agg(F.sum("Copies").alias("_more"))
+    begun = edges.where("_piece = _pieces").groupBy(ID).agg(F.min("_first").alias("_begun"))
+    following = edges.where("_piece = _continued + 1").select((F.col("_number") - 1).alias("_number"), ID, F.col("Valid_From").alias("_next"))
+    versions = placed(pieces).where("_piece > _continued").join(F.broadcast(more), "_number", "left")
+    versions = versions.join(F.broadcast(begun), ID, "left").join(F.broadcast(following), ["_number", ID], "left")
+    dated = versions.select(
+        ID,
+        (F.col("_number") - F.least("_first", "_begun") + 1).cast("int").alias("Version"),
+        "Valid_From",
+        F.coalesce("Valid_To", "_next").alias("Valid_To"),
+        (F.col("Copies") + F.coalesce("_more", F.lit(0))).alias("Copies"),
+        *VALUES,
+    )
+    return classify(dated, rules)
 
 
 def latest_submissions(raw: DataFrame) -> DataFrame:

@@ -43,6 +43,38 @@ def test_one_id_with_most_rows_is_split_without_losing_its_order(spark):
     assert history.transaction_history(raw_frame(spark, [])).isEmpty()
 
 
+def test_versions_and_ids_go_on_from_range_to_range_without_shuffling_rows_again(spark):
+    changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in changed}
+    rows = [raw_row(Transaction_ID=7, Quantity=1 + n // 90 % 2, Staged_At=at(0) + dt.timedelta(minutes=n)) for n in range(450)]
+    rows += [raw_row(Transaction_ID=n // 3, Quantity=n % 2, Staged_At=at(n % 5)) for n in range(60)]
+    folder = tempfile.mkdtemp(prefix="run-")
+    raw_frame(spark, rows).write.parquet(posixpath.join(folder, "raw_sales.parquet"))
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        found = history.transaction_history(spark.read.parquet(posixpath.join(folder, "raw_sales.parquet")))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows_found = {(row.Transaction_ID, row.Version): (row.Valid_From, row.Valid_To, row.Copies) for row in found.collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    staged = sorted({(row[0], row[6], row[2]) for row in rows})
+    want, version = {}, 0
+    for place, (sale, time, quantity) in enumerate(staged):
+        earlier = staged[place - 1] if place else (None,) * 3
+        if sale != earlier[0]:
+            version = 0
+        if (sale, quantity) != (earlier[0], earlier[2]):
+            version += 1
+            want[sale, version] = [time, None, 0]
+            if version > 1:
+                want[sale, version - 1][1] = time
+        want[sale, version][2] += sum((row[0], row[6], row[2]) == (sale, time, quantity) for row in rows)
+    assert rows_found == {key: tuple(value) for key, value in want.items()}
+    assert "SortMergeJoin" not in plan
+
+
 def test_merge_replaces_resubmitted_sales_and_can_be_repeated(spark):
     clean = clean_frame(spark, [clean_row(4, Transaction_ID=1), clean_row(9, Transaction_ID=2), clean_row(10, Transaction_ID=None)])
     quarantine = quarantine_frame(spark, [quarantine_row(3, "Invalid Quantity", Transaction_ID=3, Quantity=-1)])
