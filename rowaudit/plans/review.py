@@ -86,7 +86,8 @@ def email_repair_suggestions(clean: DataFrame, quarantine: DataFrame) -> DataFra
     known = clean.where(~malformed).select(F.regexp_replace("Customer_Email", r"\n\z", "").alias("known")).distinct()
     wrong_keys = blocked.select("Malformed_Email", F.explode(_edit_keys("Malformed_Email", known=False)).alias("key"))
     known_keys = known.select("known", F.explode(_edit_keys("known", known=True)).alias("key"))
-    pairs = wrong_keys.join(known_keys, "key").where(F.levenshtein("Malformed_Email", "known") == 1)
+    # An address has many more keys than its size tells, so neither side may be broadcast.
+    pairs = wrong_keys.hint("merge").join(known_keys, "key").where(F.levenshtein("Malformed_Email", "known") == 1)
     candidates = pairs.select("Malformed_Email", "known").distinct().groupBy("Malformed_Email").agg(F.count("*").alias("n"), F.min("known").alias("known"))
     return blocked.join(candidates, "Malformed_Email", "left").select(
         "Malformed_Email",

@@ -20,6 +20,13 @@ def one_edit(a, b):
     return a != b and (a in {r for _, r in rests[1]} or b in {r for _, r in rests[0]} or bool(rests[0] & rests[1]))
 
 
+def test_keys_of_addresses_are_not_broadcast(spark):
+    clean = clean_frame(spark, [clean_row(i, Customer_Email=e) for i, e in enumerate(KNOWN)])
+    rows = [quarantine_row(i, "Malformed Email", Customer_Email=e) for i, e in enumerate(WRONG)]
+    plan = review.email_repair_suggestions(clean, quarantine_frame(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key#" in plan and "BroadcastHashJoin [key#" not in plan
+
+
 def test_repair_suggestions_equal_a_full_comparison(spark):
     clean = clean_frame(spark, [clean_row(i, Customer_Email=e) for i, e in enumerate(KNOWN + KNOWN[:2] + ["no address"])])
     rows = [quarantine_row(i, "Malformed Email", Customer_Email=e, Quantity=-2) for i, e in enumerate(WRONG + WRONG[:1])]
