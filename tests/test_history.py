@@ -5,11 +5,13 @@ import posixpath
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rowaudit import catalog
 from rowaudit.plans import history, mart
 from rowaudit.sources.outputs import latest_output
+from rowaudit.sources.store import TierStore
 from rowaudit.sources.tables import stored_to_published
 from tests.compare import duck_rows, same_multiset, spark_rows
 from tests.conftest import data_folder
@@ -75,6 +77,21 @@ def test_versions_and_ids_go_on_from_range_to_range_without_shuffling_rows_again
     assert "SortMergeJoin" not in plan
 
 
+def test_tiers_are_written_without_sorting_their_rows(spark, monkeypatch):
+    seen, parquet = [], DataFrameWriter.parquet
+
+    def write(self, path, *args, **options):
+        seen.append((posixpath.basename(path)[:4], int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+        return parquet(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    base = stored_to_published(clean_frame(spark, [clean_row(1)]), quarantine_frame(spark, [quarantine_row(1, "Invalid Price")]))
+    TierStore(spark, posixpath.join(tempfile.mkdtemp(prefix="run-"), "tiers")).write(base)
+    assert dict(seen)["run="] >= 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_merge_replaces_resubmitted_sales_and_can_be_repeated(spark):
     clean = clean_frame(spark, [clean_row(4, Transaction_ID=1), clean_row(9, Transaction_ID=2), clean_row(10, Transaction_ID=None)])
     quarantine = quarantine_frame(spark, [quarantine_row(3, "Invalid Quantity", Transaction_ID=3, Quantity=-1)])
