@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import tempfile
+import time
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowaudit import catalog
 from rowaudit.operators import checks
+from rowaudit.session import saved
 from rowaudit.sources import jdbc
 from rowaudit.sources import tables as io
 from rowaudit.sources.schemas import RAW_SALES, TIER_CLEAN, TIER_QUARANTINE
@@ -147,3 +149,17 @@ def test_conform_or_reject_keeps_every_row(spark):
     assert out.where("Output = 'rejected' and not Product_Too_Long and not Email_Too_Long").isEmpty()
     with pytest.raises(checks.WidthExceeded, match="Product_Name longer than 100"):
         catalog.conform_schema(spark, folder)
+
+
+def test_saving_rows_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    rows = saved(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), "groups")
+    waited = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < waited:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert rows.count() == 7
