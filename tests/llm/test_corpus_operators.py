@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowaudit.llm import decontamination, line_dedup, linking, shingle_join, text_quality, vector_dedup
+from rowaudit.llm import decontamination, line_dedup, linking, shingle_join, similar_sets, text_quality, vector_dedup
+from rowaudit.llm.similar_sets import permutations
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "se", "to") for b in ("n", "ra", "st", "vel", "x", "mo")]
 
@@ -136,6 +137,30 @@ def test_near_lines_equal_a_full_comparison(spark):
     assert 10 < sum(out.values()) < 100
 
 
+def test_lines_that_share_only_common_words_are_not_compared(spark, monkeypatch):
+    rng = random.Random(31)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(100)]
+    lines = [" ".join(rng.choices(words, k=45)) for _ in range(1_000)]
+    compared = []
+
+    def counted(lines, *others):
+        compared.append(lines.count())
+        return similar_sets.similar_groups(lines, *others)
+
+    monkeypatch.setattr(line_dedup, "similar_groups", counted)
+    docs = spark.createDataFrame(list(enumerate([*lines, lines[0] + " end"])), "doc_id long, text string")
+    assert [row.doc_id for row in line_dedup.drop_repeated_lines(docs).where("lines_dropped > 0").collect()] == [1_000]
+    assert 2 <= compared[0] < 100
+
+
+def test_lines_hashed_together_get_the_same_bands_as_alone():
+    rng = random.Random(32)
+    lines = ["abcde", *(some_text(rng, rng.randint(3, 50)) for _ in range(20)), "\u4eca\u5929\u5929\u6c14\u5f88\u597d", "vwxyz"]
+    factors = permutations(line_dedup.MINIMA)
+    alone = np.concatenate([line_dedup._band_keys([line], factors) for line in lines])
+    assert (line_dedup._band_keys(lines, factors) == alone).all()
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     question = "A train leaves with {} and travels {} km in 2 hours before it stops for {} at the old station gate."
     items = spark.createDataFrame([(1, question.format("Anna", 60, "Anna")), (2, "too short"), (3, None)], "item_id long, text string")
