@@ -177,6 +177,14 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontamination.leaks(docs.limit(0), items).count() == 0 == decontamination.leaks(docs, items.limit(0)).count()
 
 
+def test_templates_are_computed_once_for_each_text(spark):
+    texts = spark.range(3).select("id", F.concat_ws(" ", F.lit("the cat sat on the mat beside dog"), "id").alias("text"))
+    windows = decontamination._text_windows(texts).where("as_plain is not null")
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(") == 1
+    assert sorted((row.id, row.place) for row in windows.collect()) == [(id, place) for id in range(3) for place in (0, 1)]
+
+
 def test_leaks_whose_sentences_start_with_another_name(spark):
     question = "{0} has 12 apples. {0} gives 5 to Ann. How many apples does {0} keep?"
     short = "{} sells nine red boats to an old sailor."
