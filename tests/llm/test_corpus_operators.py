@@ -177,6 +177,26 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontamination.leaks(docs.limit(0), items).count() == 0 == decontamination.leaks(docs, items.limit(0)).count()
 
 
+def test_sets_of_many_lines_are_those_of_each_line():
+    rng = random.Random(33)
+    lines = ["", "abcd", *(some_text(rng, rng.randint(1, 60)) for _ in range(30)), "Aaaaaaaaaa", "xyz"]
+    together = [found.tolist() for found in line_dedup.shingle_sets(lines)]
+    assert together == [line_dedup.line_shingles(line).tolist() for line in lines]
+    texts = [line.lower() for line in lines]
+    assert [len(found) for found in together] == [len({text[i : i + 5] for i in range(len(text) - 4)}) for text in texts]
+
+
+def test_few_sets_link_as_many_do():
+    rng = np.random.default_rng(34)
+    for _ in range(50):
+        base = rng.choice(10**6, 40, replace=False)
+        sets = [np.unique(np.append(base[rng.integers(0, 6) :], rng.choice(10**6, rng.integers(0, 6)))).astype(np.uint64) for _ in range(6)]
+        sets.append(np.empty(0, np.uint64))
+        few = similar_sets.connecting_links(sets, range(7), 80)
+        many = similar_sets.SignatureTree(sets, range(7), 80).find()
+        assert smallest_in_reach(range(7), few) == smallest_in_reach(range(7), many)
+
+
 def test_templates_are_computed_once_for_each_text(spark):
     texts = spark.range(3).select("id", F.concat_ws(" ", F.lit("the cat sat on the mat beside dog"), "id").alias("text"))
     windows = decontamination._text_windows(texts).where("as_plain is not null")
